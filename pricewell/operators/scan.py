@@ -19,11 +19,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewell.session import materialize
+
 BUCKET = "_bkt"
 DEFAULT_HOT_ROWS = 200_000
 DEFAULT_BUCKET_MS = 3_600_000
-# Up to this many hot keys are inlined into the plan as literals; beyond it
-# the hot-key list is joined (AQE broadcasts it only if it measures small).
+# Up to this many hot values of a single-column key are inlined into the plan
+# as a set-membership test; otherwise the hot-key list is joined (AQE
+# broadcasts it only if it measures small).
 MAX_INLINE_HOT_KEYS = 1_000
 
 
@@ -52,14 +55,12 @@ def add_buckets(df: DataFrame, keys: Sequence[str], time_ms: Column | str,
     if not found:
         return df.withColumn(BUCKET, F.lit(0).cast("long")), Split(keys, False)
     bucket = (F.floor(t / bucket_ms) + 1).cast("long")
-    if len(found) <= MAX_INLINE_HOT_KEYS:
-        is_hot = None
-        for row in found:
-            match = None
-            for k in keys:
-                cond = F.col(k).eqNullSafe(F.lit(row[k]))
-                match = cond if match is None else (match & cond)
-            is_hot = match if is_hot is None else (is_hot | match)
+    if len(keys) == 1 and len(found) <= MAX_INLINE_HOT_KEYS:
+        # A set-membership test on the one key column (hashed for many values).
+        values = [row[keys[0]] for row in found if row[keys[0]] is not None]
+        is_hot = F.col(keys[0]).isin(values) if values else F.lit(False)
+        if len(values) < len(found):
+            is_hot = is_hot | F.col(keys[0]).isNull()
         return (df.withColumn(BUCKET, F.when(is_hot, bucket).otherwise(F.lit(0).cast("long"))),
                 Split(keys, True))
     hot = counts.withColumn("_hot", F.lit(True))
@@ -90,9 +91,9 @@ def previous_value(df: DataFrame, split: Split, order: Sequence[str | Column],
     summary = local.groupBy(*part).agg(F.max(value).alias("_last"))
     ws = Window.partitionBy(*keys).orderBy(BUCKET)
     carry = summary.select(*part, F.lag("_last").over(ws).alias("_carry"))
-    return (local.join(carry, part, "left")
-                 .withColumn(out, F.coalesce("_lag", "_carry"))
-                 .drop("_lag", "_carry"))
+    return materialize(local.join(carry, part, "left")
+                            .withColumn(out, F.coalesce("_lag", "_carry"))
+                            .drop("_lag", "_carry"))
 
 
 def running(df: DataFrame, split: Split, order: Sequence[str | Column],
@@ -154,4 +155,6 @@ def running(df: DataFrame, split: Split, order: Sequence[str | Column],
         else:
             finals.append(F.coalesce(loc, car).alias(name))
     keep = [c for c in joined.columns if not c.startswith(("_l_", "_c_"))]
-    return joined.select(*keep, *finals)
+    # The result references its input twice (window and summary); chained
+    # scans would multiply the plan, so the hot path checkpoints each step.
+    return materialize(joined.select(*keep, *finals))

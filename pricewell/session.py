@@ -49,3 +49,17 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the work root for one run of a job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage by checkpointing it into the shared folder.
+
+    Used where a plan would otherwise reference the same large subtree many
+    times.  The checkpoint folder comes from ``spark.checkpoint.dir``; it is
+    written through Spark's reliable checkpoint, so a lost executor does not
+    lose the data.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{work_root(df.sparkSession)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)

@@ -5,6 +5,7 @@ TEST_DATA_DIR names the folder holding sf0.001, sf0.01 and sf0.1.
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 import tempfile
@@ -57,6 +58,8 @@ def duck(data_dir: str):
 def _norm(v, places):
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

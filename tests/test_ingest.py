@@ -1,8 +1,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import Row
-
 from conftest import assert_matches_sql
 from pricewell.plans import ingest
 
@@ -40,7 +38,8 @@ def test_dedupe_keeps_one_row_per_event(spark, sf):
 
 def _events(spark, rows):
     from pricewell.sources.tables import CLICK_EVENTS
-    return spark.createDataFrame([Row(**r) for r in rows], CLICK_EVENTS)
+    return spark.createDataFrame([tuple(r[f] for f in CLICK_EVENTS.fieldNames()) for r in rows],
+                                 CLICK_EVENTS)
 
 
 def test_limiter_window_chain_and_validation(spark):
