@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pricewell.operators import scan
 
 
-def asof_latest(probes: DataFrame, feed: DataFrame, key: str, probe_time_us: str,
+def asof_latest(probes: DataFrame, feed: DataFrame, key: str | Sequence[str], probe_time_us: str,
                 feed_time_us: str, feed_order: str, values: Sequence[str], max_age_us: int,
                 prefix: str, hot_rows: int = scan.DEFAULT_HOT_ROWS,
                 probe_counts: DataFrame | None = None) -> DataFrame:
@@ -31,20 +31,24 @@ def asof_latest(probes: DataFrame, feed: DataFrame, key: str, probe_time_us: str
     row counts for hot-key detection.
     """
     pcols = probes.columns
+    keys = [key] if isinstance(key, str) else list(key)
+    knames = [f"_asof_k{i}" for i in range(len(keys))]
     payload = F.struct(*[F.col(v).alias(v) for v in values], F.col(feed_time_us).alias("_ft"))
-    f = feed.select(F.col(key).alias("_asof_key"), F.col(feed_time_us).alias("_asof_t"),
+    f = feed.select(*[F.col(k).alias(n) for k, n in zip(keys, knames)],
+                    F.col(feed_time_us).alias("_asof_t"),
                     F.lit(0).alias("_asof_kind"), F.col(feed_order).cast("long").alias("_asof_ord"),
                     payload.alias("_asof_val"))
     probe_struct = F.struct(*[F.col(c) for c in pcols])
-    p = probes.select(F.col(key).alias("_asof_key"), F.col(probe_time_us).alias("_asof_t"),
+    p = probes.select(*[F.col(k).alias(n) for k, n in zip(keys, knames)],
+                      F.col(probe_time_us).alias("_asof_t"),
                       F.lit(1).alias("_asof_kind"), F.lit(None).cast("long").alias("_asof_ord"),
                       F.lit(None).cast(f.schema["_asof_val"].dataType).alias("_asof_val"),
                       probe_struct.alias("_asof_probe"))
     f = f.withColumn("_asof_probe", F.lit(None).cast(p.schema["_asof_probe"].dataType))
     both = p.unionByName(f)
     counts = None if probe_counts is None else probe_counts.select(
-        F.col(key).alias("_asof_key"))
-    both, split = scan.add_buckets(both, ["_asof_key"], F.col("_asof_t") / 1000,
+        *[F.col(k).alias(n) for k, n in zip(keys, knames)])
+    both, split = scan.add_buckets(both, knames, F.col("_asof_t") / 1000,
                                    hot_rows=hot_rows, probe=counts)
     order = ["_asof_t", "_asof_kind", "_asof_ord"]
     both = scan.running(both, split, order, {"_asof_last": ("last", F.col("_asof_val"))})

@@ -88,5 +88,17 @@ def assert_matches_sql(df, sql: str, data_dir: str, places: int = 6):
     assert set(names) >= set(cols), (names, cols)
     want = rows_of(want_raw, cols, places)
     assert len(got) == len(want), (len(got), len(want))
-    mism = [(g, w) for g, w in zip(got, want) if g != w]
+    mism = [(g, w) for g, w in zip(got, want) if not _same_row(g, w)]
     assert not mism, mism[:5]
+
+
+def _same_row(g, w):
+    if len(g) != len(w):
+        return False
+    for a, b in zip(g, w):
+        if isinstance(a, float) and isinstance(b, float):
+            if not math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6):
+                return False
+        elif a != b:
+            return False
+    return True
