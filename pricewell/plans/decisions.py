@@ -140,7 +140,8 @@ def clamps_by_rule(spark: SparkSession, data_dir: str,
 # ------------------------------------------------------ features as of time
 
 def features_asof(spark: SparkSession, data_dir: str, probes: DataFrame, time_us: str,
-                  hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
+                  hot_rows: int = scan.DEFAULT_HOT_ROWS, user_ttl_us: int = USER_TTL_US,
+                  sku_ttl_us: int = SKU_TTL_US) -> DataFrame:
     """Attach the 13-feature vector as of ``time_us`` to probes keyed by
     user_id and sku_id; ``user_hit`` / ``sku_hit`` tell whether a feature
     row was alive (30 min for users, 5 min for SKUs) at that instant."""
@@ -150,9 +151,9 @@ def features_asof(spark: SparkSession, data_dir: str, probes: DataFrame, time_us
             .withColumn("_f", F.unix_micros("event_time")))
     out = asof.asof_latest(probes, users, "user_id", time_us, "_f", "event_id",
                            ["engagement_score", "intent_prob", "category_affinity", "segment_wtp",
-                            "event_id"], USER_TTL_US, "u_", hot_rows=hot_rows)
+                            "event_id"], user_ttl_us, "u_", hot_rows=hot_rows)
     out = asof.asof_latest(out, skus, "sku_id", time_us, "_f", "event_id",
-                           [*sku_features.SKU_FEATURE_COLUMNS, "event_id"], SKU_TTL_US, "s_",
+                           [*sku_features.SKU_FEATURE_COLUMNS, "event_id"], sku_ttl_us, "s_",
                            hot_rows=hot_rows)
     t = F.timestamp_micros(F.col(time_us))
     tsin, tcos = fx.cyclic(fx.hour_of_day(t), 24)

@@ -34,15 +34,15 @@ def work_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, materialised intermediate tables and job outputs
     that have no explicit destination go below it.  It must be a folder that
-    every executor sees (HDFS, object store, shared mount).
+    every executor sees (HDFS, object store, shared mount).  Without the
+    setting, a folder below the SQL warehouse is used.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a shared folder for "
-            "checkpoints and intermediate tables")
+        # The warehouse folder is the session's other shared location.
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_pricewell_work"
     return path.rstrip("/")
 
 
