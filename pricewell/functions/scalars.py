@@ -128,7 +128,7 @@ def competitor_price(delta: Column, base: Column) -> Column:
 
 
 def discount_pct(base: Column, final: Column) -> Column:
-    return F.greatest(F.lit(0.0), F.round((base - final) / base * F.lit(100.0), 2))
+    return F.greatest(F.lit(0.0), F.round(F.try_divide(base - final, base) * F.lit(100.0), 2))
 
 
 def cap_velocity(raw: Column) -> Column:

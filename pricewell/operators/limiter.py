@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewell.operators import scan
+from pricewell.session import materialize
 
 WINDOW_US = 60_000_000
 LIMIT = 600
@@ -63,9 +64,11 @@ def anchored_limit(df: DataFrame, user: str = "user_id", time_col: str = "ingest
                         | (F.col("_t_us") - F.col("_prev_us") > window_us)).cast("int"))
     ev = scan.running(ev, split, order, {"_burst": ("sum", F.col("_new_burst"))})
 
-    sizes = (ev.groupBy(user, "_burst").count()
-               .filter(F.col("count") > limit).select(user, "_burst", F.lit(True).alias("_heavy")))
-    ev = ev.join(sizes, [user, "_burst"], "left")
+    burst_n = F.count(F.lit(1)).over(Window.partitionBy(user, "_burst"))
+    ev = ev.withColumn("_heavy", F.when(burst_n > limit, F.lit(True)))
+    # Both branches below read this frame; checkpoint it once instead of
+    # recomputing the scans for each.
+    ev = materialize(ev)
 
     light = ev.filter(F.col("_heavy").isNull()).withColumn("rate_ok", F.lit(True))
     heavy = ev.filter(F.col("_heavy"))

@@ -51,7 +51,7 @@ def with_variant(requests: DataFrame, experiments: DataFrame) -> DataFrame:
     r = requests.join(experiment_ranges(experiments), "experiment_id", "left")
     bucket = px.variant_bucket(F.col("experiment_id"), F.col("user_id"))
     hit = F.filter("_ranges", lambda x: (bucket >= x["lo"]) & (bucket < x["hi"]))
-    return (r.withColumn("variant_id", F.coalesce(F.element_at(hit, 1)["name"], F.lit("control")))
+    return (r.withColumn("variant_id", F.coalesce(F.try_element_at(hit, F.lit(1))["name"], F.lit("control")))
              .drop("_ranges"))
 
 

@@ -223,7 +223,7 @@ def fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     mean = F.when(F.col("_served") > 0, F.col("_sum") / F.col("_served"))
     return per.select("user_segment", "decisions",
                       (F.col("_fallbacks") / F.col("decisions")).alias("fallback_rate"),
-                      mean.alias("mean_price"), (mean / overall).alias("price_ratio"))
+                      mean.alias("mean_price"), F.try_divide(mean, overall).alias("price_ratio"))
 
 
 def experiment_summary(spark: SparkSession, data_dir: str,
