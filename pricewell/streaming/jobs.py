@@ -119,6 +119,11 @@ USER_OUT = T.StructType([
     T.StructField("category_affinity", T.DoubleType()),
     T.StructField("top_affinity", T.DoubleType()), T.StructField("segment_wtp", T.DoubleType())])
 
+# Idle users give up their session state this long after their last landing;
+# landed files may be out of landing order by at most LANDING_DELAY.
+IDLE_EXPIRY_MS = 2 * 3_600_000
+LANDING_DELAY = "10 minutes"
+
 USER_STATE = T.StructType([
     T.StructField("last_ms", T.LongType()), T.StructField("units", T.LongType()),
     T.StructField("count", T.LongType()), T.StructField("top_hits", T.LongType()),
@@ -130,9 +135,9 @@ def _user_walk(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFr
     units, counts, category hit counts) so replay is exact."""
     import math
     if state.hasTimedOut:
-        last_ms, units, count, top, hits = state.get
-        # Idle expiry ends the session but keeps the category history.
-        state.update((None, 0, 0, top, hits))
+        # An idle user keeps the whole state: category hits must survive, and
+        # an event landing late may still continue the last session.  The
+        # state is a few integers and one small map per user.
         return
     if state.exists:
         last_ms, units, count, top, hits = state.get
@@ -165,8 +170,8 @@ def _user_walk(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFr
                     (1 - fx.AFFINITY_DECAY ** top) if top else 0.0,
                     fx.SEGMENT_WTP[seg]))
     state.update((last_ms, units, count, top, hits))
-    if last_ms is not None:
-        state.setTimeoutTimestamp(last_ms + 2 * fx.SESSION_GAP_MS)
+    landed_ms = int(pd.Timestamp(pdf["ingest_ts"].max()).value // 1_000_000)
+    state.setTimeoutTimestamp(max(landed_ms, state.getCurrentWatermarkMs()) + IDLE_EXPIRY_MS)
     frame = pd.DataFrame(out, columns=[f.name for f in USER_OUT.fields])
     yield frame
 
@@ -175,8 +180,11 @@ def run_user_features(spark: SparkSession, stream: DataFrame, out_dir: str,
                       checkpoint_dir: str, trigger: dict | None = None) -> DataFrame:
     """Per-user feature walk over a stream of accepted events (landing
     order), one output row per event; file-sink append, exactly once."""
+    # The watermark is on landing time, not event time: input arrives in
+    # landing order, so no accepted event is dropped as late, while idle users
+    # still expire (by landing time) and free their session state.
     ev = (stream.withColumn("event_time", F.timestamp_millis("ts"))
-                .withWatermark("event_time", "1 hour"))
+                .withWatermark("ingest_ts", LANDING_DELAY))
     feats = ev.groupBy("user_id").applyInPandasWithState(
         _user_walk, USER_OUT, USER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     rounded = feats.select("event_id", "user_id", "event_time",
