@@ -51,7 +51,7 @@ def add_buckets(df: DataFrame, keys: Sequence[str], time_ms: Column | str,
     t = F.col(time_ms) if isinstance(time_ms, str) else time_ms
     src = df if probe is None else probe
     counts = src.groupBy(*keys).count().filter(F.col("count") > hot_rows).select(*keys)
-    found = counts.limit(MAX_INLINE_HOT_KEYS + 1).collect()
+    found = _hot_keys(src, keys, hot_rows, counts)
     if not found:
         return df.withColumn(BUCKET, F.lit(0).cast("long")), Split(keys, False)
     bucket = (F.floor(t / bucket_ms) + 1).cast("long")
@@ -70,6 +70,21 @@ def add_buckets(df: DataFrame, keys: Sequence[str], time_ms: Column | str,
     return out, Split(keys, True)
 
 
+_FOUND: dict = {}
+
+
+def _hot_keys(src: DataFrame, keys: tuple, hot_rows: int, counts: DataFrame) -> list:
+    """Collect at most MAX_INLINE_HOT_KEYS + 1 hot keys.  Results are reused
+    for an identical probe plan within the session (a stale list costs speed
+    only: bucketing is exact for any key)."""
+    memo = (src.sparkSession.sparkContext.applicationId, src.semanticHash(), keys, hot_rows)
+    if memo not in _FOUND:
+        if len(_FOUND) > 256:
+            _FOUND.clear()
+        _FOUND[memo] = counts.limit(MAX_INLINE_HOT_KEYS + 1).collect()
+    return _FOUND[memo]
+
+
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 

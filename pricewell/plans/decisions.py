@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pricewell.functions import pricing as px
 from pricewell.functions import scalars as fx
 from pricewell.operators import asof, scan
-from pricewell.plans import feeds, price_reports, sku_features, user_features
+from pricewell.plans import feeds, ingest, price_reports, sku_features, user_features
+from pricewell.session import materialize
 from pricewell.sources import sinks
 from pricewell.sources.tables import read_once, read_table
 
@@ -145,9 +146,11 @@ def features_asof(spark: SparkSession, data_dir: str, probes: DataFrame, time_us
     """Attach the 13-feature vector as of ``time_us`` to probes keyed by
     user_id and sku_id; ``user_hit`` / ``sku_hit`` tell whether a feature
     row was alive (30 min for users, 5 min for SKUs) at that instant."""
-    users = (user_features.user_features(spark, data_dir, hot_rows)
+    # Both feature jobs start from the accepted events: compute them once.
+    acc = materialize(ingest.accepted_events(spark, data_dir, hot_rows=hot_rows))
+    users = (user_features.user_features(spark, data_dir, hot_rows, acc)
              .withColumn("_f", F.unix_micros("event_time")))
-    skus = (sku_features.sku_features(spark, data_dir, hot_rows)
+    skus = (sku_features.sku_features(spark, data_dir, hot_rows, acc)
             .withColumn("_f", F.unix_micros("event_time")))
     out = asof.asof_latest(probes, users, "user_id", time_us, "_f", "event_id",
                            ["engagement_score", "intent_prob", "category_affinity", "segment_wtp",

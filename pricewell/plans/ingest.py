@@ -32,14 +32,21 @@ def _len_ok(c):
     return c.isNotNull() & F.length(c).between(1, ID_MAX_LEN)
 
 
-def pre_limit_checks(events: DataFrame) -> DataFrame:
+def batch_sizes(events: DataFrame) -> DataFrame:
+    """Distinct events per batch call (``events`` holds one row per event_id)."""
+    return (events.filter(F.col("batch_id").isNotNull())
+                  .groupBy("batch_id").agg(F.count("*").alias("_batch_n")))
+
+
+def pre_limit_checks(events: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Add ``pre_reason``: the first failed check before the rate limiter.
 
     ``events`` holds one row per event_id.  Batch sizes are one aggregate
-    row per batch joined back on batch_id (single calls have no batch).
+    row per batch joined back on batch_id (single calls have no batch);
+    ``sizes`` may pass them in when ``events`` is a subset of the log.
     """
-    sizes = (events.filter(F.col("batch_id").isNotNull())
-                   .groupBy("batch_id").agg(F.count("*").alias("_batch_n")))
+    if sizes is None:
+        sizes = batch_sizes(events)
     ev = events.join(sizes, "batch_id", "left")
     refused = F.col("_batch_n").isNotNull() & ~F.col("_batch_n").between(1, MAX_BATCH)
     reason = (F.when(refused, F.lit("refused_batch"))
@@ -61,10 +68,11 @@ def classify_click_events(spark: SparkSession, data_dir: str,
 
 
 def classify(events: DataFrame, hot_rows: int = scan.DEFAULT_HOT_ROWS,
-             probe: DataFrame | None = None) -> DataFrame:
+             probe: DataFrame | None = None, sizes: DataFrame | None = None) -> DataFrame:
     """``events`` holds one row per event_id; ``probe`` bounds per-user row
-    counts for hot-key detection (see ``scan.add_buckets``)."""
-    checked = pre_limit_checks(events)
+    counts for hot-key detection (see ``scan.add_buckets``); ``sizes``
+    overrides the batch sizes (see ``pre_limit_checks``)."""
+    checked = pre_limit_checks(events, sizes)
     passing = checked.filter(F.col("pre_reason").isNull())
     limited = limiter.anchored_limit(passing, hot_rows=hot_rows, probe=probe)
     limited = limited.withColumn(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pricewell.functions import scalars as fx
 from pricewell.operators import asof, scan, windows
 from pricewell.plans import feeds, ingest, user_features
+from pricewell.session import materialize
 from pricewell.sources import sinks
 from pricewell.sources.tables import read_once, read_table
 
@@ -93,9 +94,13 @@ def demand_trend(spark: SparkSession, data_dir: str,
 
 
 def sku_feature_rows(spark: SparkSession, data_dir: str,
-                     hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
-    """The five SKU features for every accepted event with a product."""
-    ev = (ingest.accepted_events(spark, data_dir, hot_rows=hot_rows)
+                     hot_rows: int = scan.DEFAULT_HOT_ROWS,
+                     accepted: DataFrame | None = None) -> DataFrame:
+    """The five SKU features for every accepted event with a product.
+    ``accepted`` may pass in already computed accepted events."""
+    if accepted is None:
+        accepted = ingest.accepted_events(spark, data_dir, hot_rows=hot_rows)
+    ev = (accepted
           .filter(F.col("product_id").isNotNull())
           .select("event_id", F.col("product_id").alias("sku_id"), "event_ms", "event_time",
                   F.coalesce(fx.demand_weight(F.col("action")), F.lit(0)).cast("long").alias("w")))
@@ -127,10 +132,11 @@ def sku_feature_rows(spark: SparkSession, data_dir: str,
 
 
 def sku_features(spark: SparkSession, data_dir: str,
-                 hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
+                 hot_rows: int = scan.DEFAULT_HOT_ROWS,
+                 accepted: DataFrame | None = None) -> DataFrame:
     """SKU demand velocity, competitor delta, inventory and elasticity as of
     every accepted product event."""
-    return sku_feature_rows(spark, data_dir, hot_rows).drop("event_ms")
+    return sku_feature_rows(spark, data_dir, hot_rows, accepted).drop("event_ms")
 
 
 def write_sku_features(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -188,8 +194,9 @@ def _violations(rows: DataFrame, source: str, bounds: dict) -> DataFrame:
 def feature_bound_violations(spark: SparkSession, data_dir: str,
                              hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Feature values outside their allowed ranges or not finite."""
-    users = user_features.user_features(spark, data_dir, hot_rows)
-    skus = sku_features(spark, data_dir, hot_rows)
+    acc = materialize(ingest.accepted_events(spark, data_dir, hot_rows=hot_rows))
+    users = user_features.user_features(spark, data_dir, hot_rows, acc)
+    skus = sku_features(spark, data_dir, hot_rows, acc)
     return _violations(users, "user", USER_BOUNDS).unionByName(
         _violations(skus, "sku", SKU_BOUNDS))
 

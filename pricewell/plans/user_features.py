@@ -122,17 +122,22 @@ def with_features(events: DataFrame, hot_rows: int = scan.DEFAULT_HOT_ROWS,
 
 
 def user_feature_rows(spark: SparkSession, data_dir: str,
-                      hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
-    """All columns of the feature walk, for jobs that need more than the vector."""
-    return with_features(ingest.accepted_events(spark, data_dir, hot_rows=hot_rows), hot_rows,
+                      hot_rows: int = scan.DEFAULT_HOT_ROWS,
+                      accepted: DataFrame | None = None) -> DataFrame:
+    """All columns of the feature walk, for jobs that need more than the vector.
+    ``accepted`` may pass in already computed accepted events."""
+    if accepted is None:
+        accepted = ingest.accepted_events(spark, data_dir, hot_rows=hot_rows)
+    return with_features(accepted, hot_rows,
                          _probe(spark, data_dir, ["user_id"]),
                          _probe(spark, data_dir, ["user_id", "category"]))
 
 
 def user_features(spark: SparkSession, data_dir: str,
-                  hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
+                  hot_rows: int = scan.DEFAULT_HOT_ROWS,
+                  accepted: DataFrame | None = None) -> DataFrame:
     """The user feature vector after every accepted click event."""
-    return user_feature_rows(spark, data_dir, hot_rows).select(
+    return user_feature_rows(spark, data_dir, hot_rows, accepted).select(
         "event_id", "user_id", "event_time", *USER_FEATURE_COLUMNS)
 
 

@@ -83,3 +83,21 @@ def merge_latest(spark: SparkSession, rows: DataFrame, store_dir: str, keys: Seq
     path = f"{store_dir}/{SNAPSHOT_PREFIX}{nxt:08d}"
     best.write.mode("overwrite").parquet(path)
     return path
+
+
+def replace_groups(spark: SparkSession, rows: DataFrame, store_dir: str, group_col: str,
+                   groups: DataFrame) -> str:
+    """Replace, in the store, every row whose ``group_col`` value is listed in
+    ``groups`` by ``rows`` (the recomputed rows of those groups); other rows
+    stay.  Replaying the same call gives the same table."""
+    current = read_store(spark, store_dir)
+    if current is None:
+        merged = rows
+    else:
+        kept = current.join(groups.select(group_col).distinct(), group_col, "left_anti")
+        merged = kept.unionByName(rows.select(*current.columns))
+    snaps = committed_snapshots(spark, store_dir)
+    nxt = (snaps[-1] + 1) if snaps else 1
+    path = f"{store_dir}/{SNAPSHOT_PREFIX}{nxt:08d}"
+    merged.write.mode("overwrite").parquet(path)
+    return path

@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pricewell.functions import scalars as fx
-from pricewell.plans import decisions, feeds, payloads
+from pricewell.plans import decisions, feeds, ingest, payloads
+from pricewell.session import materialize
 from pricewell.sources import sinks
 from pricewell.sources.tables import SCHEMAS
 
@@ -244,3 +245,42 @@ def run_price_decisions(spark: SparkSession, data_dir: str, stream: DataFrame, o
     _run(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint_dir),
          trigger)
     return sinks.read_store(spark, f"{out_dir}/decisions")
+
+
+# ------------------------------------------------------------ ingestion
+
+def run_ingestion(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint_dir: str,
+                  trigger: dict | None = None) -> DataFrame:
+    """Continuous click-event ingestion with exactly the batch job's result.
+
+    A batch call's events may land hours apart, and a batch refused late
+    changes what the limiter saw for its users, so decisions are revised,
+    not appended: each micro-batch appends its rows to the landed log (one
+    folder per micro-batch, so a replay overwrites itself), then re-decides
+    the users it touches, plus the users of every batch call it touches,
+    over their whole landed history, and replaces their rows in the accepted
+    and quarantine stores.  Redelivered copies are dropped by event_id.
+    """
+    log_dir = f"{out_dir}/log"
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        s = df.sparkSession
+        df.write.mode("overwrite").parquet(f"{log_dir}/micro_batch={batch_id}")
+        log = (s.read.schema(SCHEMAS["click_events"]).parquet(log_dir)
+                .dropDuplicates(["event_id"]))
+        new_batches = df.filter(F.col("batch_id").isNotNull()).select("batch_id").distinct()
+        touched = (df.select("user_id")
+                     .unionByName(log.join(new_batches, "batch_id").select("user_id"))
+                     .distinct())
+        history = log.join(touched, "user_id")
+        decided = ingest.classify(history, sizes=ingest.batch_sizes(log))
+        decided = materialize(decided)
+        sinks.replace_groups(s, ingest.accepted_view(decided), f"{out_dir}/accepted",
+                             "user_id", touched)
+        sinks.replace_groups(s, decided.filter(F.col("reject_reason").isNotNull())
+                             .select(*ingest.EVENT_COLUMNS, "reject_reason"),
+                             f"{out_dir}/quarantine", "user_id", touched)
+
+    _run(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint_dir),
+         trigger)
+    return sinks.read_store(spark, f"{out_dir}/accepted")
