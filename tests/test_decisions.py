@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from pricewell.functions import pricing as px
 from pricewell.plans import decisions as dc
 

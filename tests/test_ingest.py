@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from pricewell.plans import ingest
 
 CASES = [

@@ -3,7 +3,7 @@ from __future__ import annotations
 import datetime as dt
 from urllib.parse import quote_plus
 
-from conftest import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from pricewell.functions import listing_html as lh
 from pricewell.plans import listings as ls
 from pricewell.sources.tables import LISTING_PAGES

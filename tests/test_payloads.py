@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from conftest import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from pricewell.plans import payloads as pl
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from pricewell.operators import asof
 from pricewell.plans import feeds
 from pricewell.plans import sku_features as sk

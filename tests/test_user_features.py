@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from pricewell.plans import user_features as uf
 from pricewell.sources.tables import CLICK_EVENTS
 
