@@ -95,21 +95,27 @@ def demand_trend(spark: SparkSession, data_dir: str,
 
 def sku_feature_rows(spark: SparkSession, data_dir: str,
                      hot_rows: int = scan.DEFAULT_HOT_ROWS,
-                     accepted: DataFrame | None = None) -> DataFrame:
+                     accepted: DataFrame | None = None, competitor: DataFrame | None = None,
+                     inventory: DataFrame | None = None) -> DataFrame:
     """The five SKU features for every accepted event with a product.
-    ``accepted`` may pass in already computed accepted events."""
+    ``accepted`` (accepted events), ``competitor`` and ``inventory`` (raw feed
+    rows) may be passed in; otherwise they are read from ``data_dir``."""
     if accepted is None:
         accepted = ingest.accepted_events(spark, data_dir, hot_rows=hot_rows)
     ev = (accepted
           .filter(F.col("product_id").isNotNull())
           .select("event_id", F.col("product_id").alias("sku_id"), "event_ms", "event_time",
                   F.coalesce(fx.demand_weight(F.col("action")), F.lit(0)).cast("long").alias("w")))
-    probe = _sku_probe(spark, data_dir)
+    probe = accepted.select(F.col("product_id").alias("sku_id"))
     ev = windows.range_lookback(ev, ["sku_id"], "event_ms", HOUR_MS, {"_demand": F.sum("w")},
                                 hot_rows=hot_rows, probe=probe)
     ev = ev.withColumn("_t_us", F.col("event_ms") * 1000)
-    comp = feeds.competitor_rows(spark, data_dir).withColumn("_f_us", F.unix_micros("feed_ts"))
-    inv = feeds.inventory_rows(spark, data_dir).withColumn("_f_us", F.unix_micros("feed_ts"))
+    comp = (feeds.competitor_rows(spark, data_dir) if competitor is None
+            else feeds.kept_competitor_rows(competitor.dropDuplicates(["msg_offset"])))
+    inv = (feeds.inventory_rows(spark, data_dir) if inventory is None
+           else feeds.kept_inventory_rows(inventory.dropDuplicates(["msg_offset"])))
+    comp = comp.withColumn("_f_us", F.unix_micros("feed_ts"))
+    inv = inv.withColumn("_f_us", F.unix_micros("feed_ts"))
     ev = asof.asof_latest(ev, comp, "sku_id", "_t_us", "_f_us", "msg_offset", ["delta"],
                           feeds.COMPETITOR_TTL_S * 1_000_000, "comp_", hot_rows=hot_rows,
                           probe_counts=probe)
@@ -133,10 +139,12 @@ def sku_feature_rows(spark: SparkSession, data_dir: str,
 
 def sku_features(spark: SparkSession, data_dir: str,
                  hot_rows: int = scan.DEFAULT_HOT_ROWS,
-                 accepted: DataFrame | None = None) -> DataFrame:
+                 accepted: DataFrame | None = None, competitor: DataFrame | None = None,
+                 inventory: DataFrame | None = None) -> DataFrame:
     """SKU demand velocity, competitor delta, inventory and elasticity as of
     every accepted product event."""
-    return sku_feature_rows(spark, data_dir, hot_rows, accepted).drop("event_ms")
+    return sku_feature_rows(spark, data_dir, hot_rows, accepted, competitor,
+                            inventory).drop("event_ms")
 
 
 def write_sku_features(spark: SparkSession, data_dir: str, out_dir: str) -> None:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pricewell.functions import scalars as fx
-from pricewell.plans import decisions, feeds, ingest, payloads
+from pricewell.plans import decisions, feeds, ingest, payloads, sku_features
 from pricewell.session import materialize
 from pricewell.sources import sinks
 from pricewell.sources.tables import SCHEMAS
@@ -284,3 +284,59 @@ def run_ingestion(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoi
     _run(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint_dir),
          trigger)
     return sinks.read_store(spark, f"{out_dir}/accepted")
+
+
+# ----------------------------------------------------------- SKU features
+
+def envelope(stream: DataFrame, kind: str, sku_col: str) -> DataFrame:
+    """Wrap a stream's rows as (kind, sku_id, JSON payload) so streams of
+    different schemas can be unioned into one query."""
+    return stream.select(F.lit(kind).alias("kind"), F.col(sku_col).alias("sku_id"),
+                         F.to_json(F.struct(*stream.columns)).alias("payload"))
+
+
+def run_sku_features(spark: SparkSession, data_dir: str, events: DataFrame,
+                     competitor: DataFrame, inventory: DataFrame, out_dir: str,
+                     checkpoint_dir: str, trigger: dict | None = None) -> DataFrame:
+    """SKU feature rows kept current from the accepted-event stream and both
+    feed streams (``skus`` is read from ``data_dir`` as a static table).
+
+    A feed row may land after the events it applies to, so each micro-batch
+    appends its rows to per-source logs (one folder per micro-batch: replays
+    overwrite themselves), recomputes the features of the SKUs it touches
+    over their whole landed history and replaces those SKUs' rows in the
+    feature table; the SKU feature store (latest row, 5-minute expiry) is
+    upserted from them.
+    """
+    schemas = {"event": events.schema, "competitor": competitor.schema,
+               "inventory": inventory.schema}
+    merged = (envelope(events, "event", "product_id")
+              .unionByName(envelope(competitor, "competitor", "sku_id"))
+              .unionByName(envelope(inventory, "inventory", "sku_id")))
+
+    def log(s, kind):
+        return s.read.schema(schemas[kind]).parquet(f"{out_dir}/log/{kind}")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        s = df.sparkSession
+        for kind, schema in schemas.items():
+            rows = (df.filter(F.col("kind") == kind)
+                      .select(F.from_json("payload", schema).alias("r")).select("r.*"))
+            rows.write.mode("overwrite").parquet(f"{out_dir}/log/{kind}/micro_batch={batch_id}")
+        touched = df.filter(F.col("sku_id").isNotNull()).select("sku_id").distinct()
+        acc = (log(s, "event").join(touched.withColumnRenamed("sku_id", "product_id"),
+                                    "product_id")
+               .dropDuplicates(["event_id"])
+               .withColumn("event_ms", F.col("ts"))
+               .withColumn("event_time", F.timestamp_millis("ts")))
+        comp = log(s, "competitor").join(touched, "sku_id")
+        inv = log(s, "inventory").join(touched, "sku_id")
+        rows = materialize(sku_features.sku_features(s, data_dir, accepted=acc,
+                                                     competitor=comp, inventory=inv))
+        sinks.replace_groups(s, rows, f"{out_dir}/features", "sku_id", touched)
+        sinks.merge_latest(s, sku_features.feature_store_rows(rows), f"{out_dir}/store",
+                           ["sku_id"], ["updated_at"])
+
+    _run(merged.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint_dir),
+         trigger)
+    return sinks.read_store(spark, f"{out_dir}/features")
