@@ -52,14 +52,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df):
-    """Cut a DataFrame's lineage by checkpointing it into the shared folder.
+    """Cut a DataFrame's lineage by writing it as a parquet table in the
+    shared work folder and reading it back.
 
-    Used where a plan would otherwise reference the same large subtree many
-    times.  The checkpoint folder comes from ``spark.checkpoint.dir``; it is
-    written through Spark's reliable checkpoint, so a lost executor does not
-    lose the data.
+    Used where a plan would otherwise recompute the same large subtree for
+    several branches.  The rows are computed once; the table lives in the
+    folder named by ``spark.checkpoint.dir`` (visible to every executor, so
+    losing an executor loses nothing), and the read-back plan carries real
+    file sizes for AQE's join choices.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{work_root(df.sparkSession)}/rdd-checkpoints")
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "tables/materialized")
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
