@@ -103,8 +103,8 @@ def price_rule_audit(spark: SparkSession, data_dir: str,
                      hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Re-apply the rule clamp to logged model prices; which limits bind and
     whether the served price agrees."""
-    log = (read_once(spark, data_dir, "price_log")
-           .filter(~F.col("is_fallback") & F.col("raw_price").isNotNull())
+    log = (read_once(spark, data_dir, "price_log",
+                     ~F.col("is_fallback") & F.col("raw_price").isNotNull())
            .select("request_id", "sku_id", "raw_price", "final_price",
                    F.unix_micros("emitted_ts").alias("_t")))
     rules = read_table(spark, data_dir, "sku_rules").filter(
@@ -297,7 +297,7 @@ def validate_price(spark: SparkSession, data_dir: str,
     and fairness against the SKU's trailing-24-hour served-price statistics
     as of the decision; monotonicity and convexity of the linear score.
     """
-    log = (read_once(spark, data_dir, "price_log").filter(F.col("raw_price").isNotNull())
+    log = (read_once(spark, data_dir, "price_log", F.col("raw_price").isNotNull())
            .select("request_id", "sku_id", "final_price", "emitted_ts",
                    (F.unix_micros("emitted_ts") - 1).alias("_t")))
     rules = read_table(spark, data_dir, "sku_rules").select("sku_id", "cost_price",

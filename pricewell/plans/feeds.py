@@ -26,9 +26,7 @@ def _sku_ok(c):
 def kept_competitor_rows(feed: DataFrame) -> DataFrame:
     """Valid competitor rows with their delta; zero prices are invalid,
     negative ones are kept."""
-    ok = (_sku_ok(F.col("sku_id")) & F.col("our_price").isNotNull() & (F.col("our_price") != 0)
-          & F.col("competitor_price").isNotNull() & (F.col("competitor_price") != 0))
-    return (feed.filter(ok)
+    return (feed.filter(_competitor_ok())
                 .withColumn("delta", fx.competitor_delta(F.col("our_price"),
                                                           F.col("competitor_price"))))
 
@@ -36,9 +34,7 @@ def kept_competitor_rows(feed: DataFrame) -> DataFrame:
 def kept_inventory_rows(feed: DataFrame) -> DataFrame:
     """Valid inventory rows with stock ratio and restock days (7.0 when missing);
     stock 0 is valid, a reorder point of 0 is not."""
-    ok = (_sku_ok(F.col("sku_id")) & F.col("current_stock").isNotNull()
-          & F.col("reorder_point").isNotNull() & (F.col("reorder_point") != 0))
-    return (feed.filter(ok)
+    return (feed.filter(_inventory_ok())
                 .withColumn("inventory_ratio",
                             fx.inventory_ratio(F.col("current_stock"), F.col("reorder_point")))
                 .withColumn("days_to_restock",
@@ -46,12 +42,24 @@ def kept_inventory_rows(feed: DataFrame) -> DataFrame:
                                        F.lit(fx.DEFAULT_DAYS_TO_RESTOCK))))
 
 
+def _competitor_ok():
+    return (_sku_ok(F.col("sku_id")) & F.col("our_price").isNotNull() & (F.col("our_price") != 0)
+            & F.col("competitor_price").isNotNull() & (F.col("competitor_price") != 0))
+
+
+def _inventory_ok():
+    return (_sku_ok(F.col("sku_id")) & F.col("current_stock").isNotNull()
+            & F.col("reorder_point").isNotNull() & (F.col("reorder_point") != 0))
+
+
 def competitor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kept_competitor_rows(read_once(spark, data_dir, "competitor_feed"))
+    """Valid competitor rows once per msg_offset (validity checked at the scan)."""
+    return kept_competitor_rows(read_once(spark, data_dir, "competitor_feed", _competitor_ok()))
 
 
 def inventory_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kept_inventory_rows(read_once(spark, data_dir, "inventory_feed"))
+    """Valid inventory rows once per msg_offset (validity checked at the scan)."""
+    return kept_inventory_rows(read_once(spark, data_dir, "inventory_feed", _inventory_ok()))
 
 
 def _latest_table(kept: DataFrame, value_cols: list[str], ttl_s: int) -> DataFrame:

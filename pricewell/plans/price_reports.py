@@ -25,8 +25,9 @@ DAY_US = 86_400_000_000
 FAIRNESS_THRESHOLD = 0.20
 
 
-def price_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_once(spark, data_dir, "price_log")
+def price_log(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """The decision log once per request_id, optionally filtered by rows."""
+    return read_once(spark, data_dir, "price_log", where)
 
 
 def requests_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +38,14 @@ def requests_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_failures_by_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions per failed validation check."""
-    return (price_log(spark, data_dir).filter(F.col("failed_check").isNotNull())
+    return (price_log(spark, data_dir, F.col("failed_check").isNotNull())
             .groupBy(F.col("failed_check").alias("check_name"))
             .agg(F.count("*").alias("failures")))
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative latency histogram per variant (Prometheus ``le`` layout)."""
-    log = price_log(spark, data_dir).filter(F.col("latency_ms").isNotNull())
+    log = price_log(spark, data_dir, F.col("latency_ms").isNotNull())
     sec = F.col("latency_ms") / 1000.0
     per_bound = [F.count_if(sec <= b).alias(f"b{i}") for i, b in enumerate(LATENCY_BOUNDS_S)]
     agg = log.groupBy("variant_id").agg(*per_bound, F.count("*").alias("count"),
@@ -98,7 +99,7 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str,
                                accuracy: int = 10_000) -> DataFrame:
     """Approximate latency percentiles per variant and day in one pass
     (mergeable quantile sketches; relative rank error about 1 / accuracy)."""
-    log = price_log(spark, data_dir).filter(F.col("latency_ms").isNotNull())
+    log = price_log(spark, data_dir, F.col("latency_ms").isNotNull())
     q = F.percentile_approx("latency_ms", [0.5, 0.9, 0.95, 0.99], accuracy)
     return (log.groupBy("variant_id", F.to_date("emitted_ts").alias("day"))
                .agg(F.count("*").alias("n"), q.alias("q"))
@@ -109,7 +110,7 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str,
 
 def first_errors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The first k failed requests in emission order."""
-    top = (price_log(spark, data_dir).filter(F.col("error").isNotNull())
+    top = (price_log(spark, data_dir, F.col("error").isNotNull())
            .orderBy("emitted_ts", "request_id").limit(k))
     w = Window.orderBy("emitted_ts", "request_id")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "request_id",
@@ -130,8 +131,7 @@ def model_version_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dlq_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions that failed a validation check: the dead-letter rows."""
-    return (price_log(spark, data_dir)
-            .filter(F.col("fallback_reason") == "MATH_VALIDATION_FAILED")
+    return (price_log(spark, data_dir, F.col("fallback_reason") == "MATH_VALIDATION_FAILED")
             .select("request_id", "user_id", "sku_id", "failed_check", "emitted_ts"))
 
 
@@ -142,7 +142,7 @@ def append_dlq(spark: SparkSession, data_dir: str, table_dir: str) -> None:
 
 def price_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest served price per (user, SKU) with a 60-second expiry."""
-    served = price_log(spark, data_dir).filter(~F.col("is_fallback"))
+    served = price_log(spark, data_dir, ~F.col("is_fallback"))
     latest = sinks.latest_per_key(
         served.select("user_id", "sku_id", "final_price", "emitted_ts", "request_id"),
         ["user_id", "sku_id"], [F.col("emitted_ts"), F.col("request_id")])
@@ -160,7 +160,7 @@ def upsert_price_cache(spark: SparkSession, data_dir: str, store_dir: str) -> st
 def price_stats_24h(spark: SparkSession, data_dir: str,
                     hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """For every served price, the SKU's trailing-24-hour price statistics."""
-    served = (price_log(spark, data_dir).filter(~F.col("is_fallback"))
+    served = (price_log(spark, data_dir, ~F.col("is_fallback"))
               .select("request_id", "sku_id", "emitted_ts", "final_price",
                       F.unix_micros("emitted_ts").alias("_t")))
     out = windows.range_lookback(
@@ -194,14 +194,14 @@ def _segment_means(served: DataFrame) -> DataFrame:
 
 def fairness_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SKU and day: spread of mean served price across user segments."""
-    return _segment_means(price_log(spark, data_dir).filter(~F.col("is_fallback")))
+    return _segment_means(price_log(spark, data_dir, ~F.col("is_fallback")))
 
 
 def check_price_fairness(spark: SparkSession, data_dir: str,
                          threshold: float = FAIRNESS_THRESHOLD) -> DataFrame:
     """Per SKU and day: flag when the segment spread exceeds ``threshold`` of
     the mean served price.  No decision or a single segment passes."""
-    s = _segment_means(price_log(spark, data_dir).filter(~F.col("is_fallback")))
+    s = _segment_means(price_log(spark, data_dir, ~F.col("is_fallback")))
     ratio = F.when(F.col("mean_price") != 0, F.col("spread") / F.abs(F.col("mean_price")))
     return s.select("sku_id", "day", "segments", "mean_price", "spread",
                     ratio.alias("spread_ratio"), F.lit(threshold).alias("threshold"),
@@ -236,7 +236,7 @@ def experiment_summary(spark: SparkSession, data_dir: str,
     join on reversed time (one shuffle, no pairing of decisions with every
     purchase of the same user and SKU).
     """
-    log = (price_log(spark, data_dir).filter(F.col("experiment_id").isNotNull())
+    log = (price_log(spark, data_dir, F.col("experiment_id").isNotNull())
            .select("request_id", "user_id", "sku_id", "experiment_id", "variant_id",
                    "is_fallback", "final_price",
                    (-F.unix_micros("emitted_ts") - 1).alias("_rt")))

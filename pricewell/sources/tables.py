@@ -102,10 +102,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_once(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_once(spark: SparkSession, data_dir: str, name: str, where=None) -> DataFrame:
     """Read a table and drop redelivered copies (rows equal in the copy key).
 
-    Copies are whole-row equal, so keeping any one of them is exact; the
-    de-duplication is a hash aggregate with a map-side partial step.
+    Copies are whole-row equal, so keeping any one of them is exact, and a
+    row filter ``where`` gives the same result before or after the
+    de-duplication: it is applied first, so it reaches the parquet scan as a
+    pushed filter and fewer rows are shuffled.
     """
-    return read_table(spark, data_dir, name).dropDuplicates(COPY_KEYS[name])
+    df = read_table(spark, data_dir, name)
+    if where is not None:
+        df = df.filter(where)
+    return df.dropDuplicates(COPY_KEYS[name])
