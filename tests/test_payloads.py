@@ -22,3 +22,16 @@ def test_parser_branches(spark):
     kept = {r.msg_offset: r for r in pl.parse_messages(df).collect()}
     assert kept[1].device_type == "unknown" and kept[1].referral_source == "direct"
     assert kept[8].user_id == " É" and kept[8].action == "PAGE_VIEW " and kept[8].ts == -1
+
+
+def test_topic_rows_round_trip_through_the_parser(spark, sf_small):
+    from pricewell.plans import ingest
+    from pricewell.streaming import topics
+    acc = ingest.ingest_click_events(spark, sf_small).drop("event_id", "ingest_ts", "batch_id")
+    rows = topics.to_topic_rows(acc)
+    msgs = rows.selectExpr("monotonically_increasing_id() AS msg_offset", "value")
+    back = pl.parse_messages(msgs)
+    assert back.count() == acc.count()
+    cols = ["user_id", "session_id", "action", "product_id", "category", "device_type",
+            "referral_source", "ts"]
+    assert back.select(*cols).exceptAll(acc.select(*cols)).count() == 0
