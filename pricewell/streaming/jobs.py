@@ -199,24 +199,82 @@ def run_user_features(spark: SparkSession, stream: DataFrame, out_dir: str,
 
 # ------------------------------------------------------- session summaries
 
+SESSION_OUT = T.StructType([
+    T.StructField("user_id", T.StringType()), T.StructField("session_no", T.IntegerType()),
+    T.StructField("session_start", T.TimestampType()),
+    T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType()),
+    T.StructField("products", T.LongType()), T.StructField("cart_adds", T.LongType()),
+    T.StructField("purchases", T.LongType()), T.StructField("final_engagement", T.DoubleType()),
+    T.StructField("closed_by", T.StringType())])
+
+SESSION_STATE = T.StructType([
+    T.StructField("session_no", T.IntegerType()), T.StructField("last_ms", T.LongType()),
+    T.StructField("start_ms", T.LongType()), T.StructField("end_ms", T.LongType()),
+    T.StructField("events", T.LongType()), T.StructField("cart_adds", T.LongType()),
+    T.StructField("purchases", T.LongType()), T.StructField("units", T.LongType()),
+    T.StructField("products", T.ArrayType(T.StringType()))])
+
+
+def _summary_row(user, st, closed_by):
+    no, last, start, end, events, carts, buys, units, products = st
+    return (user, no, pd.Timestamp(start, unit="ms"), pd.Timestamp(end, unit="ms"), events,
+            len(products), carts, buys, round(units * fx.ENGAGEMENT_STEP, 4), closed_by)
+
+
+def _session_walk(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per-user sessions in landing order; a session's summary is emitted when
+    the next event opens a new one (gap of more than 30 minutes after the
+    previously taken event) or when the user has been idle past the timeout
+    (re-emitted if a late event still continues it)."""
+    user = key[0]
+    cols = [f.name for f in SESSION_OUT.fields]
+    if state.hasTimedOut:
+        if state.exists:
+            yield pd.DataFrame([_summary_row(user, state.get, "idle")], columns=cols)
+        return
+    st = list(state.get) if state.exists else None
+    if st is not None:
+        st[8] = list(st[8] or [])
+    pdf = pd.concat(list(frames)).sort_values(["ingest_ts", "event_id"], kind="mergesort")
+    out = []
+    for row in pdf.itertuples(index=False):
+        t = int(row.ts)
+        if st is None or t - st[1] > fx.SESSION_GAP_MS:
+            if st is not None:
+                out.append(_summary_row(user, st, "gap"))
+            st = [(st[0] + 1) if st is not None else 1, t, t, t, 0, 0, 0, 0, []]
+        st[1] = t
+        st[2], st[3] = min(st[2], t), max(st[3], t)
+        st[4] += 1
+        st[5] += int(row.action == "cart_add")
+        st[6] += int(row.action == "purchase")
+        st[7] = min(fx.ENGAGEMENT_CAP_UNITS, st[7] + fx.ACTION_WEIGHTS.get(row.action, 1))
+        if isinstance(row.product_id, str) and row.product_id not in st[8]:
+            st[8].append(row.product_id)
+    state.update(tuple(st))
+    landed_ms = int(pd.Timestamp(pdf["ingest_ts"].max()).value // 1_000_000)
+    state.setTimeoutTimestamp(max(landed_ms, state.getCurrentWatermarkMs()) + IDLE_EXPIRY_MS)
+    yield pd.DataFrame(out, columns=cols)
+
+
 def run_session_summaries(spark: SparkSession, stream: DataFrame, out_dir: str,
                           checkpoint_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Session summaries emitted once the watermark passes a session's
-    30-minute gap (append mode); a session still open at the end of the
-    input is emitted only when later events move the watermark past it."""
-    ev = (stream.withColumn("event_time", F.timestamp_millis("ts"))
-                .withWatermark("event_time", "5 seconds"))
-    summary = (ev.groupBy("user_id", F.session_window("event_time", "30 minutes").alias("s"))
-                 .agg(F.count("*").alias("events"),
-                      F.count_if(F.col("action") == "cart_add").alias("cart_adds"),
-                      F.count_if(F.col("action") == "purchase").alias("purchases"),
-                      F.min("event_time").alias("session_start"),
-                      F.max("event_time").alias("session_end")))
-    out = summary.select("user_id", "session_start", "session_end", "events", "cart_adds",
-                         "purchases")
-    _run(out.writeStream.format("parquet").outputMode("append").option("path", out_dir)
-         .option("checkpointLocation", checkpoint_dir), trigger)
-    return spark.read.parquet(out_dir)
+    """Session summaries from the accepted-event stream, upserted by
+    (user_id, session_no) as sessions close; the watermark is on landing
+    time, so no event is dropped as late."""
+    ev = stream.withWatermark("ingest_ts", LANDING_DELAY)
+    sessions = ev.groupBy("user_id").applyInPandasWithState(
+        _session_walk, SESSION_OUT, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        rows = df.withColumn("_batch", F.lit(batch_id).cast("long"))
+        sinks.merge_latest(df.sparkSession, rows, out_dir, ["user_id", "session_no"],
+                           ["_batch", "events"])
+
+    _run(sessions.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint_dir),
+         trigger)
+    table = sinks.read_store(spark, out_dir)
+    return table.drop("_batch") if table is not None else None
 
 
 # -------------------------------------------------------- price decisions
