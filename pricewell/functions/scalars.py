@@ -87,13 +87,32 @@ def referral_wtp(referral: Column) -> Column:
     return _lookup(referral, REFERRAL_WTP, DEFAULT_WTP)
 
 
+# Calendar parts are computed from epoch seconds, so they are UTC whatever
+# the session time zone is.
+
+def _epoch_s(t: Column) -> Column:
+    return F.unix_seconds(t)
+
+
 def hour_of_day(t: Column) -> Column:
-    return F.hour(t)
+    """UTC hour 0–23."""
+    return F.pmod(F.floor(_epoch_s(t) / 3600), F.lit(24)).cast("int")
 
 
 def day_of_week(t: Column) -> Column:
-    """Monday = 0 … Sunday = 6."""
-    return F.weekday(t)
+    """UTC weekday, Monday = 0 … Sunday = 6 (1970-01-01 was a Thursday)."""
+    return F.pmod(F.floor(_epoch_s(t) / 86400) + 3, F.lit(7)).cast("int")
+
+
+def utc_date(t: Column) -> Column:
+    """UTC calendar date of a timestamp."""
+    return F.date_from_unix_date(F.floor(_epoch_s(t) / 86400).cast("int"))
+
+
+def utc_minute(t: Column) -> Column:
+    """The timestamp truncated to its minute (minutes are the same in every zone
+    with whole-minute offsets; computed on epoch seconds)."""
+    return F.timestamp_seconds(F.floor(_epoch_s(t) / 60) * 60)
 
 
 def cyclic(value: Column, period: int) -> tuple[Column, Column]:

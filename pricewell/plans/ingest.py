@@ -111,7 +111,7 @@ def write_ingested(spark: SparkSession, data_dir: str, out_dir: str,
     (rejected events with their reason).  A rerun replaces both outputs."""
     cls = classify_click_events(spark, data_dir, hot_rows=hot_rows).persist()
     try:
-        acc = accepted_view(cls).withColumn("event_date", F.to_date(F.timestamp_millis("ts")))
+        acc = accepted_view(cls).withColumn("event_date", fx.utc_date(F.timestamp_millis("ts")))
         quarantine = cls.filter(F.col("reject_reason").isNotNull()).select(
             *EVENT_COLUMNS, "reject_reason")
         events_path = f"{out_dir}/events"
@@ -133,7 +133,7 @@ def click_event_rejects(spark: SparkSession, data_dir: str,
     """Rejected events per landing day and first failing reason."""
     cls = classify_click_events(spark, data_dir, hot_rows=hot_rows)
     return (cls.filter(F.col("reject_reason").isNotNull())
-               .groupBy(F.to_date("ingest_ts").alias("ingest_date"),
+               .groupBy(fx.utc_date(F.col("ingest_ts")).alias("ingest_date"),
                         F.col("reject_reason").alias("reason"))
                .agg(F.count("*").alias("events")))
 
@@ -161,7 +161,7 @@ def events_per_user_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid events per user and clock-aligned UTC minute of event time."""
     ev = valid_unlimited_events(spark, data_dir)
     return (ev.groupBy("user_id",
-                       F.date_trunc("minute", F.timestamp_millis("event_ms")).alias("minute_start"))
+                       fx.utc_minute(F.timestamp_millis("event_ms")).alias("minute_start"))
               .agg(F.count("*").alias("events")))
 
 

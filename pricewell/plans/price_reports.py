@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricewell.functions import scalars as fx
 from pricewell.operators import asof, scan, windows
 from pricewell.plans import ingest
 from pricewell.sources import sinks
@@ -101,7 +102,7 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str,
     (mergeable quantile sketches; relative rank error about 1 / accuracy)."""
     log = price_log(spark, data_dir, F.col("latency_ms").isNotNull())
     q = F.percentile_approx("latency_ms", [0.5, 0.9, 0.95, 0.99], accuracy)
-    return (log.groupBy("variant_id", F.to_date("emitted_ts").alias("day"))
+    return (log.groupBy("variant_id", fx.utc_date(F.col("emitted_ts")).alias("day"))
                .agg(F.count("*").alias("n"), q.alias("q"))
                .select("variant_id", "day", "n", F.col("q")[0].alias("p50_ms"),
                        F.col("q")[1].alias("p90_ms"), F.col("q")[2].alias("p95_ms"),
@@ -183,7 +184,7 @@ def write_latest_price_stats(spark: SparkSession, data_dir: str, store_dir: str)
 
 
 def _segment_means(served: DataFrame) -> DataFrame:
-    per_seg = (served.groupBy("sku_id", F.to_date("emitted_ts").alias("day"), "user_segment")
+    per_seg = (served.groupBy("sku_id", fx.utc_date(F.col("emitted_ts")).alias("day"), "user_segment")
                .agg(F.sum("final_price").alias("_sum"), F.count("*").alias("_n")))
     return (per_seg.groupBy("sku_id", "day")
             .agg(F.count("*").cast("int").alias("segments"),

@@ -149,7 +149,7 @@ def sku_features(spark: SparkSession, data_dir: str,
 
 def write_sku_features(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the feature rows partitioned by event date (a rerun replaces them)."""
-    sinks.overwrite(sku_features(spark, data_dir).withColumn("event_date", F.to_date("event_time")),
+    sinks.overwrite(sku_features(spark, data_dir).withColumn("event_date", fx.utc_date(F.col("event_time"))),
                     out_dir, partition_by=["event_date"])
 
 

@@ -144,7 +144,7 @@ def user_features(spark: SparkSession, data_dir: str,
 def write_user_features(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the feature rows partitioned by event date (a rerun replaces them)."""
     sinks.overwrite(user_features(spark, data_dir)
-                    .withColumn("event_date", F.to_date("event_time")),
+                    .withColumn("event_date", fx.utc_date(F.col("event_time"))),
                     out_dir, partition_by=["event_date"])
 
 

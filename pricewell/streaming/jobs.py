@@ -97,7 +97,7 @@ def run_request_metrics(spark: SparkSession, stream: DataFrame, store_dir: str,
     into a keyed store, so late events still land in their minute.
     """
     counts = (stream.dropDuplicates(["request_id"])
-              .groupBy(F.date_trunc("minute", "emitted_ts").alias("minute_start"), "variant_id")
+              .groupBy(fx.utc_minute(F.col("emitted_ts")).alias("minute_start"), "variant_id")
               .agg(F.count("*").alias("requests"), F.count_if("is_fallback").alias("fallbacks"),
                    F.count_if(F.col("error").isNotNull()).alias("errors")))
 
