@@ -48,12 +48,15 @@ def asof_latest(probes: DataFrame, feed: DataFrame, key: str | Sequence[str], pr
     both = p.unionByName(f)
     counts = None if probe_counts is None else probe_counts.select(
         *[F.col(k).alias(n) for k, n in zip(keys, knames)])
-    both, split = scan.add_buckets(both, knames, F.col("_asof_t") / 1000,
-                                   hot_rows=hot_rows, probe=counts)
     order = ["_asof_t", "_asof_kind", "_asof_ord"]
-    both = scan.running(both, split, order, {"_asof_last": ("last", F.col("_asof_val"))})
-    fresh = (F.col("_asof_last").isNotNull()
-             & (F.col("_asof_t") - F.col("_asof_last._ft") < max_age_us))
-    return both.filter(F.col("_asof_kind") == 1).select(
-        *[F.col(f"_asof_probe.{c}").alias(c) for c in pcols],
-        *[F.when(fresh, F.col(f"_asof_last.{v}")).alias(f"{prefix}{v}") for v in values])
+
+    def match(frame: DataFrame, split: scan.Split) -> DataFrame:
+        frame = scan.running(frame, split, order, {"_asof_last": ("last", F.col("_asof_val"))})
+        fresh = (F.col("_asof_last").isNotNull()
+                 & (F.col("_asof_t") - F.col("_asof_last._ft") < max_age_us))
+        return frame.filter(F.col("_asof_kind") == 1).select(
+            *[F.col(f"_asof_probe.{c}").alias(c) for c in pcols],
+            *[F.when(fresh, F.col(f"_asof_last.{v}")).alias(f"{prefix}{v}") for v in values])
+
+    return scan.by_heat(both, knames, F.col("_asof_t") / 1000, match, hot_rows=hot_rows,
+                        probe=counts)

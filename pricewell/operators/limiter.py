@@ -56,13 +56,15 @@ def anchored_limit(df: DataFrame, user: str = "user_id", time_col: str = "ingest
     """
     order = ["_t_us", tiebreak]
     ev = df.withColumn("_t_us", F.unix_micros(F.col(time_col)))
-    ev, split = scan.add_buckets(ev, [user], F.col("_t_us") / 1000, hot_rows=hot_rows,
-                                 probe=probe)
-    ev = scan.previous_value(ev, split, order, "_t_us", "_prev_us")
-    ev = ev.withColumn("_new_burst",
-                       (F.col("_prev_us").isNull()
-                        | (F.col("_t_us") - F.col("_prev_us") > window_us)).cast("int"))
-    ev = scan.running(ev, split, order, {"_burst": ("sum", F.col("_new_burst"))})
+
+    def bursts(frame: DataFrame, split: scan.Split) -> DataFrame:
+        frame = scan.previous_value(frame, split, order, "_t_us", "_prev_us")
+        frame = frame.withColumn("_new_burst",
+                                 (F.col("_prev_us").isNull()
+                                  | (F.col("_t_us") - F.col("_prev_us") > window_us)).cast("int"))
+        return scan.running(frame, split, order, {"_burst": ("sum", F.col("_new_burst"))})
+
+    ev = scan.by_heat(ev, [user], F.col("_t_us") / 1000, bursts, hot_rows=hot_rows, probe=probe)
 
     burst_n = F.count(F.lit(1)).over(Window.partitionBy(user, "_burst"))
     ev = ev.withColumn("_heavy", F.when(burst_n > limit, F.lit(True)))

@@ -13,7 +13,7 @@ the plan is the plain window with no summary and no extra join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -85,6 +85,28 @@ def _hot_keys(src: DataFrame, keys: tuple, hot_rows: int, counts: DataFrame) ->
     return _FOUND[memo]
 
 
+def by_heat(df: DataFrame, keys: Sequence[str], time_ms: Column | str,
+            pipeline: Callable[[DataFrame, Split], DataFrame],
+            hot_rows: int = DEFAULT_HOT_ROWS, bucket_ms: int = DEFAULT_BUCKET_MS,
+            probe: DataFrame | None = None) -> DataFrame:
+    """Run a per-key ``pipeline(frame, split)`` separately on cold and hot keys.
+
+    Rows of cold keys get bucket 0 and a split without hot keys, so their
+    pipeline is made of plain windows; rows of hot keys get time buckets and
+    the bucketed scans.  Every step of ``pipeline`` must work per key of
+    ``keys`` (or of a finer key starting with them), so the two parts never
+    need each other's rows.  Only hot rows pay for the bucketed path and its
+    materialized steps.
+    """
+    marked, split = add_buckets(df, keys, time_ms, hot_rows=hot_rows, bucket_ms=bucket_ms,
+                                probe=probe)
+    if not split.any_hot:
+        return pipeline(marked, split)
+    cold = pipeline(marked.filter(F.col(BUCKET) == 0), Split(split.keys, False))
+    hot = pipeline(materialize(marked.filter(F.col(BUCKET) != 0)), split)
+    return cold.unionByName(hot)
+
+
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 

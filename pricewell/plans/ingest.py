@@ -185,10 +185,13 @@ def late_event_audit(spark: SparkSession, data_dir: str,
         "event_id", "user_id", "ingest_ts", "event_ms")
     order = ["ingest_ts", "event_id"]
     probe = read_table(spark, data_dir, "click_events").select("user_id")
-    ev, split = scan.add_buckets(ev, ["user_id"], F.unix_millis("ingest_ts"), hot_rows=hot_rows,
-                                 probe=probe)
-    ev = scan.running(ev, split, order, {"_max_so_far": ("max", F.col("event_ms"))})
-    ev = scan.previous_value(ev, split, order, "_max_so_far", "_prior_max")
+
+    def prior_max(frame: DataFrame, split: scan.Split) -> DataFrame:
+        frame = scan.running(frame, split, order, {"_max_so_far": ("max", F.col("event_ms"))})
+        return scan.previous_value(frame, split, order, "_max_so_far", "_prior_max")
+
+    ev = scan.by_heat(ev, ["user_id"], F.unix_millis("ingest_ts"), prior_max, hot_rows=hot_rows,
+                      probe=probe)
     lateness = F.col("_prior_max") - F.col("event_ms")
     late = F.col("_prior_max").isNotNull() & (lateness > LATE_MS)
     return (ev.groupBy("user_id")

@@ -67,14 +67,17 @@ def demand_idle_total(spark: SparkSession, data_dir: str,
     """Per demand event, the SKU's running demand since the last idle hour:
     a gap of one hour or more resets the total."""
     order = ["event_ms", "event_id"]
-    ev, split = scan.add_buckets(demand_events(spark, data_dir, hot_rows), ["sku_id"], "event_ms",
-                                 hot_rows=hot_rows, probe=_sku_probe(spark, data_dir))
-    ev = scan.previous_value(ev, split, order, "event_ms", "_prev")
-    opens = F.col("_prev").isNull() | (F.col("event_ms") - F.col("_prev") >= HOUR_MS)
-    ev = ev.withColumn("_open", opens)
-    ev = scan.running(ev, split, order, {"_g": ("sum", F.col("w"))})
-    ev = scan.running(ev, split, order, {"_g0": ("last", F.when(F.col("_open"),
-                                                                F.col("_g") - F.col("w")))})
+
+    def runs(ev: DataFrame, split: scan.Split) -> DataFrame:
+        ev = scan.previous_value(ev, split, order, "event_ms", "_prev")
+        opens = F.col("_prev").isNull() | (F.col("event_ms") - F.col("_prev") >= HOUR_MS)
+        ev = ev.withColumn("_open", opens)
+        ev = scan.running(ev, split, order, {"_g": ("sum", F.col("w"))})
+        return scan.running(ev, split, order, {"_g0": ("last", F.when(F.col("_open"),
+                                                                      F.col("_g") - F.col("w")))})
+
+    ev = scan.by_heat(demand_events(spark, data_dir, hot_rows), ["sku_id"], "event_ms", runs,
+                      hot_rows=hot_rows, probe=_sku_probe(spark, data_dir))
     return ev.select("event_id", "sku_id", "event_time",
                      (F.col("_g") - F.col("_g0")).alias("demand_raw"))
 

@@ -64,7 +64,12 @@ def sessionize(events: DataFrame, hot_rows: int = scan.DEFAULT_HOT_ROWS,
                probe: DataFrame | None = None) -> DataFrame:
     """Add session_no, session_start (ms), action_count and the engagement
     walk (``_units``: engagement in 0.05 steps) to accepted events."""
-    ev, split = scan.add_buckets(events, ["user_id"], "event_ms", hot_rows=hot_rows, probe=probe)
+    return scan.by_heat(events, ["user_id"], "event_ms",
+                        lambda ev, split: _sessionize(ev, split).drop(scan.BUCKET),
+                        hot_rows=hot_rows, probe=probe)
+
+
+def _sessionize(ev: DataFrame, split: scan.Split) -> DataFrame:
     ev = scan.previous_value(ev, split, ORDER, "event_ms", "_prev_ms")
     opens = F.col("_prev_ms").isNull() | (F.col("event_ms") - F.col("_prev_ms") > fx.SESSION_GAP_MS)
     ev = (ev.withColumn("_open", opens.cast("long"))
@@ -84,7 +89,7 @@ def sessionize(events: DataFrame, hot_rows: int = scan.DEFAULT_HOT_ROWS,
     return (ev.withColumn("_units", F.col("_s") - over)
               .withColumn("action_count", (F.col("_c") - F.col("_c0")).cast("int"))
               .withColumn("session_no", F.col("session_no").cast("int"))
-              .drop("_prev_ms", "_open", "_w", "_g", "_c", "_g0", "_c0", "_s", "_mv", scan.BUCKET))
+              .drop("_prev_ms", "_open", "_w", "_g", "_c", "_g0", "_c0", "_s", "_mv"))
 
 
 def sessionize_events(spark: SparkSession, data_dir: str,
@@ -99,16 +104,21 @@ def sessionize_events(spark: SparkSession, data_dir: str,
 def with_features(events: DataFrame, hot_rows: int = scan.DEFAULT_HOT_ROWS,
                   user_probe: DataFrame | None = None,
                   category_probe: DataFrame | None = None) -> DataFrame:
-    """Sessionized events plus the five user features (rounded to 4 dp)."""
-    ev = sessionize(events, hot_rows, user_probe)
-    ev, csplit = scan.add_buckets(ev, ["user_id", "category"], "event_ms", hot_rows=hot_rows,
-                                  probe=category_probe)
+    """Sessionized events plus the five user features (rounded to 4 dp).
+
+    Users are split by heat once; a hot user's (user, category) hit counts
+    reuse its time buckets.  ``category_probe`` is accepted for callers that
+    pass it; heat is decided per user."""
+    return scan.by_heat(events, ["user_id"], "event_ms", _features, hot_rows=hot_rows,
+                        probe=user_probe)
+
+
+def _features(ev: DataFrame, split: scan.Split) -> DataFrame:
+    ev = _sessionize(ev, split)
+    csplit = scan.Split(("user_id", "category"), split.any_hot)
     ev = scan.running(ev, csplit, ORDER, {"_hits": ("sum", F.lit(1).cast("long"))})
     ev = ev.withColumn("_hits", F.when(F.col("category").isNotNull(), F.col("_hits")))
-    ev = ev.drop(scan.BUCKET)
-    ev, usplit = scan.add_buckets(ev, ["user_id"], "event_ms", hot_rows=hot_rows,
-                                  probe=user_probe)
-    ev = scan.running(ev, usplit, ORDER, {"_top_hits": ("max", F.col("_hits"))}).drop(scan.BUCKET)
+    ev = scan.running(ev, split, ORDER, {"_top_hits": ("max", F.col("_hits"))}).drop(scan.BUCKET)
     engagement = F.col("_units") * F.lit(fx.ENGAGEMENT_STEP)
     cart = fx.is_cart_action(F.col("action")).cast("double")
     segment = fx.user_segment(F.col("referral_source"), F.col("device_type"))
