@@ -99,3 +99,21 @@ def test_parse_whole_pages(spark, sf):
     assert rows and all(r.asin and r.title for r in rows)
     keys = [(r.page_id, r.position) for r in rows]
     assert len(keys) == len(set(keys))
+
+
+def test_read_listing_outputs_with_drifting_columns(spark, tmp_path):
+    # Made-up listing files: one CSV without a provider column, one JSON array with it.
+    csv = tmp_path / "a.csv"
+    csv.write_text("title,link,asin,price,currency,rating,reviews,image_url,is_prime,is_sponsored\n"
+                   "Lamp,https://s/dp/A,A,12.5,$,4.1,,https://i/a.jpg,True,False\n"
+                   "Desk,https://s/dp/B,B,,,,,https://i/b.jpg,False,False\n")
+    js = tmp_path / "b.json"
+    js.write_text('[{"provider": "bazaar", "title": "Pen", "link": "https://s/dp/C", "asin": "C",'
+                  ' "price": 1.0, "currency": "$", "rating": null, "reviews": 3,'
+                  ' "image_url": "", "is_prime": false, "is_sponsored": true}]')
+    rows = ls.read_listing_outputs(spark, [str(csv)], [str(js)]).collect()
+    by = {r.asin: r for r in rows}
+    assert set(by) == {"A", "B", "C"}
+    assert by["A"].provider is None and by["A"].price == 12.5 and by["A"].is_prime is True
+    assert by["B"].price is None and by["B"].currency is None
+    assert by["C"].provider == "bazaar" and by["C"].reviews == 3
