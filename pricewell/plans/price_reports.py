@@ -59,41 +59,96 @@ def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
                .select("variant_id", "c.le", "c.observations", "count", "sum_s"))
 
 
+def values_at_ranks(df: DataFrame, col: str, ranks: list[int], n: int,
+                    accuracy: int = 100_000) -> list[float]:
+    """Exact order statistics (1-based ``ranks`` of ``n`` non-null values)
+    without gathering the column in one task.
+
+    A mergeable quantile sketch brackets every rank within about
+    ``2 * n / accuracy`` rows; one pass counts the rows below each bracket
+    and one pass collects the distinct values inside the brackets with their
+    counts (a bounded set), from which each rank is read off exactly.  A
+    bracket that fails its check falls back to the whole value range.
+    """
+    x = F.col(col)
+    slack = 2.0 * n / accuracy + 1
+    fr = []
+    for r in ranks:
+        fr += [min(1.0, max(0.0, (r - slack) / n)), min(1.0, max(0.0, (r + slack) / n))]
+    q = df.agg(F.percentile_approx(col, fr, accuracy).alias("q")).collect()[0]["q"]
+    brackets = []
+    for i, r in enumerate(ranks):
+        lo, hi = q[2 * i], q[2 * i + 1]
+        lo = None if (r - slack) <= 0 else lo
+        hi = None if (r + slack) >= n else hi
+        brackets.append([lo, hi])
+    checks = []
+    for i, (lo, hi) in enumerate(brackets):
+        checks.append(F.count_if(x < lo).alias(f"b{i}") if lo is not None
+                      else F.lit(0).cast("long").alias(f"b{i}"))
+        checks.append(F.count_if(x <= hi).alias(f"u{i}") if hi is not None
+                      else F.lit(n).cast("long").alias(f"u{i}"))
+    c = df.agg(*checks).collect()[0]
+    below = []
+    for i, r in enumerate(ranks):
+        if not (c[f"b{i}"] < r <= c[f"u{i}"]):
+            brackets[i] = [None, None]
+            below.append(0)
+        else:
+            below.append(c[f"b{i}"])
+    inside = None
+    for lo, hi in brackets:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (x >= lo)
+        if hi is not None:
+            cond = cond & (x <= hi)
+        inside = cond if inside is None else (inside | cond)
+    counts = (df.filter(inside).groupBy(x.alias("v")).count().orderBy("v").collect())
+    out = []
+    for (lo, hi), base, r in zip(brackets, below, ranks):
+        cum = base
+        for row in counts:
+            if (lo is not None and row["v"] < lo) or (hi is not None and row["v"] > hi):
+                continue
+            cum += row["count"]
+            if cum >= r:
+                out.append(float(row["v"]))
+                break
+    return out
+
+
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load-test style report over all logged decisions.
 
-    p50 is the interpolated median; p90/p95/p99 are the values at 0-based
-    index floor(n * p) of the sorted latencies.  Spark's exact ``percentile``
-    interpolates between neighbours, so the index is hit exactly by asking
-    for the fraction index / (n - 1) once n is known (one count first).
+    p50 is the median (mean of the two middle values for even n); p90, p95
+    and p99 are the values at 0-based index floor(n * p) of the sorted
+    latencies.  They are exact order statistics computed with bounded
+    memory (``values_at_ranks``), so the log can be arbitrarily large.
     """
     log = price_log(spark, data_dir)
-    lat = log.filter(F.col("latency_ms").isNotNull())
-    n = lat.count()
+    lat = log.filter(F.col("latency_ms").isNotNull()).select("latency_ms")
     head = log.agg(F.count("*").alias("total"),
-                   F.count_if(F.col("latency_ms").isNull()).alias("errors"))
+                   F.count_if(F.col("latency_ms").isNull()).alias("errors"),
+                   F.max("latency_ms").alias("max_ms"), F.avg("latency_ms").alias("mean_ms"))
+    n = int(head.select((F.col("total") - F.col("errors")).alias("n")).collect()[0]["n"])
+    names = ["p50_ms", "p90_ms", "p95_ms", "p99_ms"]
     if n == 0:
-        nulls = [F.lit(None).cast("double").alias(c)
-                 for c in ["p50_ms", "p90_ms", "p95_ms", "p99_ms", "max_ms", "mean_ms"]]
-        body = head.select("*", *nulls, F.lit(None).cast("string").alias("status"))
+        vals = {c: None for c in names}
     else:
-        idx = [min(n - 1, int(n * p)) for p in (0.90, 0.95, 0.99)]
-        fracs = [0.5] + [(i / (n - 1)) if n > 1 else 0.0 for i in idx]
-        stats = lat.agg(F.percentile(F.col("latency_ms"), F.array(*[F.lit(f) for f in fracs]))
-                        .alias("q"), F.max("latency_ms").alias("max_ms"),
-                        F.avg("latency_ms").alias("mean_ms"))
-        stats = stats.select(F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p90_ms"),
-                             F.col("q")[2].alias("p95_ms"), F.col("q")[3].alias("p99_ms"),
-                             "max_ms", "mean_ms")
-        body = (head.withColumn("_one", F.lit(1))
-                    .join(stats.withColumn("_one", F.lit(1)), "_one").drop("_one")
-                    .withColumn("status", F.when(F.col("p99_ms") < P99_TARGET_MS, F.lit("PASS"))
-                                           .otherwise(F.lit("FAIL"))))
+        mid = [(n + 1) // 2, n // 2 + 1] if n % 2 == 0 else [(n + 1) // 2]
+        tails = [min(n, int(n * p) + 1) for p in (0.90, 0.95, 0.99)]
+        got = values_at_ranks(lat, "latency_ms", mid + tails, n)
+        median = (got[0] + got[1]) / 2 if n % 2 == 0 else got[0]
+        vals = dict(zip(names, [median, *got[len(mid):]]))
+    body = head.select("*", *[F.lit(vals[c]).cast("double").alias(c) for c in names])
+    status = F.when(F.col("p99_ms").isNull(), F.lit(None).cast("string")).when(
+        F.col("p99_ms") < P99_TARGET_MS, F.lit("PASS")).otherwise(F.lit("FAIL"))
     return body.select(
         "total", "errors",
         F.round(F.col("errors") / F.greatest(F.col("total"), F.lit(1)) * 100.0, 2)
         .alias("error_rate_pct"),
-        "p50_ms", "p90_ms", "p95_ms", "p99_ms", "max_ms", "mean_ms", "status")
+        "p50_ms", "p90_ms", "p95_ms", "p99_ms", "max_ms", "mean_ms", status.alias("status"))
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str,

@@ -66,3 +66,16 @@ def test_latency_summary_fixture(spark):
     r = pr.latency_summary(spark, d).collect()[0]
     assert (r.p50_ms, r.p90_ms, r.p95_ms, r.p99_ms, r.max_ms, r.mean_ms, r.status) == \
         (5.5, 10.0, 10.0, 10.0, 10.0, 5.5, "PASS")
+
+
+def test_values_at_ranks_exact_with_ties_and_tight_brackets(spark):
+    import random
+    rng = random.Random(3)
+    vals = [float(rng.choice([1, 2, 2, 3, 5, 8, 13])) + rng.random() * (i % 3 == 0)
+            for i in range(5000)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    srt = sorted(vals)
+    ranks = [1, 2, 2500, 2501, 4500, 4951, 5000]
+    for acc in (100_000, 50):
+        assert pr.values_at_ranks(df, "x", ranks, len(vals), accuracy=acc) == \
+            [srt[r - 1] for r in ranks]
