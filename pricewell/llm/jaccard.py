@@ -4,9 +4,9 @@ A document is the set of its distinct word shingles. Two sets link when
 100 * |A and B| >= percent * |A or B|. No such pair is lost:
 
 1. Routing. Linking sets of up to u shingles differ in at most d shingles, d
-   following from u and the threshold. The hash range is cut into d + 3 parts,
-   so linking sets agree on some whole part, and meet in the group of its key.
-   Sharing a frequent word, line or passage is not enough to meet.
+   following from u and the threshold. The hash range is cut into a few more
+   parts than d, so linking sets agree on some whole part, and meet in the
+   group of its key. A frequent word or line alone makes no two sets meet.
 2. Signature trees. The sets of a group are the leaves of a tree whose nodes
    hold the OR of their bitmaps and their range of sizes. Traversing the tree
    against itself drops each pair of nodes whose largest possible overlap
@@ -19,6 +19,8 @@ A document is the set of its distinct word shingles. Two sets link when
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from math import ceil, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +30,13 @@ from pyspark.sql import functions as F
 
 from pricewell.llm.components import components
 from pricewell.llm.words import map_batches, utf8, windows, word_hashes
-from pricewell.session import materialize
+from pricewell.session import materialize, release
 from pricewell.sources.tables import table_path
 
-BITS = 2048  # of a set's bitmap
+BITS = 512, 1 << 20  # of a set's bitmap, least and most
 FANOUT = 8
-PAIRS_AT_ONCE = 50_000  # node pairs held while traversing
+CELLS = 1 << 24  # bytes of bitmaps compared at once
 TILE = 2048  # larger groups are dealt out as pairs of blocks of about this many sets
-SPARE_PARTS = 2
 MARKED = 1 << 25  # bits of the filter that names the documents to compare
 
 
@@ -59,6 +60,25 @@ def _bands() -> np.ndarray:
 BANDS = _bands()
 
 
+@cache
+def band_parts(percent: int) -> list[tuple[int, int]]:
+    """For each band, into how many parts its hash range is cut, and how many of them may be empty.
+
+    Linking sets differ in fewer parts than there are, by one more than may be
+    empty: so they agree on a part with shingles, unless one has more empty
+    parts than that, which the number of spare parts makes rare.
+    """
+    out = []
+    for low, high in zip(BANDS.tolist(), BANDS[1:].tolist()):
+        differ, spare = 2 * (high - 1) * (100 - percent) // (100 + percent), 2
+        for _ in range(3):
+            parts = differ + 1 + spare
+            empty = parts * exp(-low * percent / 100 / parts)
+            spare = min(differ + 2, ceil(1 + empty + 2 * sqrt(empty)))
+        out.append((differ + 1 + spare if differ else 0, spare))
+    return out
+
+
 def routing_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two linking, unequal sets have at least one in common."""
     n, keys = len(shingles), [np.empty(0, np.uint64)]
@@ -68,25 +88,37 @@ def routing_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
     first, last = np.searchsorted(BANDS, [n, 100 * n // percent], side="right") - 1
     for band in range(first, last + 1):
-        differ = 2 * (int(BANDS[band + 1]) - 1) * (100 - percent) // (100 + percent)
-        if differ:  # else only equal sets link
-            parts = differ + 1 + SPARE_PARTS
+        parts, spare = band_parts(percent)[band]
+        if parts:  # else only equal sets link
             edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
             cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [n]])
             sums, full = total[cuts[1:]] - total[cuts[:-1]], cuts[1:] > cuts[:-1]
             sums = sums[full]
-            if parts - len(sums) > SPARE_PARTS:  # the parts on which two sets agree may all be empty
+            if parts - len(sums) > spare:  # the parts on which two sets agree may all be empty
                 sums = np.append(sums, np.uint64(0))
             keys.append((sums ^ np.uint64(band)) * np.uint64(0x9E3779B97F4A7C15))
     return np.concatenate(keys)
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(BITS, np.uint8)
-    bits[shingles & np.uint64(BITS - 1)] = 1
+    """A bit for each shingle, by its hash; two to four times as many bits as shingles, up to a limit."""
+    size = min(BITS[1], max(BITS[0], 2 << len(shingles).bit_length()))
+    bits = np.zeros(size, np.uint8)
+    bits[shingles & np.uint64(size - 1)] = 1
     return np.packbits(bits).tobytes()
 
 
+def folded(bitmaps: list[bytes], size: int) -> np.ndarray:
+    """The bitmaps as rows of ``size`` bytes, those of larger sets folded to it."""
+    out, sizes = np.empty((len(bitmaps), size), np.uint8), np.fromiter(map(len, bitmaps), np.int64)
+    for own in np.unique(sizes):
+        rows = np.flatnonzero(sizes == own)
+        for some in np.array_split(rows, 1 + len(rows) * own // CELLS):
+            parts = np.frombuffer(b"".join(bitmaps[i] for i in some), np.uint8).reshape(len(some), -1, size)
+            out[some] = np.bitwise_or.reduce(parts, 1)
+    return out.view(np.uint64)
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
     return pa.ListArray.from_arrays(ends, np.concatenate(arrays).view(np.int64))
@@ -134,10 +166,11 @@ class SignatureTree:
         """Positions i < j of the sets that may link, in blocks."""
         top = len(self.levels) - 1
         waiting = [(top, *np.triu_indices(len(self.levels[top][0])))]
+        most = max(1, CELLS // self.levels[0][0][:1].nbytes)  # pairs held at once
         while waiting:
             level, i, j = waiting.pop()
-            if len(i) > PAIRS_AT_ONCE:
-                waiting += [(level, i[k : k + PAIRS_AT_ONCE], j[k : k + PAIRS_AT_ONCE]) for k in range(0, len(i), PAIRS_AT_ONCE)]
+            if len(i) > most:
+                waiting += [(level, i[k : k + most], j[k : k + most]) for k in range(0, len(i), most)]
                 continue
             if not level:
                 apart = i < j
@@ -186,16 +219,25 @@ def candidates(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
             n = int(np.searchsorted(groups, groups[-1])) if batch else len(groups)
             rest = table.slice(n).to_batches()
             groups, ids, parts, sizes = (table.column(c).to_numpy()[:n] for c in ("grp", "doc_id", "component", "n_shingles"))
-            bits = np.frombuffer(b"".join(table.column("bitmap").slice(0, n).to_pylist()), np.uint64).reshape(n, -1)
-            root = list(range(n))
-            for i, j in SignatureTree(groups, sizes, bits, percent).pairs():
-                new = parts[i] != parts[j]
-                i, j = i[new], j[new]
-                if spanning:
-                    kept = _spanning(i, j, root)
-                    i, j = i[kept], j[kept]
-                if len(i):
-                    yield pa.RecordBatch.from_pydict({"grp": groups[i], "a": np.minimum(ids[i], ids[j]), "b": np.maximum(ids[i], ids[j])})
+            if n < 2:
+                continue
+            bitmaps = table.column("bitmap").slice(0, n).to_pylist()
+            begin = np.flatnonzero(np.diff(groups, prepend=groups[0] - 1))
+            least = np.minimum.reduceat(np.fromiter(map(len, bitmaps), np.int64), begin)
+            size = np.repeat(least, np.diff(np.append(begin, n)))  # the smallest bitmap of each row's group
+            for width in np.unique(least):
+                rows = np.flatnonzero(size == width)
+                tree = SignatureTree(groups[rows], sizes[rows], folded([bitmaps[i] for i in rows], int(width)), percent)
+                root = list(range(len(rows)))
+                for i, j in tree.pairs():
+                    new = parts[rows[i]] != parts[rows[j]]
+                    i, j = i[new], j[new]
+                    if spanning:
+                        kept = _spanning(i, j, root)
+                        i, j = i[kept], j[kept]
+                    if len(i):
+                        a, b = ids[rows[i]], ids[rows[j]]
+                        yield pa.RecordBatch.from_pydict({"grp": groups[rows[i]], "a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     dealt = members.select("grp", "doc_id", "component", "n_shingles", "bitmap").repartition("grp")
     return dealt.sortWithinPartitions("grp", "n_shingles").mapInArrow(run, "grp long, a long, b long")
@@ -244,16 +286,18 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     Rows that repeat a doc_id are one document; a row without doc_id gets the
     component of its text's other copies, or null. Other columns are ignored.
     """
-    rows = materialize(shingled(documents, size, percent))
+    keyed = materialize(shingled(documents, size, percent))
+    rows = materialize(keyed.drop("keys"))
     copies = rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     copies = materialize(copies)
 
     in_key = Window.partitionBy("key")
     fresh = F.lag("set_id").over(in_key.orderBy("set_id"))  # equal sets count once
-    met = rows.where("doc_id is not null").select("set_id", F.explode("keys").alias("key")).repartition("key")
+    met = keyed.where("doc_id is not null").select("set_id", F.explode("keys").alias("key")).repartition("key")
     met = met.withColumn("before", fresh).where("before is null or before != set_id")
     met = met.select("key", "set_id", F.count("*").over(in_key).alias("sets"), F.bit_xor(F.xxhash64("set_id")).over(in_key).alias("who"))
     met = materialize(met.where("sets > 1"))
+    release(keyed)
     once = met.groupBy("sets", "who").agg(F.min("key").alias("key")).select("key")  # of keys with the same sets, one
     blocks = F.ceil(F.col("sets") / TILE)
     members = met.join(once, "key").select("set_id", "key", F.pmod(F.xxhash64("set_id"), blocks).alias("own"),

@@ -27,7 +27,7 @@ from pricewell.sources.tables import table_path
 
 SPACE = "▁"  # stands for a space in pieces
 WORD = re.compile(" +[^ ]*")
-CELLS = 1 << 20  # symbols merged at once
+CELLS = 1 << 18  # symbols merged at once
 NEVER = np.iinfo(np.int32).max
 
 

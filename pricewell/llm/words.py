@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Entries of one Python worker's word cache; it starts anew beyond that.
-CACHED_WORDS = 500_000
-BYTES_AT_ONCE = 8 << 20  # of the batches that a function gets; one row may be larger
+CACHED_WORDS = 200_000
+BYTES_AT_ONCE = 4 << 20  # of the batches that a function gets; one row may be larger
 
 
 class WordHashes(dict):
