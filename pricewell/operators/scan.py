@@ -7,7 +7,7 @@ bound).  Rows of those keys are cut into time buckets of ``bucket_ms``; the
 scan runs per (key, bucket) in parallel and the value carried in from
 earlier buckets comes from a per-bucket summary (one row per non-empty
 bucket, bounded by the key's time span, not by its row count).  All other
-keys keep bucket 0 and behave like the plain window.  When no key is hot
+keys stay in one bucket, COLD, and behave like the plain window.  When no key is hot
 the plan is the plain window with no summary and no extra join.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pricewell.session import materialize
 
 BUCKET = "_bkt"
+COLD = -(1 << 62)  # below the bucket of every time, those before 1970 included
 DEFAULT_HOT_ROWS = 200_000
 DEFAULT_BUCKET_MS = 3_600_000
 # Up to this many hot values of a single-column key are inlined into the plan
@@ -40,7 +41,7 @@ class Split:
 def add_buckets(df: DataFrame, keys: Sequence[str], time_ms: Column | str,
                 hot_rows: int = DEFAULT_HOT_ROWS, bucket_ms: int = DEFAULT_BUCKET_MS,
                 probe: DataFrame | None = None) -> tuple[DataFrame, Split]:
-    """Add ``_bkt``: a time bucket (1 or more) for hot keys, 0 for all others.
+    """Add ``_bkt``: a time bucket for hot keys, COLD for all others.
 
     ``probe`` is a cheaper DataFrame with the same key columns whose per-key
     row counts bound those of ``df`` (for example the raw table before
@@ -53,19 +54,19 @@ def add_buckets(df: DataFrame, keys: Sequence[str], time_ms: Column | str,
     counts = src.groupBy(*keys).count().filter(F.col("count") > hot_rows).select(*keys)
     found = _hot_keys(src, keys, hot_rows, counts)
     if not found:
-        return df.withColumn(BUCKET, F.lit(0).cast("long")), Split(keys, False)
-    bucket = (F.floor(t / bucket_ms) + 1).cast("long")
+        return df.withColumn(BUCKET, F.lit(COLD)), Split(keys, False)
+    bucket = F.floor(t / bucket_ms).cast("long")
     if len(keys) == 1 and len(found) <= MAX_INLINE_HOT_KEYS:
         # A set-membership test on the one key column (hashed for many values).
         values = [row[keys[0]] for row in found if row[keys[0]] is not None]
         is_hot = F.col(keys[0]).isin(values) if values else F.lit(False)
         if len(values) < len(found):
             is_hot = is_hot | F.col(keys[0]).isNull()
-        return (df.withColumn(BUCKET, F.when(is_hot, bucket).otherwise(F.lit(0).cast("long"))),
+        return (df.withColumn(BUCKET, F.when(is_hot, bucket).otherwise(F.lit(COLD))),
                 Split(keys, True))
     hot = counts.withColumn("_hot", F.lit(True))
     out = (df.join(hot, list(keys), "left")
-             .withColumn(BUCKET, F.when(F.col("_hot"), bucket).otherwise(F.lit(0).cast("long")))
+             .withColumn(BUCKET, F.when(F.col("_hot"), bucket).otherwise(F.lit(COLD)))
              .drop("_hot"))
     return out, Split(keys, True)
 
@@ -91,7 +92,7 @@ def by_heat(df: DataFrame, keys: Sequence[str], time_ms: Column | str,
             probe: DataFrame | None = None) -> DataFrame:
     """Run a per-key ``pipeline(frame, split)`` separately on cold and hot keys.
 
-    Rows of cold keys get bucket 0 and a split without hot keys, so their
+    Rows of cold keys get bucket COLD and a split without hot keys, so their
     pipeline is made of plain windows; rows of hot keys get time buckets and
     the bucketed scans.  Every step of ``pipeline`` must work per key of
     ``keys`` (or of a finer key starting with them), so the two parts never
@@ -102,8 +103,8 @@ def by_heat(df: DataFrame, keys: Sequence[str], time_ms: Column | str,
                                 probe=probe)
     if not split.any_hot:
         return pipeline(marked, split)
-    cold = pipeline(marked.filter(F.col(BUCKET) == 0), Split(split.keys, False))
-    hot = pipeline(materialize(marked.filter(F.col(BUCKET) != 0)), split)
+    cold = pipeline(marked.filter(F.col(BUCKET) == COLD), Split(split.keys, False))
+    hot = pipeline(materialize(marked.filter(F.col(BUCKET) != COLD)), split)
     return cold.unionByName(hot)
 
 

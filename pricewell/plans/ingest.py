@@ -171,8 +171,8 @@ def rate_limit_sliding(spark: SparkSession, data_dir: str,
     and whether that exceeds 600 (a clock-free sliding limit)."""
     ev = valid_unlimited_events(spark, data_dir).select("event_id", "user_id", "event_ms")
     probe = read_table(spark, data_dir, "click_events").select("user_id")
-    out = windows.range_lookback(ev, ["user_id"], "event_ms", SLIDING_WINDOW_MS,
-                                 {"recent": F.count(F.lit(1))}, hot_rows=hot_rows, probe=probe)
+    out = windows.trailing_sum(ev, ["user_id"], "event_ms", SLIDING_WINDOW_MS,
+                               F.lit(1).cast("long"), "recent", hot_rows=hot_rows, probe=probe)
     return out.select("event_id", "user_id", F.timestamp_millis("event_ms").alias("event_time"),
                       "recent", (F.col("recent") > SLIDING_LIMIT).alias("over_limit"))
 

@@ -110,8 +110,8 @@ def sku_feature_rows(spark: SparkSession, data_dir: str,
           .select("event_id", F.col("product_id").alias("sku_id"), "event_ms", "event_time",
                   F.coalesce(fx.demand_weight(F.col("action")), F.lit(0)).cast("long").alias("w")))
     probe = accepted.select(F.col("product_id").alias("sku_id"))
-    ev = windows.range_lookback(ev, ["sku_id"], "event_ms", HOUR_MS, {"_demand": F.sum("w")},
-                                hot_rows=hot_rows, probe=probe)
+    ev = windows.trailing_sum(ev, ["sku_id"], "event_ms", HOUR_MS, F.col("w"), "_demand",
+                              hot_rows=hot_rows, probe=probe)
     ev = ev.withColumn("_t_us", F.col("event_ms") * 1000)
     comp = (feeds.competitor_rows(spark, data_dir) if competitor is None
             else feeds.kept_competitor_rows(competitor.dropDuplicates(["msg_offset"])))

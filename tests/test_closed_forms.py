@@ -6,7 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from pricewell.functions import scalars as fx
+from pricewell.operators import scan, windows
 from pricewell.plans import user_features
 from pricewell.sources.tables import CLICK_EVENTS
 
@@ -79,3 +82,18 @@ def test_anchored_limiter_matches_loop(spark):
         got = {r.event_id: r.rate_ok for r in
                limiter.anchored_limit(ev, limit=7, hot_rows=hot).collect()}
         assert got == _limit(raw, 7)
+
+
+def test_times_around_1970_do_not_depend_on_the_hot_row_limit(spark):
+    rows = [(i, "u", (i - 60) * 60_000) for i in range(130)]
+    ev = spark.createDataFrame(rows, "event_id long, user_id string, t long")
+
+    def run(hot):
+        gaps = scan.by_heat(ev, ["user_id"], "t", hot_rows=hot,
+                            pipeline=lambda df, split: scan.previous_value(df, split, ["t"], "t", "before"))
+        sums = windows.trailing_sum(ev, ["user_id"], "t", 600_000, F.col("event_id"), "n", hot_rows=hot)
+        return ({r.event_id: r.before for r in gaps.collect()}, {r.event_id: r.n for r in sums.collect()})
+
+    want = ({i: None if i == 0 else (i - 61) * 60_000 for i, *_ in rows},
+            {i: sum(range(max(0, i - 10), i + 1)) for i, *_ in rows})
+    assert run(10) == run(1000) == want
