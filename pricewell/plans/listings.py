@@ -21,13 +21,10 @@ from pricewell.sources.tables import read_table
 
 MAX_ITEMS = 50
 
-CARD_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()), T.StructField("position", T.IntegerType()),
-    T.StructField("asin", T.StringType()), T.StructField("title", T.StringType()),
-    T.StructField("link", T.StringType()), T.StructField("price", T.DoubleType()),
-    T.StructField("currency", T.StringType()), T.StructField("rating", T.DoubleType()),
-    T.StructField("reviews", T.LongType()), T.StructField("image_url", T.StringType()),
-    T.StructField("is_prime", T.BooleanType()), T.StructField("is_sponsored", T.BooleanType())])
+LISTING = ("asin string, title string, link string, price double, currency string, rating double, "
+           "reviews long, image_url string, is_prime boolean, is_sponsored boolean")
+RAW_CARDS = ("page_id long, position int, asin string, title string, link string, price_text string, "
+             "rating_text string, reviews_text string, image_url string, card_text string")
 
 
 def _provider(c):
@@ -45,29 +42,38 @@ def slugify_col(c):
     return F.when(slug == "", F.lit("query")).otherwise(slug)
 
 
-def _parse_cards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [f.name for f in CARD_SCHEMA.fields]
-    for pdf in batches:
-        out = []
-        for page_id, prov, site, html in zip(pdf["page_id"], pdf["_prov"], pdf["site"],
-                                             pdf["html"]):
-            parser = listing_html.PROVIDERS.get(prov)
-            if parser is None:
-                continue
-            for row in parser(html, site):
-                row["page_id"] = page_id
-                out.append(row)
-        frame = pd.DataFrame(out, columns=cols)
-        yield frame.astype({"page_id": "int64", "position": "int32", "reviews": "Int64"})
+def _number(c, pattern: str, kind: str):
+    """The text left without ``pattern`` as a number, null if it is none."""
+    return F.regexp_replace(c, pattern, "").try_cast(kind)
+
+
+def _card_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [field.split()[0] for field in RAW_CARDS.split(", ")]
+    for pages in batches:
+        cards = [card | {"page_id": page.page_id} for page in pages.itertuples()
+                 for card in listing_html.PROVIDERS[page.parser](page.html, page.site)]
+        yield pd.DataFrame(cards, columns=names)
 
 
 def parse_cards(pages: DataFrame) -> DataFrame:
-    """Listing rows of every page whose provider has a parser."""
-    supported = list(listing_html.PROVIDERS)
-    p = (pages.withColumn("_prov", _provider(F.col("provider")))
-              .filter(F.col("_prov").isin(supported))
-              .select("page_id", "_prov", "site", "html"))
-    return p.mapInPandas(_parse_cards, CARD_SCHEMA)
+    """Listing rows of every page whose provider has a parser.
+
+    The parser only finds a card's texts; the fields are made of them here."""
+    p = (pages.withColumn("parser", _provider(F.col("provider")))
+              .filter(F.col("parser").isin(list(listing_html.PROVIDERS)))
+              .select("page_id", "parser", "site", "html"))
+    raw = p.mapInPandas(_card_texts, RAW_CARDS)
+    price = clean_col(F.col("price_text"))
+    sign = F.regexp_extract(price, r"(?U)[^\d\s,.]", 0)
+    words = F.lower("card_text")
+    return raw.select(
+        "page_id", "position", clean_col(F.col("asin")).alias("asin"),
+        clean_col(F.col("title")).alias("title"), "link",
+        _number(price, "[^0-9.]", "double").alias("price"), F.nullif(sign, F.lit("")).alias("currency"),
+        F.regexp_extract(F.coalesce("rating_text", F.lit("")), r"\d+(\.\d+)?", 0).try_cast("double").alias("rating"),
+        _number(F.col("reviews_text"), "[^0-9]", "long").alias("reviews"),
+        clean_col(F.col("image_url")).alias("image_url"), words.contains("prime").alias("is_prime"),
+        words.contains("sponsored").alias("is_sponsored")).filter("asin != '' and title != ''")
 
 
 def parse_listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +170,7 @@ def read_listing_outputs(spark: SparkSession, csv_paths: list[str],
     """Read listing files written by scrapers (CSV with header, JSON arrays)
     of drifting schema into one table; files without a provider column get
     null provider."""
-    fields = [f for f in CARD_SCHEMA.fields if f.name not in ("page_id", "position")]
+    fields = T.StructType.fromDDL(LISTING).fields
     schema = T.StructType([T.StructField("provider", T.StringType()), *fields])
     # Each file is read with its own header, then aligned by column name.
     frames = []

@@ -35,8 +35,14 @@ PAGE = "<html><body>" + "".join([
 PAGE_DISABLED = '<a class="s-pagination-next s-pagination-disabled" href="/s?page=3">N</a>'
 
 
-def test_card_fallbacks():
-    rows = {r["asin"]: r for r in lh.listing_cards(PAGE, SITE)}
+def _cards(spark, *pages):
+    made = spark.createDataFrame([(i, "bazaar", SITE, page) for i, page in enumerate(pages)],
+                                 "page_id long, provider string, site string, html string")
+    return ls.parse_cards(made).collect()
+
+
+def test_card_fallbacks(spark):
+    rows = {r["asin"]: r for r in _cards(spark, PAGE)}
     assert set(rows) == {"A1", "A4", "A5", "A6"}
     a1 = rows["A1"]
     assert (a1["position"], a1["title"], a1["link"]) == (1, "Full card", SITE + "/x/dp/A1")
@@ -52,11 +58,14 @@ def test_card_fallbacks():
     assert lh.next_page("<p>none</p>", SITE) is None
 
 
-def test_text_rules():
-    assert lh.clean("  a\n b ") == "a b" and lh.clean(None) == ""
-    assert lh.parse_price("1.2.3") == (None, None) and lh.parse_price("") == (None, None)
-    assert lh.parse_price("Rs 5") == ("R", 5.0)
-    assert lh.parse_rating("none") is None and lh.parse_int("") is None
+def test_odd_numbers(spark):
+    prices = ["1.2.3", "", "Rs 5", "free"]
+    title = '<h2><a><span>T</span></a></h2><span class="a-icon-alt">none</span>'
+    page = "".join(_card(f"P{i}", f'{title}<span class="a-price"><span class="a-offscreen">{p}</span></span>')
+                   for i, p in enumerate(prices))
+    rows = sorted(_cards(spark, page), key=lambda r: r.position)
+    assert [(r.currency, r.price) for r in rows] == [(None, None), (None, None), ("R", 5.0), ("f", None)]
+    assert {(r.rating, r.reviews) for r in rows} == {(None, None)}
 
 
 def test_listing_jobs_on_pages(spark, tmp_path):
