@@ -64,4 +64,13 @@ def materialize(df):
     spark = df.sparkSession
     path = fresh_dir(spark, "tables/materialized")
     df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    table.stored_at = path
+    return table
+
+
+def release(table) -> None:
+    """Delete the files of a table that ``materialize`` returned; nothing may read it any more."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(table.stored_at)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
