@@ -313,7 +313,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     found = components(links.where("linked").select("a", "b"))
     again = members.join(wrong, "grp", "left_semi").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     more = compared(documents, candidates(again.withColumn("component", F.coalesce("component", "doc_id")), percent, spanning=False), size, percent)
-    found = components(links.union(more).where("linked").select("a", "b").union(equal))
+    # the components found so far stand in for their links, which leaves few rounds
+    found = components(found.union(more.where("linked").select("a", "b")).union(equal).toDF("a", "b"))
 
     out = rows.select("doc_id", "n_shingles", "set_id").join(copies, "set_id", "left")
     out = out.withColumn("node", F.coalesce("doc_id", "first")).join(found, "node", "left")
