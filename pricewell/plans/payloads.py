@@ -3,9 +3,10 @@
 Each message is parsed once into a VARIANT (``try_parse_json``), which
 keeps the JSON type of every value, so the job can tell an integer ``ts``
 from a quoted one and a string ``user_id`` from a number or a null without
-parsing again.  Invalid JSON, arrays, bare scalars, missing or null required
-keys and a non-integer ``ts`` go to the quarantine with a reason; empty
-messages are dropped.
+parsing again.  Invalid JSON, text after the value, arrays, bare scalars,
+missing or null required keys and a non-integer ``ts`` go to the quarantine
+with a reason; empty messages are dropped.  Of a repeated key the last value
+counts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewell.session import materialize, release
 from pricewell.sources import sinks
 from pricewell.sources.tables import read_once
 
@@ -23,20 +25,27 @@ EVENT_COLUMNS = ["msg_offset", "user_id", "session_id", "action", "product_id",
 
 def _type_of(v, key: str):
     """JSON type of a key's value; ``ABSENT`` when the key is missing."""
-    return F.coalesce(F.expr(f"schema_of_variant(variant_get({v}, '$.{key}', 'variant'))"),
+    return F.coalesce(F.expr(f"schema_of_variant(variant_get({v}, '$[0].{key}', 'variant'))"),
                       F.lit("ABSENT"))
 
 
 def _string(v, key: str):
-    return F.expr(f"try_variant_get({v}, '$.{key}', 'string')")
+    return F.expr(f"try_variant_get({v}, '$[0].{key}', 'string')")
 
 
 def classify_payloads(messages: DataFrame) -> DataFrame:
-    """Non-empty messages with ``reason`` (null when kept) and typed fields."""
+    """Non-empty messages with ``reason`` (null when kept) and typed fields.
+
+    The parser stops at the end of a value and ignores what follows.  So a
+    message is parsed as the first element of an array whose second one is the
+    message's own hash: only when nothing follows the value is the hash there.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     m = (messages.filter(F.col("value").isNotNull() & (F.col("value") != ""))
-                 .withColumn("_v", F.expr("try_parse_json(value)")))
-    top = F.expr("schema_of_variant(_v)")
-    reason = (F.when(F.col("_v").isNull(), F.lit("not_json"))
+                 .withColumn("_v", F.expr("try_parse_json(concat('[', value, ',\"', md5(value), '\"]'))")))
+    top = F.expr("schema_of_variant(variant_get(_v, '$[0]', 'variant'))")
+    whole = F.expr("try_variant_get(_v, '$[1]', 'string') = md5(value)")
+    reason = (F.when(~F.coalesce(whole, F.lit(False)), F.lit("not_json"))
                .when(~top.startswith("OBJECT"), F.lit("not_object"))
                .when(_type_of("_v", "user_id") != "STRING", F.lit("bad_user_id"))
                .when(_type_of("_v", "action") != "STRING", F.lit("bad_action"))
@@ -48,18 +57,25 @@ def classify_payloads(messages: DataFrame) -> DataFrame:
         _string("_v", "category").alias("category"),
         F.coalesce(_string("_v", "device_type"), F.lit("unknown")).alias("device_type"),
         F.coalesce(_string("_v", "referral_source"), F.lit("direct")).alias("referral_source"),
-        F.expr("try_variant_get(_v, '$.ts', 'bigint')").alias("ts"))
+        F.expr("try_variant_get(_v, '$[0].ts', 'bigint')").alias("ts"))
+
+
+def kept(classified: DataFrame) -> DataFrame:
+    return classified.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+
+
+def rejected(classified: DataFrame) -> DataFrame:
+    return classified.filter(F.col("reason").isNotNull()).select("msg_offset", "value", "reason")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Typed events of the kept messages."""
-    return classify_payloads(messages).filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+    return kept(classify_payloads(messages))
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Rejected messages with their raw value and reason."""
-    return (classify_payloads(messages).filter(F.col("reason").isNotNull())
-            .select("msg_offset", "value", "reason"))
+    return rejected(classify_payloads(messages))
 
 
 def parse_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +85,11 @@ def parse_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_parsed_payloads(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write parsed events and the quarantine; a rerun replaces both."""
-    msgs = read_once(spark, data_dir, "event_payloads")
+    parsed = materialize(classify_payloads(read_once(spark, data_dir, "event_payloads")))
     paths = {"events": f"{out_dir}/events", "quarantine": f"{out_dir}/quarantine"}
-    sinks.overwrite(parse_messages(msgs), paths["events"])
-    sinks.overwrite(quarantine(msgs), paths["quarantine"])
+    sinks.overwrite(kept(parsed), paths["events"])
+    sinks.overwrite(rejected(parsed), paths["quarantine"])
+    release(parsed)
     return paths
 
 
