@@ -38,11 +38,11 @@ def _sku_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_events(spark: SparkSession, data_dir: str,
                   hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
-    """Accepted demand events with ``sku_id`` and demand weight ``w``."""
+    """Accepted demand events with their user, ``sku_id`` and demand weight ``w``."""
     ev = ingest.accepted_events(spark, data_dir, hot_rows=hot_rows)
     return (ev.filter(F.col("product_id").isNotNull()
                       & F.col("action").isin(list(fx.DEMAND_WEIGHTS)))
-              .select("event_id", F.col("product_id").alias("sku_id"), "event_ms", "event_time",
+              .select("event_id", "user_id", F.col("product_id").alias("sku_id"), "event_ms", "event_time",
                       fx.demand_weight(F.col("action")).cast("long").alias("w")))
 
 
