@@ -10,6 +10,7 @@ text is shortest is predicted.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from itertools import chain
 
 import numpy as np
@@ -41,6 +42,15 @@ def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return out, start
 
 
+def counted(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of the words, and how often each occurs."""
+    code, distinct = numbered(words)
+    found, start = grams(distinct)
+    times = np.repeat(np.bincount(code), np.diff(np.append(start, len(found))))
+    kinds, which = np.unique(found, return_inverse=True)
+    return kinds, np.bincount(which, times).astype(np.int64)
+
+
 class ContextTrees:
     """Frozen statistics of all languages, as sorted tables of code lengths."""
 
@@ -108,12 +118,14 @@ def learn(labelled: DataFrame, rows_per_language: int = 2000) -> ContextTrees:
 
     def build():
         def step(batch: pa.RecordBatch) -> dict:
-            parts = []
+            words = defaultdict(list)
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if words := text.lower().encode("utf-8", "replace").split():
-                    parts.append(pd.DataFrame({"lang": lang, "gram": grams(words)[0]}))
-            counts = pd.concat(parts).value_counts().reset_index() if parts else pd.DataFrame({"lang": [], "gram": [], "count": []})
-            return {"lang": pa.array(counts["lang"], pa.string()), "gram": pa.array(counts["gram"], pa.int64()), "n": pa.array(counts["count"], pa.int64())}
+                words[lang] += text.lower().encode("utf-8", "replace").split()
+            out = [(lang, *counted(ws)) for lang, ws in words.items() if ws]
+            size = [len(found) for _, found, _ in out]
+            none = np.empty(0, np.int64)
+            return {"lang": pa.array(np.repeat(np.array([lang for lang, _, _ in out], object), size), pa.string()),
+                    "gram": np.concatenate([none, *(found for _, found, _ in out)]), "n": np.concatenate([none, *(n for _, _, n in out)])}
         return step
 
     counts = map_batches(sample, build, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # Entries of one Python worker's word cache; it starts anew beyond that.
 CACHED_WORDS = 200_000
-BYTES_AT_ONCE = 4 << 20  # of the batches that a function gets; one row may be larger
+BYTES_AT_ONCE = 2 << 20  # of the batches that a function gets; one row may be larger
 
 
 class WordHashes(dict):
@@ -73,5 +73,6 @@ def map_batches(df: DataFrame, build: Callable[[], Callable[[pa.RecordBatch], di
             rows = max(1, batch.num_rows * BYTES_AT_ONCE // max(1, batch.nbytes))
             for start in range(0, batch.num_rows, rows):
                 yield pa.RecordBatch.from_pydict(step(batch.slice(start, rows)))
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return df.mapInArrow(run, schema)
