@@ -9,7 +9,7 @@ that a service would raise become columns feeding the fallback reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions import pricing as px
@@ -288,35 +288,70 @@ def write_decisions(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
     return paths
 
 
+def validated(candidates: DataFrame) -> DataFrame:
+    """Add failed_check (the first of ``CHECK_ORDER``, or null) and passed to candidate prices.
+
+    ``candidates``: sku_id, user_segment, emitted_ts, price (the candidate),
+    is_fallback, final_price, cost_price, min_margin_pct, mean_24h, std_24h.
+
+    * margin floor: against the SKU's cost and least margin;
+    * monotonicity and convexity: against the mean candidates of the SKU's one
+      and two active hours before; an hour's demand is its number of candidates;
+    * fairness: against the mean price served that day to the other segments;
+    * sigma bound: against the trailing 24 hours' served prices.
+
+    A check without anything to compare with passes.  Hours and days are
+    aggregated first, so a popular SKU has few rows in any window or join side.
+    """
+    c = candidates.withColumn("_hour", F.date_trunc("hour", "emitted_ts")).withColumn("_day", F.to_date("emitted_ts"))
+    by_time = Window.partitionBy("sku_id").orderBy("_hour")
+    hours = c.groupBy("sku_id", "_hour").agg(F.count("*").alias("_demand"), F.avg("price").alias("_mean"))
+    hours = hours.select("sku_id", "_hour", "_demand", F.lag("_demand").over(by_time).alias("_demand_before"),
+                         F.lag("_mean").over(by_time).alias("_before"), F.lag("_mean", 2).over(by_time).alias("_earlier"))
+    own = (c.filter(~F.col("is_fallback")).groupBy("sku_id", "_day", "user_segment")
+            .agg(F.sum("final_price").alias("_own"), F.count("*").alias("_n_own")))
+    day = own.groupBy("sku_id", "_day").agg(F.sum("_own").alias("_all"), F.sum("_n_own").alias("_n_all"))
+    c = (c.join(hours, ["sku_id", "_hour"], "left").join(day, ["sku_id", "_day"], "left")
+          .join(own, ["sku_id", "_day", "user_segment"], "left"))
+    n_others = F.col("_n_all") - F.coalesce("_n_own", F.lit(0))
+    others = F.when(n_others > 0, (F.col("_all") - F.coalesce("_own", F.lit(0.0))) / n_others)
+    price = F.col("price")
+    failed = px.first_failed({
+        "margin_floor_assert": px.check_margin_floor(price, F.col("cost_price"), F.col("min_margin_pct")),
+        "monotonicity": px.check_rising(price, F.col("_demand"), F.col("_before"), F.col("_demand_before")),
+        "convexity": px.check_bend(price, F.col("_before"), F.col("_earlier")),
+        "fairness": px.check_fairness(price, others),
+        "sigma_bound": px.check_sigma_bound(price, F.col("mean_24h"), F.col("std_24h")),
+    })
+    return c.select(*candidates.columns, failed.alias("failed_check"), failed.isNull().alias("passed"))
+
+
 def validate_price(spark: SparkSession, data_dir: str,
                    hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
-    """Run the five checks in order on each logged candidate price (served
-    or not, when a model price exists) and report the first failure.
+    """Run the five checks of ``validated`` on each logged candidate price.
 
-    Margin floor from the SKU's rules (defaults when missing); sigma bound
-    and fairness against the SKU's trailing-24-hour served-price statistics
-    as of the decision; monotonicity and convexity of the linear score.
+    The candidate is the model's price under the SKU's rules, whether it was
+    served or a fallback took its place.  SKUs without rules have default
+    costs and limits and the logged base price.
     """
     log = (read_once(spark, data_dir, "price_log", F.col("raw_price").isNotNull())
-           .select("request_id", "sku_id", "final_price", "emitted_ts",
+           .select("request_id", "sku_id", "user_segment", "raw_price", "final_price", "is_fallback",
+                   "emitted_ts", F.col("base_price").alias("_logged_base"),
                    (F.unix_micros("emitted_ts") - 1).alias("_t")))
-    rules = read_table(spark, data_dir, "sku_rules").select("sku_id", "cost_price",
-                                                            "min_margin_pct")
+    rules = read_table(spark, data_dir, "sku_rules").select(
+        "sku_id", "base_price", "max_discount_pct", "price_parity_floor", "price_parity_ceiling",
+        F.col("cost_price").alias("_cost"), F.col("min_margin_pct").alias("_margin"))
     log = _price_stats_asof(spark, data_dir, log.join(rules, "sku_id", "left"), "_t", hot_rows)
-    cost = F.coalesce("cost_price", F.lit(px.DEFAULT_COST))
-    margin = F.coalesce("min_margin_pct", F.lit(px.DEFAULT_MIN_MARGIN))
-    price = F.col("final_price")
-    checks = {
-        "margin_floor_assert": px.check_margin_floor(price, cost, margin),
-        "monotonicity": px.check_monotonicity(),
-        "convexity": px.check_convexity(),
-        "fairness": px.check_fairness(price, F.col("ps_mean_24h")),
-        "sigma_bound": px.check_sigma_bound(price, F.col("ps_mean_24h"), F.col("ps_std_24h")),
-    }
-    failed = px.first_failed(checks)
-    return log.select("request_id", "sku_id", "emitted_ts", "final_price",
-                      F.col("ps_mean_24h").alias("mean_24h"), F.col("ps_std_24h").alias("std_24h"),
-                      failed.alias("failed_check"), failed.isNull().alias("passed"))
+    cost = F.coalesce("_cost", F.lit(px.DEFAULT_COST))
+    margin = F.coalesce("_margin", F.lit(px.DEFAULT_MIN_MARGIN))
+    rule = px.clamp(F.col("raw_price"), cost, F.coalesce("base_price", "_logged_base"), margin,
+                    F.coalesce("max_discount_pct", F.lit(px.DEFAULT_MAX_DISCOUNT)),
+                    F.col("price_parity_floor"), F.col("price_parity_ceiling"), F.lit(None).cast("double"))
+    candidates = log.select(
+        "request_id", "sku_id", "user_segment", "emitted_ts", rule["rule_price"].alias("price"),
+        "final_price", "is_fallback", cost.alias("cost_price"), margin.alias("min_margin_pct"),
+        F.col("ps_mean_24h").alias("mean_24h"), F.col("ps_std_24h").alias("std_24h"))
+    return validated(candidates).drop("cost_price", "min_margin_pct")
 
 
 VARIANT_RANGES_SQL = """

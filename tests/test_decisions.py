@@ -59,6 +59,33 @@ def test_validation_checks(spark):
     assert out == [None, None, None, "margin_floor_assert", "margin_floor_assert"]
 
 
+def test_each_price_check_can_fail(spark):
+    # (request, SKU, segment, hour, price, mean and deviation of 24 hours); all made up for the test
+    rows = [(1, "floor", "new", 1, 459.99, None, None), (2, "floor", "new", 1, 460.0, None, None),
+            (10, "rise", "new", 1, 1000.0, None, None),
+            (11, "rise", "new", 2, 790.0, None, None), (12, "rise", "new", 2, 810.0, None, None),
+            (20, "bend", "new", 1, 1000.0, None, None), (21, "bend", "new", 2, 1400.0, None, None),
+            (22, "bend", "new", 3, 1000.0, None, None), (23, "bend", "new", 4, 1100.0, None, None),
+            (30, "fair", "new", 1, 1000.0, None, None), (31, "fair", "vip", 1, 1210.0, None, None),
+            (40, "sigma", "new", 1, 1031.0, 1000.0, 10.0), (41, "sigma", "new", 1, 1030.0, 1000.0, 10.0),
+            (42, "sigma", "new", 1, 1100.0, 1000.0, 0.0)]
+    df = spark.createDataFrame(rows, "request_id long, sku_id string, user_segment string, h int, price double, mean_24h double, std_24h double")
+    df = df.select("*", F.make_timestamp(*map(F.lit, (2024, 5, 1)), F.col("h"), F.lit(0), F.lit(0)).alias("emitted_ts"),
+                   F.lit(False).alias("is_fallback"), F.col("price").alias("final_price"),
+                   F.lit(400.0).alias("cost_price"), F.lit(0.15).alias("min_margin_pct"))
+    out = {r.request_id: r.failed_check for r in dc.validated(df).collect()}
+    failed = {1: "margin_floor_assert", 11: "monotonicity", 22: "convexity", 31: "fairness", 40: "sigma_bound"}
+    assert out == {r[0]: failed.get(r[0]) for r in rows}
+
+
+def test_candidate_prices_are_validated_once_each(spark, sf):
+    out = dc.validate_price(spark, sf).cache()
+    expected = dc.read_once(spark, sf, "price_log", F.col("raw_price").isNotNull()).count()
+    assert out.count() == expected == out.select("request_id").distinct().count()
+    assert out.filter(F.col("passed") != F.col("failed_check").isNull()).count() == 0
+    out.unpersist()
+
+
 def test_variant_assignment_laws(spark):
     from pricewell.sources.tables import EXPERIMENTS
     exps = spark.createDataFrame([
