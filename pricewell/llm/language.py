@@ -112,8 +112,10 @@ def learn(labelled: DataFrame, rows_per_language: int = 2000) -> ContextTrees:
     teach nothing.
     """
     usable = labelled.where("text is not null and lang is not null and doc_id is not null")
-    dealt = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(dealt)).where(F.col("n") <= rows_per_language)
+    ids = usable.select("doc_id", "lang", F.spark_partition_id().alias("part"))
+    for group in (["lang", "part"], ["lang"]):  # so that a frequent language leaves few rows to one task
+        first = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        ids = ids.withColumn("n", F.row_number().over(first)).where(F.col("n") <= rows_per_language)
     sample = usable.join(materialize(ids.select("doc_id").distinct()), "doc_id", "left_semi").select("lang", "text")
 
     def build():
