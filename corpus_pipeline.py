@@ -47,15 +47,15 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as many times as the mix of sources takes it; those it takes no time go."""
+    """Each document as many times as the mix of sources takes it, numbered by copy_no; those it takes no time go."""
     copies = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).withColumnRenamed("doc_id", "_id")
     taken = docs.join(materialize(copies.where("_copies > 0")), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy_no"))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their piece ids under merge-dropout."""
-    return pieces.encoded(docs)
+    """The documents with their piece ids under merge-dropout, drawn anew for each copy."""
+    return pieces.encoded(docs).drop("copy_no")
 
 
 STAGES = [

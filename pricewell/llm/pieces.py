@@ -3,9 +3,9 @@
 A text is cut before each run of spaces: no piece goes on from another
 character to a space, so each such word is segmented alone. Its characters are
 merged pair by pair, best score first and leftmost on ties. A candidate merge is
-skipped if the keyed hash of its place and piece is under the dropout share, so
-that the model sees varied segmentations of equal words; without dropout the
-pieces are those of the tokenizer. Pieces always decode to the exact text:
+skipped if the hash of seed, document, copy, word place and merge is under the
+dropout share, so that each occurrence of a word is cut on its own; without
+dropout the pieces are those of the tokenizer. Pieces always decode to the exact text:
 characters without a piece, and the piece alphabet's own sign for a space, are
 given as bytes.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -55,6 +56,11 @@ def mixed_hash(*parts) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
+def skipped(dropout: float, *merge) -> np.ndarray:
+    """Whether dropout skips merges, given as the word's key, the piece made, its start and its middle."""
+    return mixed_hash(*merge) < np.uint64(int(dropout * (2**64 - 1)))
+
+
 class MergeTables:
     """Merges of a byte-pair model as sorted arrays, small enough to go along with each task."""
 
@@ -88,15 +94,17 @@ class MergeTables:
             ids[new] = self.byte_ids[raw]
         return ids, np.bincount(word, minlength=len(words))
 
-    def segment(self, words: list[str], streams: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of all words, one after another, and the number of each word's pieces.
+    def segment(self, words: list[str], keys: np.ndarray | None = None, dropout: float = 0.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece ids of all words, one after another, the number of each word's pieces, and the merges made.
 
-        Words of equal text and stream get equal pieces.
+        ``keys`` tell the words apart for dropout. Merges are columns of the
+        word's place, the piece made, its start and its middle, word by word.
         """
         ids, sizes = self.symbols(words)
         start = np.cumsum(sizes) - sizes
         order = np.argsort(sizes, kind="stable")
         out, counts, at = np.empty_like(ids), np.zeros(len(words), np.int64), 0
+        made = [np.empty((4, 0), np.int64)]
         while at < len(order):
             # as many words as fit, of about one length
             long = np.maximum.accumulate(sizes[order[at : at + CELLS]])
@@ -106,15 +114,21 @@ class MergeTables:
             grid = np.full((len(rows), int(sizes[rows].max()) + 1), -1, np.int64)
             filled = np.arange(grid.shape[1]) < sizes[rows, None]
             grid[filled] = ids[(start[rows, None] + np.arange(grid.shape[1]))[filled]]
-            self._merge(grid, streams[rows], dropout)
+            for row, *merge in self._merge(grid, None if keys is None else keys[rows], dropout):
+                made.append(np.array([rows[row], *merge]))
             left = grid >= 0
             counts[rows] = left.sum(1)
             row, place = np.nonzero(left)
             out[start[rows[row]] + (np.cumsum(left, 1) - 1)[row, place]] = grid[row, place]
-        return out[np.arange(len(out)) - np.repeat(start, sizes) < np.repeat(counts, sizes)], counts
+        merges = np.concatenate(made, 1)
+        return (out[np.arange(len(out)) - np.repeat(start, sizes) < np.repeat(counts, sizes)], counts,
+                merges[:, np.argsort(merges[0], kind="stable")])
 
-    def _merge(self, grid: np.ndarray, streams: np.ndarray, dropout: float) -> None:
-        """Merge each row's symbols in place; a merged symbol stays at its start, -1 at the rest."""
+    def _merge(self, grid: np.ndarray, keys: np.ndarray | None, dropout: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """Merge each row's symbols in place; a merged symbol stays at its start, -1 at the rest.
+
+        Gives the rows, pieces, starts and middles of each step's merges.
+        """
         rows, width = grid.shape
         after = np.tile(np.arange(1, width + 1), (rows, 1))
         before = np.tile(np.arange(-1, width), (rows, 1))
@@ -128,7 +142,7 @@ class MergeTables:
             k = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
             ok = (left >= 0) & (right >= 0) & (self.pairs[k] == pair)
             if dropout:
-                ok &= mixed_hash(streams[r], self.merged[k], a, b) >= np.uint64(int(dropout * (2**64 - 1)))
+                ok &= ~skipped(dropout, keys[r], self.merged[k], a, b)
             agenda[r, a] = np.where(ok, self.ranks[k], NEVER)
             into[r, a] = self.merged[k]
 
@@ -140,6 +154,7 @@ class MergeTables:
             live, a = live[more], a[more]
             b = after[live, a]
             c = after[live, b]
+            yield live, into[live, a], a, b
             grid[live, a], grid[live, b] = into[live, a], -1
             agenda[live, b] = NEVER
             after[live, a] = c
@@ -149,21 +164,29 @@ class MergeTables:
             left = before[live, a]
             look(live[left >= 0], left[left >= 0])
 
-    def encode(self, texts: list[str | None], keys: np.ndarray, seed: int, dropout: float, streams: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str | None], keys: np.ndarray, seed: int, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts, one after another, and the number of each text's pieces.
 
-        Each word of a text is dealt one of ``streams`` dropout streams by the
-        hash of the seed, the text's key and the word's place.
+        Equal words share a segmentation where dropout skips none of its
+        merges: then it is what they would get on their own.
         """
         words = [WORD.findall(f" {text}") if text else [] for text in texts]
         n = np.fromiter(map(len, words), np.int64, len(words))
         if not n.sum():
             return np.empty(0, np.int32), n
-        code, distinct = numbered(chain.from_iterable(words))
-        place = np.arange(len(code)) - np.repeat(np.cumsum(n) - n, n)
-        stream = mixed_hash(seed, np.repeat(keys, n), place) % np.uint64(streams) if dropout else np.zeros(len(code), np.uint64)
-        kinds, which = np.unique(code * streams + stream.astype(np.int64), return_inverse=True)
-        ids, sizes = self.segment([distinct[i] for i in kinds // streams], mixed_hash(seed, kinds % streams), dropout)
+        which, distinct = numbered(chain.from_iterable(words))
+        ids, sizes, merges = self.segment(distinct)
+        if dropout:
+            place = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
+            keys = mixed_hash(seed, np.repeat(keys, n), place)
+            steps = np.bincount(merges[0], minlength=len(distinct))
+            own = steps[which]
+            word = np.repeat(np.arange(len(which)), own)
+            at = np.arange(len(word)) + np.repeat((np.cumsum(steps) - steps)[which] - (np.cumsum(own) - own), own)
+            varied = np.unique(word[skipped(dropout, keys[word], *merges[1:, at])])
+            more, counts, _ = self.segment([distinct[i] for i in which[varied]], keys[varied], dropout)
+            which[varied] = len(distinct) + np.arange(len(varied))
+            ids, sizes = np.concatenate([ids, more]), np.concatenate([sizes, counts])
         size = sizes[which]
         end = np.cumsum(size)
         at = np.arange(end[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - (end - size), size)
@@ -174,12 +197,13 @@ class MergeTables:
         return b"".join(map(self.texts.__getitem__, ids))[1:].decode()
 
 
-def encoded(documents: DataFrame, model: str | None = None, seed: int = 0, dropout: float = 0.1, streams: int = 8) -> DataFrame:
-    """``documents`` (doc_id, text and any others) with piece_ids and lossless.
+def encoded(documents: DataFrame, model: str | None = None, seed: int = 0, dropout: float = 0.1) -> DataFrame:
+    """``documents`` (doc_id, text, perhaps copy_no, and any others) with piece_ids and lossless.
 
     ``lossless`` says that decoding piece_ids gave the text again. A null text
-    has null piece_ids, an empty one none. Equal rows with one seed get equal
-    pieces. Existing columns of the added names are replaced.
+    has null piece_ids, an empty one none. Rows of equal doc_id, text and
+    copy_no get equal pieces with one seed; copies with numbers of their own
+    are cut anew. Existing columns of the added names are replaced.
     """
     tables = MergeTables(model or default_model())
     kept = documents.drop("piece_ids", "lossless")
@@ -190,7 +214,7 @@ def encoded(documents: DataFrame, model: str | None = None, seed: int = 0, dropo
         def step(batch: pa.RecordBatch) -> dict:
             texts = batch.column(at).to_pylist()
             keys = batch.column(len(names)).to_numpy()
-            ids, n = tables.encode(texts, keys, seed, dropout, streams)
+            ids, n = tables.encode(texts, keys, seed, dropout)
             ends = np.concatenate([[0], np.cumsum(n)])
             same = [None if t is None else tables.decode(ids[a:b].tolist()) == t for t, a, b in zip(texts, ends, ends[1:])]
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()), mask=batch.column(at).is_null())
@@ -198,7 +222,8 @@ def encoded(documents: DataFrame, model: str | None = None, seed: int = 0, dropo
         return step
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return map_batches(kept.withColumn("_key", F.xxhash64("doc_id")), build, f"{fields}, piece_ids array<int>, lossless boolean")
+    key = F.xxhash64(*(c for c in ("doc_id", "text", "copy_no") if c in names))
+    return map_batches(kept.withColumn("_key", key), build, f"{fields}, piece_ids array<int>, lossless boolean")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def test_pieces_without_dropout_are_the_tokenizers():
     model = pieces.default_model()
     p, tables = sentencepiece.SentencePieceProcessor(model_file=model), pieces.MergeTables(model)
     texts = [t for _, t, *_ in made_up(60) if t and "▁" not in t] + ["   leading", "end   ", "a\nb", "é" * 50, "\x00"]
-    ids, n = tables.encode(texts, np.arange(len(texts)), 0, 0.0, 1)
+    ids, n = tables.encode(texts, np.arange(len(texts)), 0, 0.0)
     ends = np.cumsum(n)
     assert [ids[a:b].tolist() for a, b in zip(ends - n, ends)] == p.encode(texts)
 
@@ -97,6 +97,26 @@ def test_merge_dropout_varies_pieces_and_decodes(documents):
     assert len(set(many.piece_ids)) > 6  # one word, cut in many ways
 
 
+def test_merge_dropout_is_drawn_for_each_occurrence():
+    tables = pieces.MergeTables(pieces.default_model())
+    words, docs = ["transformation", "of", "the"] * 500, np.arange(20)
+    ids, n = tables.encode([" ".join(words)] * 20, docs, 5, 0.1)
+    keys = pieces.mixed_hash(5, np.repeat(docs, len(words)), np.tile(np.arange(len(words)), 20))
+    alone, sizes, _ = tables.segment([f" {w}" for w in words] * 20, keys, 0.1)
+    assert ids.tolist() == alone.tolist() and n.sum() == sizes.sum()
+    cuts = Counter(tuple(x) for x in np.split(alone, np.cumsum(sizes)[:-1]))
+    assert sum(tables.decode(list(x)) == "transformation" for x in cuts) > 30
+    whole = {tables.decode(list(x)): m for x, m in cuts.items() if len(x) == 1}
+    # " o" then " of"; or, if the first is skipped, "of" then " of": each merge is skipped one time in ten
+    assert abs(whole["of"] / 10000 - (0.9**2 + 0.1 * 0.9**2)) < 0.015
+
+
+def test_copies_of_a_document_are_cut_anew(spark):
+    rows = [(1, "the transformation of words " * 20, i) for i in (1, 2, 2)]
+    a, b, c = pieces.encoded(spark.createDataFrame(rows, "doc_id long, text string, copy_no int")).orderBy("copy_no").collect()
+    assert a.piece_ids != b.piece_ids == c.piece_ids and a.lossless and b.lossless
+
+
 def test_token_counts_are_a_unigram_tokenizers(documents):
     rows, df = documents
     found, byte_ids, n = pieces.read_pieces(pieces.default_model())
