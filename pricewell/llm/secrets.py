@@ -1,13 +1,16 @@
 """Secret scans: known forms, and other strings that look like random keys.
 
 Known forms are password-like assignments, cloud access keys and long hex
-strings. Any other run of key characters with letters and digits is a candidate:
+strings. Any other long run of key characters with a letter is a candidate:
 its encoding is inferred from the characters, and three tests ask whether its
 symbols could be random there (chi-squared for even use, runs about the middle,
 serial correlation). Strings shown to be structured, such as names with
 numbers, are dismissed. How clear that must be is decided per length band over
 all documents, so that at most a set share of the dismissed are expected to be
 random after all; short strings need as strong a case as their tests can give.
+Strings without a digit have bands of their own, as most are words. Their
+alphabets begin with the letters that words use most, and even use also means
+no more of the common letter pairs than chance gives.
 """
 
 from __future__ import annotations
@@ -40,7 +43,13 @@ ALPHABETS = {
     "upper": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
-PLACES = {name: {c: i for i, c in enumerate(x)} for name, x in ALPHABETS.items()}
+COMMON = "eanistroludhcmpgbfvwkzqyjx"  # letters by their use in European languages
+LETTERS = {"lower": COMMON, "upper": COMMON.upper(), "both": COMMON + COMMON.upper(), "base64": COMMON + COMMON.upper() + "+/"}
+PLACES, LETTER_PLACES = ([{c: i for i, c in enumerate(x)} for x in kinds.values()] for kinds in (ALPHABETS, LETTERS))
+PAIRS = set("""th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro
+    ic ne ea ra ce li ch ll be ma si om ur ei ie ge un di sc ht au ss ai et el qu la eu ue em ns os ci ad do ta ac us ca no tr
+    pr il ec ut ol nc ct ni pe sh ck rs ig lo po ir na so am""".split())  # common in European languages
+DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 TENTHS = 300  # p-values are kept as tenths of -log10, up to this
 SPANS = "array<struct<start: int, kind: int, stop: int>>"
 
@@ -55,10 +64,20 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(out)
 
 
+def wordless(key: str) -> float:
+    """Bound (Chernoff) on the chance that random letters have as many common pairs as ``key``."""
+    pairs = [a + b for a, b in zip(key.lower(), key[1:].lower()) if a.isalpha() and b.isalpha()]
+    chance, share = len(PAIRS) / 26**2, sum(p in PAIRS for p in pairs) / max(1, len(pairs))
+    if share <= chance:
+        return 1.0
+    rest = (1 - share) * log((1 - share) / (1 - chance)) if share < 1 else 0.0
+    return exp(-len(pairs) * (share * log(share / chance) + rest))
+
+
 def randomness(key: str) -> float:
     """Chance that a random string of the inferred encoding looks as structured as this one."""
     key = key.rstrip("=").replace("-", "+").replace("_", "/").replace("=", "/")
-    places = next(x for x in PLACES.values() if x.keys() >= set(key))
+    places = next(x for x in (PLACES if DIGIT.search(key) else LETTER_PLACES) if x.keys() >= set(key))
     v, k = np.array([places[c] for c in key]), len(places)
     n = len(v)
     bins = min(k, max(2, n // 5))
@@ -66,6 +85,8 @@ def randomness(key: str) -> float:
     chi = float((np.bincount(v * bins // k, minlength=bins) ** 2 / (n * share)).sum() - n)
     free = bins - 1
     even = erfc(((max(chi, 0) / free) ** (1 / 3) - 1 + 2 / (9 * free)) / sqrt(4 / (9 * free))) / 2
+    if not DIGIT.search(key):
+        even = min(1.0, 2 * min(even, wordless(key)))
     high = v >= k / 2
     a, b = int(high.sum()), int((~high).sum())
     runs = 1.0 if n < 3 else 0.0
@@ -80,13 +101,15 @@ def randomness(key: str) -> float:
 
 
 def candidate_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
-    """(start, end, length band, tenths of -log10 p) of strings outside the known spans."""
+    """(start, end, length band, tenths of -log10 p) of strings outside the known spans.
+
+    Bands of strings without a digit are negative.
+    """
     out = []
-    if not re.search("[0-9]", text):
-        return out
     for m in CANDIDATE.finditer(text):
-        if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and not any(a < m.end() and m.start() < b for a, _, b in known):
-            out.append((m.start(), m.end(), len(m[0]).bit_length(), min(TENTHS, int(-10 * log10(max(randomness(m[0]), 1e-99))))))
+        if LETTER.search(m[0]) and not any(a < m.end() and m.start() < b for a, _, b in known):
+            band = len(m[0]).bit_length() * (1 if DIGIT.search(m[0]) else -1)
+            out.append((m.start(), m.end(), band, min(TENTHS, int(-10 * log10(max(randomness(m[0]), 1e-99))))))
     return out
 
 
@@ -109,13 +132,13 @@ def scanned(documents: DataFrame) -> DataFrame:
 
 
 def dismissals(scans: DataFrame, rate: float) -> dict[int, int]:
-    """By length band, the tenths from which a candidate is dismissed as structured.
+    """By band, the tenths from which a candidate is dismissed as structured.
 
     Benjamini-Hochberg over all candidates of the band, at false-discovery ``rate``.
     """
     table = scans.select(F.explode("candidates").alias("c")).groupBy("c.band", "c.tenths").count()
     tallies: dict[int, np.ndarray] = {}
-    for band, tenths, n in table.collect():  # at most TENTHS + 1 rows a band, and a band for each doubling of length
+    for band, tenths, n in table.collect():  # at most TENTHS + 1 rows a band, and two bands for each doubling of length
         tallies.setdefault(band, np.zeros(TENTHS + 1))[tenths] = n
     out = {}
     for band, n in tallies.items():

@@ -206,6 +206,18 @@ def test_secrets_made_up_for_this_test(spark):
     assert clean[6].text == "plain [secret] words" and clean[4].text is None and clean[7].text == texts[7]
 
 
+def test_keys_of_letters_alone_are_found_and_long_words_are_not(spark):
+    # The keys are made up for this test.
+    r = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    keys = ["".join(r.choices(chars, k=n)) for chars in (letters, letters.upper(), letters + letters.upper()) for n in (20, 28, 40)]
+    words = ["internationalization", "counterrevolutionaries", "Geschwindigkeitsbegrenzung", "anticonstitutionnellement", "desproporcionadamente",
+             "state-of-the-art-technology", "telecommunications_company", "MAXIMUM_CONNECTION_COUNT", "electroencephalograph"]
+    df = spark.createDataFrame(list(enumerate(f"a {x} b" for x in keys + words * 20)), "doc_id long, text string")
+    clean = [x.text for x in secrets.redacted(df).orderBy("doc_id").collect()]
+    assert clean == ["a [secret] b"] * len(keys) + [f"a {x} b" for x in words * 20]
+
+
 def test_secret_digest(spark, tmp_path):
     spark.createDataFrame([(1, "token=abcdef123 x"), (2, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     a, b = secrets.document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
