@@ -26,18 +26,26 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays; rows without doc_id stay unless
-    they have the text of a document with one.
+    Of rows that repeat a doc_id one stays. Each row without doc_id counts as a
+    document of its own, which stays only if no other of its group has one.
     """
-    groups = jaccard.near_duplicates(docs.select("doc_id", "text"))
-    gone = groups.where("doc_id != component_id or doc_id is null and component_id is not null").select("doc_id").distinct()
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    gone, repeated = materialize(gone), materialize(repeated)
-    left = docs.join(gone.where("doc_id is not null"), "doc_id", "left_anti")
+    number = F.xxhash64(F.monotonically_increasing_id())  # spread, so as not to meet a doc_id
+    unnamed = materialize(docs.where("doc_id is null").withColumn("_key", number))
+    keyed = docs.where("doc_id is not null").withColumn("_key", F.col("doc_id").cast("long")).union(unnamed)
+    groups = materialize(jaccard.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id"))
+
+    # groups called after a row without doc_id, though another has one
+    strays = unnamed.select("_key")
+    misnamed = groups.join(strays.toDF("component_id"), "component_id", "left_semi").join(strays, "_key", "left_anti")
+    first = materialize(misnamed.groupBy("component_id").agg(F.min("_key").alias("_key")))
+    gone = groups.where("_key != component_id").select("_key").distinct().join(first, "_key", "left_anti")
+    gone = materialize(gone.union(first.select("component_id")))
+    repeated = materialize(groups.groupBy("_key").count().where("count > 1").select("_key"))
+    left = keyed.join(gone, "_key", "left_anti")
     if repeated.isEmpty():
         return left.select(docs.columns)
-    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    once = left.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return left.join(repeated, "_key", "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

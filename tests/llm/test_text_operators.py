@@ -13,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from pricewell.llm import jaccard, language, mixing, pieces, quality, secrets, token_counts
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -64,6 +65,13 @@ def test_near_duplicates_are_the_components_of_all_links(documents, size, percen
     assert got == Counter((i, len(s), copied if i is None else label[i]) for i, s in sets)
 
 
+def test_rows_without_id_go_with_their_near_duplicates(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(None, a)] * 20 + [(7, a), (9, a), (None, a + " more")] + [(None, b)] * 20 + [(3, c), (3, c), (-4, "of its own")]
+    left = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, left)) == Counter([(7, a), (None, b), (3, c), (-4, "of its own")])
+
+
 def test_near_duplicates_of_nothing(spark):
     assert jaccard.near_duplicates(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
