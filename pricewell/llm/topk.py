@@ -1,96 +1,37 @@
-"""Exact top-k search by inner product, with Fagin's threshold algorithm.
+"""Exact top-k search by inner product, with Fagin's threshold algorithm (see ``threshold``).
 
-Vectors are dealt into shards. In a shard every dimension has a list of the
-vectors in order of that component. For a query the lists are read side by side
-from their best end, and each vector seen is scored in full. Nothing unseen can
-score above the sum of the query's products with the last components read, so
-the search stops once that bound is below the k-th best score. The best of each
-shard are then merged.
+Each shard of the vectors gives its k best for every query; these are merged.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from math import inf
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricewell.llm import threshold
 from pricewell.session import materialize
 from pricewell.sources.tables import table_path
 
-SHARD, BLOCK = 4096, 512  # vectors and queries that meet in one group, about
-
-
-def matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """Lists as rows, the shorter ones filled up with 0."""
-    lists = column.combine_chunks()
-    size = lists.value_lengths().to_numpy().astype(np.int64)
-    out = np.zeros((len(size), size.max(initial=0)), np.int64)
-    out[np.arange(out.shape[1]) < size[:, None]] = lists.flatten().to_numpy()
-    return out
-
-
-def best(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """ids and scores of the k best vectors but the query's own, ties to the smaller id.
-
-    ``lists`` has the rows of ``vectors`` in rising order of each dimension.
-    """
-    used = np.flatnonzero(query)
-    top, scores = np.empty(0, np.int64), np.empty(0, vectors.dtype)
-    new = np.ones(len(ids), bool)
-    start, stop = 0, 16
-    while start < len(ids):
-        stop = min(stop, len(ids))
-        ahead = np.where(query[used] < 0, lists[start:stop, used], lists[len(ids) - stop : len(ids) - start, used][::-1])
-        seen = np.zeros(len(ids), bool)
-        seen[ahead if len(used) else slice(None)] = True
-        rows = np.flatnonzero(seen & new & (ids != own))
-        new &= ~seen
-        found = vectors[rows] @ query
-        if len(top) == k:
-            high = found >= scores[-1]
-            rows, found = rows[high], found[high]
-        top, scores = np.append(top, ids[rows]), np.append(scores, found)
-        first = np.lexsort((top, -scores))[:k]
-        top, scores = top[first], scores[first]
-        if not len(used) or len(top) == k and scores[-1] > (query[used] * vectors[ahead[-1], used]).sum():
-            break
-        start, stop = stop, stop * 2
-    return top, scores
-
 
 def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """query_id, rank, vec_id and score of the k vectors with the highest inner product.
 
     Both inputs: vec_id long, v array<long>. A query doesn't find its own id.
     Missing components count as 0; scores beyond a long are cut to its range.
-    Rows with a null vec_id or v take no part; of rows that repeat a vec_id, the
-    largest vector counts.
+    Rows with a null vec_id or v, or a null in v, take no part; of rows that
+    repeat a vec_id, the largest vector counts.
     """
-    once = lambda df: materialize(df.where("vec_id is not null and v is not null").groupBy("vec_id").agg(F.max("v").alias("v")))
+    once = lambda df: materialize(df.where("vec_id is not null and forall(v, x -> x is not null)").groupBy("vec_id").agg(F.max("v").alias("v")).withColumn("label", F.lit(0)))
     queries, vectors = once(queries), once(vectors)
-    shards, blocks = (max(1, -(-df.count() // size)) for df, size in ((vectors, SHARD), (queries, BLOCK)))
-    dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = vectors.select("vec_id", "v", dealt(shards).cast("int").alias("shard"), every(blocks).alias("block"))
-    right = queries.select("vec_id", "v", every(shards).alias("shard"), dealt(blocks).cast("int").alias("block"))
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        out: list[tuple] = []
-        if shard.num_rows and block.num_rows:
-            ids, wanted = shard.column("vec_id").to_numpy(), block.column("vec_id").to_numpy()
-            v, q = matrix(shard.column("v")), matrix(block.column("v"))
-            wide = max(v.shape[1], q.shape[1])
-            v, q = (np.pad(x, ((0, 0), (0, wide - x.shape[1]))) for x in (v, q))
-            if float(np.abs(v.astype(float)).max(initial=0)) * np.abs(q.astype(float)).max(initial=0) * wide >= 2**62:
-                v, q = v.astype(object), q.astype(object)  # integers of any size
-            lists = np.argsort(v, axis=0, kind="stable")
-            for own, query in zip(wanted.tolist(), q):
-                top, scores = best(query, own, ids, v, lists, k)
-                out += [(own, i, max(-(2**63), min(2**63 - 1, int(s)))) for i, s in zip(top.tolist(), scores)]
-        return pa.table({name: pa.array([x[i] for x in out], pa.int64()) for i, name in enumerate(("query_id", "vec_id", "score"))})
+    def nearest(shard: threshold.Shard, query: dict):
+        for rows, scores in shard.best(threshold.vector(query["v"]), shard.ids != query["vec_id"], [(-inf, inf)], k):
+            for row, score in zip(rows, scores):
+                yield query["vec_id"], int(shard.ids[row]), max(-(2**63), min(2**63 - 1, int(score)))
 
-    found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(search, "query_id long, vec_id long, score long")
+    found = threshold.search(vectors, vectors.count(), queries, nearest, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

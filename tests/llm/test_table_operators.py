@@ -11,13 +11,13 @@ from math import floor, inf, nan
 import pytest
 from pyspark.sql import functions as F
 
-from pricewell.llm import topk, warc
+from pricewell.llm import threshold, topk, warc
+from pricewell.llm.negatives import hard_negatives
 from pricewell.llm.preferences import preference_pairs
 
 
 def test_top_k_is_that_of_all_scores(spark, monkeypatch):
-    monkeypatch.setattr(topk, "SHARD", 60)
-    monkeypatch.setattr(topk, "BLOCK", 2)
+    monkeypatch.setattr(threshold, "SHARD", 60)
     r = random.Random(1)
     rows = [(i, [r.choice([0.0, 0.25, -0.5, r.gauss(0, 1)]) for _ in range(6)]) for i in range(300)]
     rows += [(300 + i, rows[5][1]) for i in range(40)] + [(400, None), (500, [1.0, None]), (600, [nan] * 6), (700, [inf] * 6), (800, []), (None, [1.0] * 6), rows[7]]
@@ -38,6 +38,27 @@ def test_top_k_with_few_and_large_vectors(spark):
     assert topk.top_k(v.where("false"), v, 10).count() == topk.top_k(v, v.where("false"), 10).count() == 0
 
 
+@pytest.mark.parametrize("shard", [40, 10_000])
+def test_hard_negatives_are_those_of_all_scores(spark, monkeypatch, shard):
+    monkeypatch.setattr(threshold, "SHARD", shard)
+    r = random.Random(3)
+    centres = [[r.gauss(0, 40) for _ in range(8)] for _ in range(5)]
+    rows = [(i, r.randrange(4), [int(x + r.gauss(0, 15)) for x in r.choice(centres)]) for i in range(400)]
+    rows += [(400 + i, i % 3, rows[20][2]) for i in range(30)] + [(500, 77, [1] * 8), (520, 1, [0] * 8), (540, 2, [])]  # ties, a lone label, zeros
+    odd = [(601, None, [1] * 8), (602, 1, None), (None, 1, [1] * 8), (603, 1, [1, None]), rows[3]]
+    v = spark.createDataFrame(rows + odd, "vec_id long, label long, v array<long>").withColumn("rank", F.lit("clash"))
+    score = lambda a, b: sum(x * y for x, y in zip(a, b))
+    want = []
+    for a, label, q in rows:
+        if a % 20 == 0:
+            others = sorted((-score(q, u), i, own) for i, own, u in rows if i != a)
+            for p, positive, _ in [x for x in others if x[2] == label][:5]:
+                near = [(s, i) for s, i, own in others if own != label and 80 * -p <= 100 * -s <= 100 * -p][:5]
+                want += [(a, positive, n, i, -p, -s) for n, (s, i) in enumerate(near, 1)]
+    assert sorted(map(tuple, hard_negatives(v.where("vec_id % 20 = 0"), v).collect())) == sorted(want)
+    assert hard_negatives(v.where("false"), v).count() == hard_negatives(v, v.where("false")).count() == 0
+
+
 def test_archives_give_every_page_back(spark, tmp_path):
     copies = "<p>copy é</p>"
     rows = [(i, f"http://a.example/{i}", f"<p>{i}</p>" * i) for i in range(20)] + [(100, "u", copies), (101, None, copies), (102, "a b\r\nX: y", copies), (103, "v", None), (104, "w", "")]
