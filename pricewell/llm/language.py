@@ -135,7 +135,11 @@ def learn(labelled: DataFrame, rows_per_language: int = 2000) -> ContextTrees:
 
 
 def identify(documents: DataFrame, trees: ContextTrees, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep``, lang_pred and score (0 to 1) of every row; only its whole text is looked at."""
+    """The columns ``keep``, lang_pred and score (0 to 1) of every row; only its whole text is looked at.
+
+    Null and repeated doc_ids make no difference. ``keep`` can't hold the two
+    added names; other columns are ignored.
+    """
     kept = documents.select(*keep)
 
     def build():

@@ -52,7 +52,8 @@ def mixed(documents: DataFrame, sources: DataFrame, seed: int = 0) -> DataFrame:
     table = sources.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target")
     rows = documents.join(table, documents["source"].eqNullSafe(F.col("of"))).drop("of")
     rows = rows.select("*", F.coalesce(whole, F.lit(0)).cast("long").alias("whole"), left.alias("open"), F.log1p("size").alias("pull"))
-    pulls = documents.groupBy("source").agg(F.sum(F.col("size") * F.log1p("size")).alias("pulled")).withColumnRenamed("source", "of")
+    pull = F.floor(F.col("size") * F.log1p("size") * 1024).cast("decimal(38,0)")  # sums alike in any order
+    pulls = documents.groupBy("source").agg((F.sum(pull).cast("double") / 1024).alias("pulled")).withColumnRenamed("source", "of")
     rows = rows.join(pulls, F.col("source").eqNullSafe(F.col("of"))).drop("of")
 
     chance = F.least(F.greatest(F.coalesce(F.try_divide(F.col("open") * F.col("pull"), "pulled"), F.lit(0.0)), F.lit(1e-9)), F.lit(1 - 1e-9))

@@ -97,14 +97,15 @@ class MergeTables:
     def segment(self, words: list[str], keys: np.ndarray | None = None, dropout: float = 0.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Piece ids of all words, one after another, the number of each word's pieces, and the merges made.
 
-        ``keys`` tell the words apart for dropout. Merges are columns of the
-        word's place, the piece made, its start and its middle, word by word.
+        ``keys`` tell the words apart for dropout; then merges aren't listed.
+        They are columns of the word's place, the piece made, its start and its
+        middle, word by word.
         """
         ids, sizes = self.symbols(words)
         start = np.cumsum(sizes) - sizes
         order = np.argsort(sizes, kind="stable")
         out, counts, at = np.empty_like(ids), np.zeros(len(words), np.int64), 0
-        made = [np.empty((4, 0), np.int64)]
+        made = [np.empty((4, 0), np.int32)]
         while at < len(order):
             # as many words as fit, of about one length
             long = np.maximum.accumulate(sizes[order[at : at + CELLS]])
@@ -115,7 +116,8 @@ class MergeTables:
             filled = np.arange(grid.shape[1]) < sizes[rows, None]
             grid[filled] = ids[(start[rows, None] + np.arange(grid.shape[1]))[filled]]
             for row, *merge in self._merge(grid, None if keys is None else keys[rows], dropout):
-                made.append(np.array([rows[row], *merge]))
+                if keys is None:
+                    made.append(np.array([rows[row], *merge], np.int32))
             left = grid >= 0
             counts[rows] = left.sum(1)
             row, place = np.nonzero(left)
@@ -180,10 +182,7 @@ class MergeTables:
             place = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
             keys = mixed_hash(seed, np.repeat(keys, n), place)
             steps = np.bincount(merges[0], minlength=len(distinct))
-            own = steps[which]
-            word = np.repeat(np.arange(len(which)), own)
-            at = np.arange(len(word)) + np.repeat((np.cumsum(steps) - steps)[which] - (np.cumsum(own) - own), own)
-            varied = np.unique(word[skipped(dropout, keys[word], *merges[1:, at])])
+            varied = self._varied(which, steps, merges, keys, dropout)
             more, counts, _ = self.segment([distinct[i] for i in which[varied]], keys[varied], dropout)
             which[varied] = len(distinct) + np.arange(len(varied))
             ids, sizes = np.concatenate([ids, more]), np.concatenate([sizes, counts])
@@ -192,18 +191,32 @@ class MergeTables:
         at = np.arange(end[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - (end - size), size)
         return ids[at], np.diff(np.concatenate([[0], end])[np.concatenate([[0], np.cumsum(n)])])
 
+    @staticmethod
+    def _varied(which: np.ndarray, steps: np.ndarray, merges: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
+        """Places of the words of which dropout skips a merge, looked at in blocks of about CELLS merges."""
+        first, own = np.cumsum(steps) - steps, steps[which]
+        total = np.cumsum(own)
+        edges = np.unique(np.append(np.searchsorted(total, np.arange(0, total[-1], CELLS)), len(which)))
+        out = [np.empty(0, np.int64)]
+        for a, b in zip(edges, edges[1:]):
+            n = own[a:b]
+            word = np.repeat(np.arange(a, b), n)
+            at = np.arange(len(word)) + np.repeat(first[which[a:b]] - (np.cumsum(n) - n), n)
+            out.append(np.unique(word[skipped(dropout, keys[word], *merges[1:, at])]))
+        return np.concatenate(out)
+
     def decode(self, ids: list[int]) -> str:
         """The text of a list of piece ids."""
         return b"".join(map(self.texts.__getitem__, ids))[1:].decode()
 
 
-def encoded(documents: DataFrame, model: str | None = None, seed: int = 0, dropout: float = 0.1) -> DataFrame:
-    """``documents`` (doc_id, text, perhaps copy_no, and any others) with piece_ids and lossless.
+def encoded(documents: DataFrame, model: str | None = None, seed: int = 0, dropout: float = 0.1, copy: str | None = None) -> DataFrame:
+    """``documents`` (doc_id, text and any others) with piece_ids and lossless.
 
     ``lossless`` says that decoding piece_ids gave the text again. A null text
-    has null piece_ids, an empty one none. Rows of equal doc_id, text and
-    copy_no get equal pieces with one seed; copies with numbers of their own
-    are cut anew. Existing columns of the added names are replaced.
+    has null piece_ids, an empty one none. Rows of equal doc_id and text get
+    equal pieces with one seed, unless their numbers in the column ``copy``
+    differ. Existing columns of the added names are replaced.
     """
     tables = MergeTables(model or default_model())
     kept = documents.drop("piece_ids", "lossless")
@@ -222,7 +235,7 @@ def encoded(documents: DataFrame, model: str | None = None, seed: int = 0, dropo
         return step
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    key = F.xxhash64(*(c for c in ("doc_id", "text", "copy_no") if c in names))
+    key = F.xxhash64("doc_id", "text", *filter(None, [copy]))
     return map_batches(kept.withColumn("_key", key), build, f"{fields}, piece_ids array<int>, lossless boolean")
 
 

@@ -15,8 +15,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Entries of one Python worker's word cache; it starts anew beyond that.
-CACHED_WORDS = 200_000
+# Entries of one Python worker's word cache, which starts anew beyond that, and
+# the most bytes of a word in it: a text without spaces is one long word.
+CACHED_WORDS, CACHED_BYTES = 200_000, 64
 BYTES_AT_ONCE = 2 << 20  # of the batches that a function gets; one row may be larger
 
 
@@ -24,9 +25,11 @@ class WordHashes(dict):
     """64-bit hash of each word, computed once per worker while it is cached."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        h = self[word] = xxhash.xxh3_64_intdigest(word)
+        h = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= CACHED_BYTES:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = h
         return h
 
 
@@ -41,7 +44,9 @@ def numbered(words: Iterable) -> tuple[np.ndarray, list]:
     """The place of each word among the distinct ones, and these in order of appearance."""
     places: defaultdict = defaultdict()
     places.default_factory = places.__len__
-    return np.fromiter(map(places.__getitem__, words), np.int64), list(places)
+    at = np.fromiter(map(places.__getitem__, words), np.int64)
+    places.default_factory = None  # else the dictionary holds itself, and its words stay in memory
+    return at, list(places)
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -121,7 +121,7 @@ def test_merge_dropout_is_drawn_for_each_occurrence():
 
 def test_copies_of_a_document_are_cut_anew(spark):
     rows = [(1, "the transformation of words " * 20, i) for i in (1, 2, 2)]
-    a, b, c = pieces.encoded(spark.createDataFrame(rows, "doc_id long, text string, copy_no int")).orderBy("copy_no").collect()
+    a, b, c = pieces.encoded(spark.createDataFrame(rows, "doc_id long, text string, copy_no int"), copy="copy_no").orderBy("copy_no").collect()
     assert a.piece_ids != b.piece_ids == c.piece_ids and a.lossless and b.lossless
 
 
