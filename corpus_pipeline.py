@@ -19,8 +19,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Texts that are null or have no letter go.
     """
-    found = language.identify(docs, language.learn(docs), keep=tuple(docs.columns)).where("lang_pred != 'und'")
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    whole = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text")  # any column names
+    found = language.identify(whole, language.learn(docs), keep=("row", "text")).where("lang_pred != 'und'")
+    own = {"lang": F.col("lang_pred"), "text": F.col("text")}
+    return found.select(*(own.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
+
+
+def unused(name: str, docs: DataFrame) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,23 +38,24 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Of rows that repeat a doc_id one stays. Each row without doc_id counts as a
     document of its own, which stays only if no other of its group has one.
     """
+    key = unused("key", docs)
     number = F.xxhash64(F.monotonically_increasing_id())  # spread, so as not to meet a doc_id
-    unnamed = materialize(docs.where("doc_id is null").withColumn("_key", number))
-    keyed = docs.where("doc_id is not null").withColumn("_key", F.col("doc_id").cast("long")).union(unnamed)
-    groups = materialize(jaccard.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id"))
+    unnamed = materialize(docs.where("doc_id is null").withColumn(key, number))
+    keyed = docs.where("doc_id is not null").withColumn(key, F.col("doc_id").cast("long")).union(unnamed)
+    groups = materialize(jaccard.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id"))
 
     # groups called after a row without doc_id, though another has one
-    strays = unnamed.select("_key")
-    misnamed = groups.join(strays.toDF("component_id"), "component_id", "left_semi").join(strays, "_key", "left_anti")
-    first = materialize(misnamed.groupBy("component_id").agg(F.min("_key").alias("_key")))
-    gone = groups.where("_key != component_id").select("_key").distinct().join(first, "_key", "left_anti")
+    strays = unnamed.select(key)
+    misnamed = groups.join(strays.toDF("component_id"), "component_id", "left_semi").join(strays, key, "left_anti")
+    first = materialize(misnamed.groupBy("component_id").agg(F.min(key).alias(key)))
+    gone = groups.where(F.col(key) != F.col("component_id")).select(key).distinct().join(first, key, "left_anti")
     gone = materialize(gone.union(first.select("component_id")))
-    repeated = materialize(groups.groupBy("_key").count().where("count > 1").select("_key"))
-    left = keyed.join(gone, "_key", "left_anti")
+    repeated = materialize(groups.groupBy(key).count().where("count > 1").select(key))
+    left = keyed.join(gone, key, "left_anti")
     if repeated.isEmpty():
         return left.select(docs.columns)
-    once = left.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
-    return left.join(repeated, "_key", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    once = left.join(repeated, key, "left_semi").dropDuplicates([key])
+    return left.join(repeated, key, "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,15 +65,21 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as many times as the mix of sources takes it, numbered by copy_no; those it takes no time go."""
-    copies = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).withColumnRenamed("doc_id", "_id")
-    taken = docs.join(materialize(copies.where("_copies > 0")), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy_no"))
+    """Each document as many times as the mix of sources takes it; those it takes no time go.
+
+    A last column, copy_no or if that is taken a longer name, numbers the copies.
+    """
+    row = F.xxhash64("doc_id", "text", "source")  # tells rows without doc_id apart
+    copies = mixing.mix(docs.select(row.alias("doc_id"), "text", "source")).groupBy("doc_id").agg(F.max("copies").alias("n"))
+    wanted = materialize(copies.where("n > 0").toDF("_wanted", "_copies"))
+    every = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias(unused("copy_no", docs))
+    return docs.join(wanted, row == F.col("_wanted")).select(*(docs[c] for c in docs.columns), every)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their piece ids under merge-dropout, drawn anew for each copy."""
-    return pieces.encoded(docs).drop("copy_no")
+    """The documents with their piece ids under merge-dropout, drawn anew for each copy; the last column numbers these."""
+    *_, number = docs.columns
+    return pieces.encoded(docs, copy=number).drop(number)
 
 
 STAGES = [
