@@ -30,13 +30,14 @@ from pyspark.sql import functions as F
 
 from pricewell.llm.components import components
 from pricewell.llm.words import map_batches, utf8, windows, word_hashes
-from pricewell.session import materialize, release
+from pricewell.session import materialize
 from pricewell.sources.tables import table_path
 
 BITS = 512, 1 << 20  # of a set's bitmap, least and most
 FANOUT = 8
 CELLS = 1 << 24  # bytes of bitmaps compared at once
 TILE = 2048  # larger groups are dealt out as pairs of blocks of about this many sets
+EARLIER = 3  # groups of a set that a later one knows of
 MARKED = 1 << 25  # bits of the filter that names the documents to compare
 
 
@@ -124,19 +125,33 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, np.concatenate(arrays).view(np.int64))
 
 
-def shingled(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (a 64-bit hash of the set), bitmap, keys of every document."""
+def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each set."""
+    return np.array([xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 for s in sets], np.int64)
+
+
+def shingled(documents: DataFrame, size: int) -> DataFrame:
+    """doc_id, n_shingles, set_id and bitmap of every document."""
     def build():
         def step(batch: pa.RecordBatch) -> dict:
             sets = [shingle_set(text, size) for text in batch.column(1).to_pylist()]
-            return {"doc_id": batch.column(0), "n_shingles": pa.array(map(len, sets), pa.int64()),
-                    "set_id": pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 for s in sets], pa.int64()),
-                    "bitmap": pa.array(map(bitmap, sets), pa.binary()),
-                    "keys": _lists([routing_keys(s, percent) for s in sets])}
+            return {"doc_id": batch.column(0), "n_shingles": pa.array(map(len, sets), pa.int64()), "set_id": _set_ids(sets),
+                    "bitmap": pa.array(map(bitmap, sets), pa.binary())}
         return step
 
-    return map_batches(documents.select(F.col("doc_id").cast("long"), utf8("text")), build,
-                       "doc_id long, n_shingles long, set_id long, bitmap binary, keys array<long>")
+    return map_batches(documents.select(F.col("doc_id").cast("long"), utf8("text")), build, "doc_id long, n_shingles long, set_id long, bitmap binary")
+
+
+def routed(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """(set_id, key) for every routing key of every document; a second look at the texts, so that no table of keys is kept."""
+    def build():
+        def step(batch: pa.RecordBatch) -> dict:
+            sets = [shingle_set(text, size) for text in batch.column(0).to_pylist()]
+            keys = [routing_keys(s, percent) for s in sets]
+            return {"set_id": np.repeat(_set_ids(sets), [len(k) for k in keys]), "key": np.concatenate(keys).view(np.int64)}
+        return step
+
+    return map_batches(documents.where("doc_id is not null and text is not null").select(utf8("text")), build, "set_id long, key long")
 
 
 class SignatureTree:
@@ -202,11 +217,25 @@ def _spanning(i: np.ndarray, j: np.ndarray, root: list[int]) -> list[int]:
     return out
 
 
+def _met_before(i: np.ndarray, j: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """Whether the rows i and j of ``earlier`` have a group in common; 0 is none."""
+    out = np.zeros(len(i), bool)
+    for a in earlier.T:
+        for b in earlier.T:
+            out |= (a[i] == b[j]) & (a[i] != 0)
+    return out
+
+
 def candidates(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
     """(grp, a, b): pairs of sets of a group that may link and are in separate components.
 
-    ``members``: grp, doc_id, component, n_shingles, bitmap. With ``spanning``
-    a group gives only as many pairs as join its sets into clusters.
+    ``members``: grp, doc_id, component, n_shingles, bitmap, earlier0 and on.
+    With ``spanning`` a group gives only as many pairs as join its sets into
+    clusters.
+
+    Near copies meet in many groups. The columns ``earlier`` name the last few
+    groups that a set is in before this one, by number; a pair with one of them
+    in common is left to it. The first group that two sets share always looks at them.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = []
@@ -222,6 +251,7 @@ def candidates(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
             if n < 2:
                 continue
             bitmaps = table.column("bitmap").slice(0, n).to_pylist()
+            earlier = np.stack([table.column(f"earlier{k}").to_numpy()[:n] for k in range(EARLIER)], 1)
             begin = np.flatnonzero(np.diff(groups, prepend=groups[0] - 1))
             least = np.minimum.reduceat(np.fromiter(map(len, bitmaps), np.int64), begin)
             size = np.repeat(least, np.diff(np.append(begin, n)))  # the smallest bitmap of each row's group
@@ -232,6 +262,8 @@ def candidates(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
                 for i, j in tree.pairs():
                     new = parts[rows[i]] != parts[rows[j]]
                     i, j = i[new], j[new]
+                    new = ~_met_before(rows[i], rows[j], earlier)
+                    i, j = i[new], j[new]
                     if spanning:
                         kept = _spanning(i, j, root)
                         i, j = i[kept], j[kept]
@@ -239,7 +271,7 @@ def candidates(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
                         a, b = ids[rows[i]], ids[rows[j]]
                         yield pa.RecordBatch.from_pydict({"grp": groups[rows[i]], "a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    dealt = members.select("grp", "doc_id", "component", "n_shingles", "bitmap").repartition("grp")
+    dealt = members.select("grp", "doc_id", "component", "n_shingles", "bitmap", *(f"earlier{k}" for k in range(EARLIER))).repartition("grp")
     return dealt.sortWithinPartitions("grp", "n_shingles").mapInArrow(run, "grp long, a long, b long")
 
 
@@ -286,25 +318,25 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     Rows that repeat a doc_id are one document; a row without doc_id gets the
     component of its text's other copies, or null. Other columns are ignored.
     """
-    keyed = materialize(shingled(documents, size, percent))
-    rows = materialize(keyed.drop("keys"))
+    rows = materialize(shingled(documents, size))
     copies = rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     copies = materialize(copies)
 
     in_key = Window.partitionBy("key")
     fresh = F.lag("set_id").over(in_key.orderBy("set_id"))  # equal sets count once
-    met = keyed.where("doc_id is not null").select("set_id", F.explode("keys").alias("key")).repartition("key")
+    met = routed(documents, size, percent).repartition("key")
     met = met.withColumn("before", fresh).where("before is null or before != set_id")
     met = met.select("key", "set_id", F.count("*").over(in_key).alias("sets"), F.bit_xor(F.xxhash64("set_id")).over(in_key).alias("who"))
     met = materialize(met.where("sets > 1"))
-    release(keyed)
     once = met.groupBy("sets", "who").agg(F.min("key").alias("key")).select("key")  # of keys with the same sets, one
     blocks = F.ceil(F.col("sets") / TILE)
     members = met.join(once, "key").select("set_id", "key", F.pmod(F.xxhash64("set_id"), blocks).alias("own"),
                                            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     members = members.select("set_id", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("grp")).distinct()
     about = rows.select("set_id", "n_shingles", "bitmap").dropDuplicates(["set_id"]).join(copies, "set_id")
-    members = materialize(members.join(about, "set_id").select("grp", F.col("first").alias("doc_id"), "n_shingles", "bitmap"))
+    in_set = Window.partitionBy("set_id").orderBy("grp")
+    members = members.select("*", *(F.coalesce(F.lag("grp", k + 1).over(in_set), F.lit(0)).alias(f"earlier{k}") for k in range(EARLIER)))
+    members = materialize(members.join(about, "set_id").drop("set_id").withColumnRenamed("first", "doc_id"))
 
     tried = materialize(candidates(members.withColumn("component", F.col("doc_id")), percent, spanning=True))
     links = compared(documents, tried, size, percent)

@@ -40,43 +40,62 @@ def source_targets(sources: DataFrame, total: float, most: float) -> DataFrame:
     return sources.withColumn("target", F.least(F.col("weight") * F.lit(rate or 0.0), most * F.col("size")).cast("double"))
 
 
-def mixed(documents: DataFrame, sources: DataFrame, seed: int = 0) -> DataFrame:
-    """``documents`` (doc_id, source, size) with source_size, target and copies.
+def _draws(seed: int) -> tuple[Column, Column]:
+    """A document's rank in its source, of 2 * DIGITS bits, and its place among equal ranks."""
+    pull = F.try_divide(F.col("open") * F.log1p("size"), "pulled")
+    chance = F.least(F.greatest(F.coalesce(pull, F.lit(0.0)), F.lit(1e-9)), F.lit(1 - 1e-9))
+    u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    odds = u / (1 - u) / (chance / (1 - chance))
+    return F.floor(odds / (1 + odds) * float(1 << 2 * DIGITS)).cast("long"), F.xxhash64(F.lit(seed + 1), "doc_id", "size")
+
 
-    ``sources``: source, size, target; null is a source too. The chance of a
-    further copy rises with the logarithm of a document's size. Equal rows draw
-    alike and are taken or left together. Runs with one ``seed`` agree.
+def limits(documents: DataFrame, sources: DataFrame, seed: int = 0) -> DataFrame:
+    """``sources`` (source, size, target) with what ``taken`` needs to know of each.
+
+    whole copies for every document, and for one more the last rank and the last
+    place in it; open is what these have to fill. ``documents``: doc_id, source
+    and size of all.
     """
-    whole = F.floor(F.try_divide("target", "source_size"))
-    left = F.col("target") - F.coalesce(whole, F.lit(0)) * F.col("source_size")
-    table = sources.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target")
-    rows = documents.join(table, documents["source"].eqNullSafe(F.col("of"))).drop("of")
-    rows = rows.select("*", F.coalesce(whole, F.lit(0)).cast("long").alias("whole"), left.alias("open"), F.log1p("size").alias("pull"))
+    whole = F.coalesce(F.floor(F.try_divide("target", "size")), F.lit(0)).cast("long")
     pull = F.floor(F.col("size") * F.log1p("size") * 1024).cast("decimal(38,0)")  # sums alike in any order
     pulls = documents.groupBy("source").agg((F.sum(pull).cast("double") / 1024).alias("pulled")).withColumnRenamed("source", "of")
-    rows = rows.join(pulls, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    table = sources.select("source", "size", "target", whole.alias("whole"), (F.col("target") - whole * F.col("size")).alias("open"))
+    table = materialize(table.join(pulls, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"))
 
-    chance = F.least(F.greatest(F.coalesce(F.try_divide(F.col("open") * F.col("pull"), "pulled"), F.lit(0.0)), F.lit(1e-9)), F.lit(1 - 1e-9))
-    u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    odds = u / (1 - u) / (chance / (1 - chance))
-    rows = rows.withColumn("rank", F.floor(odds / (1 + odds) * float(1 << 2 * DIGITS)).cast("long")).drop("pull", "pulled")
+    rank, place = _draws(seed)
+    of = table.select(F.col("source").alias("of"), "open", "pulled")
+    rows = documents.join(of, F.col("source").eqNullSafe(F.col("of"))).select("source", "size", "open", rank.alias("rank"), place.alias("place"))
     rows = materialize(rows)
 
-    # the rank at which a source is full: by its high digits, then its low ones, then the few documents left
-    edge = rows.select("source", "open").distinct().withColumn("edge", F.lit(0).cast("long"))
+    # the rank at which a source is full: by its high digits, then its low ones, then by place
+    edge = table.select("source", "open", F.lit(0).cast("long").alias("edge"))
     for digit in (1 << DIGITS, 1):
         sums = rows.withColumnRenamed("source", "of").drop("open").join(edge, F.col("of").eqNullSafe(F.col("source")) & (F.col("rank") >= F.col("edge")) & (F.col("rank") < F.col("edge") + (digit << DIGITS)))
         sums = sums.groupBy("source", "open", F.floor(F.col("rank") / digit).alias("digit")).agg(F.sum("size").alias("size"))
         before = F.sum("size").over(Window.partitionBy("source").orderBy("digit")) - F.col("size")
         full = sums.withColumn("before", before).where("before <= open").groupBy("source").agg(F.max_by(F.struct((F.col("digit") * digit).alias("edge"), (F.col("open") - F.col("before")).alias("open")), "digit").alias("x"))
         edge = materialize(full.select("source", "x.open", "x.edge"))
-    edge = edge.select(F.col("source").alias("of"), "edge", F.col("open").alias("rest"))
-    rows = rows.join(edge, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-    tied = Window.partitionBy("source", "rank").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "size"))
-    last = rows.where("rank = edge").withColumn("more", F.sum("size").over(tied) - F.col("size") / 2 <= F.col("rest"))
-    others = rows.where("edge is null or rank != edge").withColumn("more", F.coalesce(F.col("rank") < F.col("edge"), F.lit(False)))
-    copies = F.col("whole") + F.when(F.col("more") & (F.col("open") > 0), 1).otherwise(0)
-    return others.union(last).withColumn("copies", copies).drop("whole", "open", "rank", "edge", "rest", "more")
+    edge = edge.select(F.col("source").alias("of"), F.col("open").alias("rest"), "edge")
+    same = F.col("source").eqNullSafe(F.col("of"))
+    tied = rows.join(edge, same & (F.col("rank") == F.col("edge"))).drop("of")
+    fits = F.sum("size").over(Window.partitionBy("source").orderBy("place")) - F.col("size") / 2 <= F.col("rest")
+    last = tied.withColumn("fits", fits).groupBy(F.col("source").alias("of"), "edge").agg(F.max(F.when(F.col("fits"), F.col("place"))).alias("last"))
+    return materialize(table.join(last, same, "left").drop("of"))
+
+
+def taken(documents: DataFrame, table: DataFrame, seed: int = 0) -> DataFrame:
+    """``documents`` (doc_id, source, size and any others) with source_size, target and copies.
+
+    ``table`` comes from ``limits``; with it each document is decided alone. The
+    chance of a further copy rises with the logarithm of a document's size. Null
+    is a source too. Equal rows draw alike and are taken or left together. Runs
+    with one ``seed`` agree.
+    """
+    of = table.withColumnRenamed("size", "source_size").withColumnRenamed("source", "of")
+    rank, place = _draws(seed)
+    more = (F.col("open") > 0) & ((rank < F.col("edge")) | (rank == F.col("edge")) & (place <= F.col("last")))
+    copies = F.col("whole") + F.when(more, 1).otherwise(0)
+    return documents.join(of, F.col("source").eqNullSafe(F.col("of"))).select(*(documents[c] for c in documents.columns), "source_size", "target", copies.alias("copies"))
 
 
 def weighed(documents: DataFrame, weights: tuple[int, ...]) -> DataFrame:
@@ -86,16 +105,23 @@ def weighed(documents: DataFrame, weights: tuple[int, ...]) -> DataFrame:
     return sizes.withColumn("weight", F.get(F.array(*map(F.lit, weights)), place % len(weights)))
 
 
-def mix(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.0, most: float = 3.0, seed: int = 0) -> DataFrame:
-    """doc_id, source, size, source_size, target and copies of every row of ``documents`` (doc_id, text, source).
+def mix_limits(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.0, most: float = 3.0, seed: int = 0) -> DataFrame:
+    """For ``taken``: a mix of ``share`` times all words of ``sized`` (doc_id, source, size), sources weighing ``weights`` in turn.
 
-    The mix has ``share`` times all words. A null text has no words. No
-    document is taken more than ``most`` times, rounded up.
+    No document is taken more than ``most`` times, rounded up.
     """
-    sized = materialize(documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), n_words("text").alias("size")))
     sources = materialize(weighed(sized, weights))
     total = sources.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    return mixed(sized, source_targets(sources, total * share, most), seed)
+    return limits(sized, source_targets(sources, total * share, most), seed)
+
+
+def mix(documents: DataFrame, seed: int = 0) -> DataFrame:
+    """doc_id, source, size, source_size, target and copies of every row of ``documents`` (doc_id, text, source).
+
+    A null text has no words.
+    """
+    sized = materialize(documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), n_words("text").alias("size")))
+    return taken(sized, mix_limits(sized, seed=seed), seed)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
