@@ -69,11 +69,11 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A last column, copy_no or if that is taken a longer name, numbers the copies.
     """
-    row = F.xxhash64("doc_id", "text", "source")  # tells rows without doc_id apart
-    copies = mixing.mix(docs.select(row.alias("doc_id"), "text", "source")).groupBy("doc_id").agg(F.max("copies").alias("n"))
-    wanted = materialize(copies.where("n > 0").toDF("_wanted", "_copies"))
-    every = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias(unused("copy_no", docs))
-    return docs.join(wanted, row == F.col("_wanted")).select(*(docs[c] for c in docs.columns), every)
+    whole = F.struct(*docs.columns).alias("row")
+    named = F.xxhash64("doc_id", "text", "source").alias("doc_id")  # tells rows without doc_id apart
+    sized = docs.select(named, F.col("source").cast("string"), mixing.n_words("text").alias("size"), whole)
+    copies = mixing.taken(sized, mixing.mix_limits(materialize(sized.drop("row")))).where("copies > 0")
+    return copies.select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(unused("copy_no", docs)))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
