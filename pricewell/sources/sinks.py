@@ -1,20 +1,30 @@
 """Writers: replace-on-rerun outputs, appends, and keyed latest-value stores.
 
-A keyed store is a folder of numbered parquet snapshots.  ``merge_latest``
-reads the newest committed snapshot, unions the new rows, keeps the winning
-row per key and commits the result as the next snapshot; readers only see
-snapshots that carry Spark's ``_SUCCESS`` marker.  Merging the same rows
-again yields the same table, so replays after a failure are harmless.
+A keyed store deals its rows into buckets by key hash, each a folder of files.
+A numbered manifest names the current folder of every bucket.  A merge rewrites
+only the buckets in which it has keys, then commits the next manifest; readers
+see whole manifests only, those with Spark's ``_SUCCESS`` marker.  Merging the
+same rows again yields the same table, so replays after a failure are harmless.
+Folders that a merge replaces are deleted if the same process wrote them; older
+ones stay until the store's owner removes what the newest manifest doesn't name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-SNAPSHOT_PREFIX = "snapshot-"
+from pricewell.session import exists, materialize, release
+
+SNAPSHOT_PREFIX = "manifest-"
+BUCKETS = 16  # of a new store; about one for each gigabyte that it will hold
+BUCKET = "store_bucket"
 
 
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
@@ -37,6 +47,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_snapshots(spark: SparkSession, store_dir: str) -> list[int]:
+    """Numbers of the store's complete manifests."""
     fs, root = _fs(spark, store_dir)
     if not fs.exists(root):
         return []
@@ -49,12 +60,79 @@ def committed_snapshots(spark: SparkSession, store_dir: str) -> list[int]:
     return sorted(out)
 
 
+@dataclass
+class Manifest:
+    """Which folder holds each bucket of a store, and the schema of its rows."""
+    number: int = 0
+    schema: T.StructType | None = None
+    buckets: int = 0
+    folders: dict[int, str] = field(default_factory=dict)
+
+    @classmethod
+    def newest(cls, spark: SparkSession, store_dir: str) -> Manifest:
+        snaps = committed_snapshots(spark, store_dir)
+        if not snaps:
+            return cls()
+        path = f"{store_dir}/{SNAPSHOT_PREFIX}{snaps[-1]:08d}"
+        rows = spark.read.schema("bucket int, value string, buckets int").json(path).collect()  # one a bucket, and the schema
+        schema = next(r for r in rows if r.bucket == -1)
+        return cls(snaps[-1], T.StructType.fromJson(json.loads(schema.value)), schema.buckets,
+                   {r.bucket: r.value for r in rows if r.bucket >= 0})
+
+    def read(self, spark: SparkSession, buckets: Iterable[int] | None = None) -> DataFrame:
+        paths = [f for b, f in self.folders.items() if buckets is None or b in buckets]
+        return (spark.read.schema(self.schema).parquet(*paths) if paths
+                else spark.createDataFrame([], self.schema))
+
+    def commit(self, spark: SparkSession, store_dir: str) -> str:
+        rows = [(-1, self.schema.json(), self.buckets), *((b, f, self.buckets) for b, f in self.folders.items())]
+        path = f"{store_dir}/{SNAPSHOT_PREFIX}{self.number:08d}"
+        (spark.createDataFrame(rows, "bucket int, value string, buckets int").coalesce(1)
+         .write.mode("overwrite").json(path))
+        return path
+
+
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    """The newest committed snapshot of a keyed store, or None if empty."""
-    snaps = committed_snapshots(spark, store_dir)
-    if not snaps:
-        return None
-    return spark.read.parquet(f"{store_dir}/{SNAPSHOT_PREFIX}{snaps[-1]:08d}")
+    """The rows of a keyed store, or None if nothing was ever merged into it."""
+    manifest = Manifest.newest(spark, store_dir)
+    return manifest.read(spark) if manifest.number else None
+
+
+# Bucket folders that this process wrote, and those of them that a later merge
+# has replaced: they are deleted one merge later, when readers have moved on.
+_written: set[str] = set()
+_replaced: dict[str, list[str]] = {}
+
+
+def _rewrite(spark: SparkSession, store_dir: str, rows: DataFrame, keys: Sequence[str], touched: DataFrame,
+             merge: Callable[[DataFrame, DataFrame], DataFrame]) -> str:
+    """Replace the buckets in which ``touched`` has keys by ``merge(old rows, new rows)`` and commit."""
+    now = Manifest.newest(spark, store_dir)
+    n = now.buckets or BUCKETS
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int").alias(BUCKET)
+    hit = {r[0] for r in touched.select(bucket).distinct().collect()}
+    if now.number and not hit:
+        return f"{store_dir}/{SNAPSHOT_PREFIX}{now.number:08d}"
+    schema = now.schema or T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema])
+    old = Manifest(now.number, schema, n, now.folders).read(spark, hit)
+    part = f"{store_dir}/data-{uuid.uuid4().hex[:12]}"
+    merged = merge(old, rows.select(*schema.names))
+    merged.select("*", bucket).repartition(n, BUCKET).write.partitionBy(BUCKET).parquet(part)
+
+    folders = dict(now.folders)
+    stale = [folders.pop(b) for b in hit if b in folders]
+    for b in hit:
+        path = f"{part}/{BUCKET}={b}"
+        if exists(spark, path):
+            folders[b] = path
+            _written.add(path)
+    path = Manifest(now.number + 1, schema, n, folders).commit(spark, store_dir)
+    for folder in _replaced.pop(store_dir, []):
+        fs, at = _fs(spark, folder)
+        fs.delete(at, True)
+        _written.discard(folder)
+    _replaced[store_dir] = [f for f in stale if f in _written]
+    return path
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -74,14 +152,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 def merge_latest(spark: SparkSession, rows: DataFrame, store_dir: str, keys: Sequence[str],
                  order: Sequence[str]) -> str:
     """Upsert ``rows`` into the keyed store: per key the row with the greatest
-    ``order`` wins (new or old).  Returns the committed snapshot path."""
-    current = read_store(spark, store_dir)
-    merged = rows if current is None else current.unionByName(rows.select(*current.columns))
-    best = latest_per_key(merged, keys, [F.col(c) for c in order])
-    snaps = committed_snapshots(spark, store_dir)
-    nxt = (snaps[-1] + 1) if snaps else 1
-    path = f"{store_dir}/{SNAPSHOT_PREFIX}{nxt:08d}"
-    best.write.mode("overwrite").parquet(path)
+    ``order`` wins (new or old).  Returns the path of the committed manifest."""
+    new = materialize(latest_per_key(rows, keys, [F.col(c) for c in order]))
+    path = _rewrite(spark, store_dir, new, keys, new,
+                    lambda old, more: latest_per_key(old.unionByName(more), keys, [F.col(c) for c in order]))
+    release(new)
     return path
 
 
@@ -90,14 +165,8 @@ def replace_groups(spark: SparkSession, rows: DataFrame, store_dir: str, group_c
     """Replace, in the store, every row whose ``group_col`` value is listed in
     ``groups`` by ``rows`` (the recomputed rows of those groups); other rows
     stay.  Replaying the same call gives the same table."""
-    current = read_store(spark, store_dir)
-    if current is None:
-        merged = rows
-    else:
-        kept = current.join(groups.select(group_col).distinct(), group_col, "left_anti")
-        merged = kept.unionByName(rows.select(*current.columns))
-    snaps = committed_snapshots(spark, store_dir)
-    nxt = (snaps[-1] + 1) if snaps else 1
-    path = f"{store_dir}/{SNAPSHOT_PREFIX}{nxt:08d}"
-    merged.write.mode("overwrite").parquet(path)
+    gone = materialize(groups.select(group_col).distinct())
+    path = _rewrite(spark, store_dir, rows, [group_col], gone,
+                    lambda old, more: old.join(gone, group_col, "left_anti").select(*old.columns).unionByName(more))
+    release(gone)
     return path

@@ -53,3 +53,26 @@ def test_listing_files_round_trip(spark, sf, tmp_path):
     assert slugs == {r.query_slug for r in rows.select("query_slug").distinct().collect()}
     csv = spark.read.option("header", True).csv(paths["csv"])
     assert csv.count() == rows.count()
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    store = str(tmp_path / "store")
+    rows = spark.range(500).select(F.col("id").alias("k"), F.lit(1).alias("version"), F.col("id").cast("string").alias("v"))
+    sinks.merge_latest(spark, rows, store, ["k"], ["version"])
+    before = sinks.Manifest.newest(spark, store)
+    one = spark.createDataFrame([(7, 2, "new")], "k long, version int, v string")
+    for _ in range(3):  # replays change nothing
+        sinks.merge_latest(spark, one, store, ["k"], ["version"])
+        sinks.merge_latest(spark, rows.where("k = 7"), store, ["k"], ["version"])
+    after = sinks.Manifest.newest(spark, store)
+    assert len(before.folders) == sinks.BUCKETS
+    assert sum(before.folders[b] != after.folders[b] for b in after.folders) == 1
+    got = {r.k: r.v for r in sinks.read_store(spark, store).collect()}
+    assert got == {i: "new" if i == 7 else str(i) for i in range(500)}
+    assert len(list((tmp_path / "store").glob("data-*/*=*"))) <= sinks.BUCKETS + 2  # replaced folders go
+
+    sinks.replace_groups(spark, one.where("false"), store, "k", one)
+    assert sinks.read_store(spark, store).count() == 499
+    empty = str(tmp_path / "empty")
+    sinks.merge_latest(spark, one.where("false"), empty, ["k"], ["version"])
+    assert sinks.read_store(spark, empty).count() == 0
