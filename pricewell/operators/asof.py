@@ -1,31 +1,53 @@
-"""As-of join: attach to each probe row the latest feed row at or before it.
-
-Spark has no ASOF keyword.  Probes and feed rows are unioned into one
-stream per key, ordered by time with a feed row sorting before a probe at
-the same instant (a value written at the probe's own instant is visible);
-the running "last non-null feed value" then is the as-of match.  That is
-one shuffle with no row explosion, and it goes through the hot-key-aware
-scan, so a very frequent key is split into time buckets.
+"""As-of lookups: attach to each probe row what several feeds say at its time.
+
+Spark has no ASOF keyword.  Probes and the rows of all feeds are unioned into
+one stream per key, ordered by time with feed rows sorting before a probe at
+the same instant (a value written at the probe's own instant is visible).  The
+running "last non-null value" of a feed then is its as-of match; a trailing sum
+is a running sum in which every value is taken back after its time.  That is
+one shuffle for all feeds with no row explosion, and it goes through the
+hot-key-aware scan, so a very frequent key is split into time buckets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewell.operators import scan
 
 
-def asof_latest(probes: DataFrame, feed: DataFrame, key: str | Sequence[str], probe_time_us: str,
-                feed_time_us: str, feed_order: str, values: Sequence[str], max_age_us: int,
-                prefix: str, hot_rows: int = scan.DEFAULT_HOT_ROWS,
-                probe_counts: DataFrame | None = None) -> DataFrame:
-    """Add ``{prefix}{v}`` for each feed column ``v``: the value of the feed
-    row with the greatest (``feed_time_us``, ``feed_order``) among those with
-    ``feed_time_us <= probe_time_us`` of the same key, when the probe is less
-    than ``max_age_us`` younger than it; null otherwise.
+@dataclass(frozen=True)
+class Latest:
+    """Adds ``{prefix}{v}`` for each column of ``values``: that of the row with the
+    greatest (``time_us``, ``order``) at or before the probe, if the probe is less
+    than ``max_age_us`` younger (None: of any age); null otherwise."""
+    rows: DataFrame
+    time_us: str
+    order: str
+    values: Sequence[str]
+    prefix: str
+    max_age_us: int | None = None
+
+
+@dataclass(frozen=True)
+class Trailing:
+    """Adds ``out``: the sum of the long column ``value`` over the rows from
+    ``length_us`` before the probe up to its time, ties included; 0 without any."""
+    rows: DataFrame
+    time_us: str
+    value: str
+    out: str
+    length_us: int
+
+
+def attach(probes: DataFrame, key: str | Sequence[str], probe_time_us: str,
+           feeds: Sequence[Latest | Trailing], hot_rows: int = scan.DEFAULT_HOT_ROWS,
+           probe_counts: DataFrame | None = None) -> DataFrame:
+    """``probes`` with the columns of all ``feeds``, whose rows have the same ``key`` columns.
 
     ``probe_counts`` (a cheap DataFrame with the key column) bounds per-key
     row counts for hot-key detection.
@@ -33,30 +55,48 @@ def asof_latest(probes: DataFrame, feed: DataFrame, key: str | Sequence[str], pr
     pcols = probes.columns
     keys = [key] if isinstance(key, str) else list(key)
     knames = [f"_asof_k{i}" for i in range(len(keys))]
-    payload = F.struct(*[F.col(v).alias(v) for v in values], F.col(feed_time_us).alias("_ft"))
-    f = feed.select(*[F.col(k).alias(n) for k, n in zip(keys, knames)],
-                    F.col(feed_time_us).alias("_asof_t"),
-                    F.lit(0).alias("_asof_kind"), F.col(feed_order).cast("long").alias("_asof_ord"),
-                    payload.alias("_asof_val"))
-    probe_struct = F.struct(*[F.col(c) for c in pcols])
-    p = probes.select(*[F.col(k).alias(n) for k, n in zip(keys, knames)],
-                      F.col(probe_time_us).alias("_asof_t"),
-                      F.lit(1).alias("_asof_kind"), F.lit(None).cast("long").alias("_asof_ord"),
-                      F.lit(None).cast(f.schema["_asof_val"].dataType).alias("_asof_val"),
-                      probe_struct.alias("_asof_probe"))
-    f = f.withColumn("_asof_probe", F.lit(None).cast(p.schema["_asof_probe"].dataType))
-    both = p.unionByName(f)
-    counts = None if probe_counts is None else probe_counts.select(
-        *[F.col(k).alias(n) for k, n in zip(keys, knames)])
-    order = ["_asof_t", "_asof_kind", "_asof_ord"]
+    named = [F.col(k).alias(n) for k, n in zip(keys, knames)]
+    both = probes.select(*named, F.col(probe_time_us).alias("_asof_t"), F.lit(1).alias("_asof_kind"),
+                         F.lit(None).cast("long").alias("_asof_ord"),
+                         F.struct(*[F.col(c) for c in pcols]).alias("_asof_probe"))
+    running: dict[str, tuple[str, Column]] = {}
+    found: list[Column] = []
+    for i, feed in enumerate(feeds):
+        value, last, time = f"_asof_v{i}", f"_asof_l{i}", F.col(feed.time_us)
+        if isinstance(feed, Latest):
+            payload = F.struct(*[F.col(v).alias(v) for v in feed.values], time.alias("_ft"))
+            rows = feed.rows.select(*named, time.alias("_asof_t"), F.lit(0).alias("_asof_kind"),
+                                    F.col(feed.order).cast("long").alias("_asof_ord"), payload.alias(value))
+            running[last] = ("last", F.col(value))
+            fresh = F.col(last).isNotNull()
+            if feed.max_age_us is not None:
+                fresh &= F.col("_asof_t") - F.col(f"{last}._ft") < feed.max_age_us
+            found += [F.when(fresh, F.col(f"{last}.{v}")).alias(f"{feed.prefix}{v}") for v in feed.values]
+        else:
+            given = F.struct(time.alias("t"), F.col(feed.value).alias("v"))
+            back = F.struct((time + feed.length_us + 1).alias("t"), (-F.col(feed.value)).alias("v"))
+            rows = (feed.rows.select(*named, F.explode(F.array(given, back)).alias("_x"))
+                    .select(*knames, F.col("_x.t").alias("_asof_t"), F.lit(0).alias("_asof_kind"),
+                            F.lit(None).cast("long").alias("_asof_ord"), F.col("_x.v").alias(value)))
+            running[last] = ("sum", F.coalesce(F.col(value), F.lit(0).cast("long")))
+            found.append(F.col(last).alias(feed.out))
+        both = both.unionByName(rows, allowMissingColumns=True)
+    counts = None if probe_counts is None else probe_counts.select(*named)
 
     def match(frame: DataFrame, split: scan.Split) -> DataFrame:
-        frame = scan.running(frame, split, order, {"_asof_last": ("last", F.col("_asof_val"))})
-        fresh = (F.col("_asof_last").isNotNull()
-                 & (F.col("_asof_t") - F.col("_asof_last._ft") < max_age_us))
+        frame = scan.running(frame, split, ["_asof_t", "_asof_kind", "_asof_ord"], running)
         return frame.filter(F.col("_asof_kind") == 1).select(
-            *[F.col(f"_asof_probe.{c}").alias(c) for c in pcols],
-            *[F.when(fresh, F.col(f"_asof_last.{v}")).alias(f"{prefix}{v}") for v in values])
+            *[F.col(f"_asof_probe.{c}").alias(c) for c in pcols], *found)
 
     return scan.by_heat(both, knames, F.col("_asof_t") / 1000, match, hot_rows=hot_rows,
                         probe=counts)
+
+
+def asof_latest(probes: DataFrame, feed: DataFrame, key: str | Sequence[str], probe_time_us: str,
+                feed_time_us: str, feed_order: str, values: Sequence[str], max_age_us: int | None,
+                prefix: str, hot_rows: int = scan.DEFAULT_HOT_ROWS,
+                probe_counts: DataFrame | None = None) -> DataFrame:
+    """``attach`` with one ``Latest`` feed."""
+    return attach(probes, key, probe_time_us,
+                  [Latest(feed, feed_time_us, feed_order, values, prefix, max_age_us)],
+                  hot_rows=hot_rows, probe_counts=probe_counts)

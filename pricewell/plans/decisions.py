@@ -141,13 +141,15 @@ def clamps_by_rule(spark: SparkSession, data_dir: str,
 # ------------------------------------------------------ features as of time
 
 def features_asof(spark: SparkSession, data_dir: str, probes: DataFrame, time_us: str,
-                  hot_rows: int = scan.DEFAULT_HOT_ROWS, user_ttl_us: int = USER_TTL_US,
-                  sku_ttl_us: int = SKU_TTL_US) -> DataFrame:
+                  hot_rows: int = scan.DEFAULT_HOT_ROWS, user_ttl_us: int | None = USER_TTL_US,
+                  sku_ttl_us: int | None = SKU_TTL_US, accepted: DataFrame | None = None) -> DataFrame:
     """Attach the 13-feature vector as of ``time_us`` to probes keyed by
     user_id and sku_id; ``user_hit`` / ``sku_hit`` tell whether a feature
-    row was alive (30 min for users, 5 min for SKUs) at that instant."""
+    row was alive (30 min for users, 5 min for SKUs; None: of any age) at that
+    instant.  ``accepted`` may pass in accepted events stored by the caller."""
     # Both feature jobs start from the accepted events: compute them once.
-    acc = materialize(ingest.accepted_events(spark, data_dir, hot_rows=hot_rows))
+    acc = (materialize(ingest.accepted_events(spark, data_dir, hot_rows=hot_rows))
+           if accepted is None else accepted)
     users = (user_features.user_features(spark, data_dir, hot_rows, acc)
              .withColumn("_f", F.unix_micros("event_time")))
     skus = (sku_features.sku_features(spark, data_dir, hot_rows, acc)
@@ -214,8 +216,9 @@ def decide(spark: SparkSession, data_dir: str, requests: DataFrame,
     has_rules = F.col("_has_rules").isNotNull()
     cost = F.coalesce("cost_price", F.lit(px.DEFAULT_COST))
     base = F.coalesce("base_price", F.lit(px.DEFAULT_BASE))
-    margin = F.coalesce("min_margin_pct", F.lit(px.DEFAULT_MIN_MARGIN))
-    discount = F.coalesce("max_discount_pct", F.lit(px.DEFAULT_MAX_DISCOUNT))
+    # Defaults stand in for a missing rules row; a null bound of an existing one never applies.
+    margin = F.when(has_rules, F.col("min_margin_pct")).otherwise(px.DEFAULT_MIN_MARGIN)
+    discount = F.when(has_rules, F.col("max_discount_pct")).otherwise(px.DEFAULT_MAX_DISCOUNT)
     r = r.withColumn("_base", base)
     hit = F.col("user_hit") & F.col("sku_hit")
     raw = F.when(hit, px.linear_price(F.col("_base")))
@@ -263,6 +266,19 @@ def price_decisions(spark: SparkSession, data_dir: str,
         *DECISION_COLUMNS)
 
 
+def cache_served(decided: DataFrame, store_dir: str) -> str:
+    """Upsert served prices into the cache per user and SKU, for 60 seconds each."""
+    served = decided.filter(~F.col("is_fallback")).select(
+        "user_id", "sku_id", "final_price", F.col("request_ts").alias("cached_at"),
+        (F.col("request_ts") + F.expr("INTERVAL 60 SECONDS")).alias("expires_at"), "request_id")
+    return sinks.merge_latest(decided.sparkSession, served, store_dir, ["user_id", "sku_id"],
+                              ["cached_at", "request_id"])
+
+
+PRICING_EVENT_COLUMNS = ["request_id", "user_id", "sku_id", "final_price", "base_price", "variant_id",
+                         "model_version", "is_fallback", "request_ts"]
+
+
 def write_decisions(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write decisions, one pricing event per decision (fallbacks included),
     the dead-letter rows of failed validations, and upsert the price cache."""
@@ -270,19 +286,11 @@ def write_decisions(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
     try:
         paths = {k: f"{out_dir}/{k}" for k in ["decisions", "pricing_events", "dlq", "cache"]}
         sinks.overwrite(d.select(*DECISION_COLUMNS), paths["decisions"])
-        sinks.append(d.select("user_id", "sku_id", "final_price", "base_price", "variant_id",
-                              "model_version", "is_fallback", "request_ts"),
-                     paths["pricing_events"])
+        sinks.append(d.select(*PRICING_EVENT_COLUMNS), paths["pricing_events"])
         sinks.append(d.filter(F.col("failed_check").isNotNull())
                       .select("request_id", "user_id", "sku_id", "failed_check", "request_ts"),
                      paths["dlq"])
-        served = d.filter(~F.col("is_fallback")).select(
-            "user_id", "sku_id", "final_price", F.col("request_ts").alias("cached_at"),
-            (F.col("request_ts") + F.expr("INTERVAL 60 SECONDS")).alias("expires_at"),
-            "request_id")
-        sinks.merge_latest(spark, sinks.latest_per_key(
-            served, ["user_id", "sku_id"], [F.col("cached_at"), F.col("request_id")]),
-            paths["cache"], ["user_id", "sku_id"], ["cached_at", "request_id"])
+        cache_served(d, paths["cache"])
     finally:
         d.unpersist()
     return paths

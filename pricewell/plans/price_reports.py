@@ -282,33 +282,41 @@ def fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                       mean.alias("mean_price"), F.try_divide(mean, overall).alias("price_ratio"))
 
 
+def with_conversion(log: DataFrame, accepted: DataFrame,
+                    hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
+    """``log`` with converted: whether the user buys the SKU within 24 hours after ``emitted_ts``.
+
+    The next purchase after each decision is found with an as-of join on
+    reversed time (one shuffle, no pairing of decisions with every purchase of
+    the same user and SKU).
+    """
+    buys = (accepted.filter((F.col("action") == "purchase") & F.col("product_id").isNotNull())
+            .select("user_id", F.col("product_id").alias("sku_id"),
+                    (-F.col("event_ms") * 1000).alias("_rp"), "event_id"))
+    # feed row (-p) <= probe (-e - 1)  <=>  p > e; age < 24 h  <=>  p <= e + 24 h
+    log = log.withColumn("_rt", -F.unix_micros("emitted_ts") - 1)
+    conv = asof.asof_latest(log, buys, ["user_id", "sku_id"], "_rt", "_rp", "event_id",
+                            ["event_id"], DAY_US, "_next_", hot_rows=hot_rows)
+    return conv.withColumn("converted", F.col("_next_event_id").isNotNull()).drop("_next_event_id", "_rt")
+
+
 def experiment_summary(spark: SparkSession, data_dir: str,
                        hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Per experiment and variant: decisions, mean served price, 24-hour
     purchase conversion and Welch's t of conversion against control.
 
     A decision converts when the same user buys the same SKU within 24 hours
-    after it.  The next purchase after each decision is found with an as-of
-    join on reversed time (one shuffle, no pairing of decisions with every
-    purchase of the same user and SKU).
+    after it.
     """
     log = (price_log(spark, data_dir, F.col("experiment_id").isNotNull())
            .select("request_id", "user_id", "sku_id", "experiment_id", "variant_id",
-                   "is_fallback", "final_price",
-                   (-F.unix_micros("emitted_ts") - 1).alias("_rt")))
-    buys = (ingest.accepted_events(spark, data_dir, hot_rows=hot_rows)
-            .filter((F.col("action") == "purchase") & F.col("product_id").isNotNull())
-            .select("user_id", F.col("product_id").alias("sku_id"),
-                    (-F.col("event_ms") * 1000).alias("_rp"), "event_id"))
-    # feed row (-p) <= probe (-e - 1)  <=>  p > e; age < 24 h  <=>  p <= e + 24 h
-    conv = asof.asof_latest(log, buys, ["user_id", "sku_id"], "_rt", "_rp", "event_id",
-                            ["event_id"], DAY_US, "next_", hot_rows=hot_rows)
-    conv = conv.withColumn("_c", F.col("next_event_id").isNotNull().cast("int"))
+                   "is_fallback", "final_price", "emitted_ts"))
+    conv = with_conversion(log, ingest.accepted_events(spark, data_dir, hot_rows=hot_rows), hot_rows)
     per = conv.groupBy("experiment_id", "variant_id").agg(
         F.count("*").alias("decisions"),
         F.count_if(~F.col("is_fallback")).alias("served"),
         F.avg(F.when(~F.col("is_fallback"), F.col("final_price"))).alias("mean_price"),
-        F.sum("_c").alias("conversions"))
+        F.count_if("converted").alias("conversions"))
     per = per.withColumn("conversion_rate", F.col("conversions") / F.col("decisions"))
     n, p = F.col("decisions"), F.col("conversion_rate")
     per = per.withColumn("_var", F.when(n >= 2, n * p * (1 - p) / (n - 1)))

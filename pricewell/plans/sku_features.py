@@ -2,9 +2,9 @@
 
 Demand counts page views, product clicks and cart adds of accepted events
 (weights 1, 3, 5).  The feature vector joins three time-dependent sources
-as of the event: the trailing-hour demand (a bounded range window), the
+as of the event, in one pass over each SKU's rows: the trailing-hour demand, the
 latest competitor delta (5-minute lifetime) and the latest inventory row
-(10-minute lifetime) through as-of joins, plus the catalog elasticity.
+(10-minute lifetime), plus the catalog elasticity.
 Every per-SKU ordered step is hot-key aware: one SKU drawing a large share
 of events is split into time buckets.
 """
@@ -62,6 +62,18 @@ def popular_skus(spark: SparkSession, data_dir: str, k: int = POPULAR_K,
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "sku_id", "demand")
 
 
+def demand_velocity_rolling(spark: SparkSession, data_dir: str,
+                            hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
+    """Per SKU and minute with demand: the demand of that minute and the 59 before it."""
+    minute = F.floor(F.col("event_ms") / 60_000) * 60_000
+    per = (demand_events(spark, data_dir, hot_rows).groupBy("sku_id", minute.alias("_ms"))
+           .agg(F.sum("w").alias("w")))
+    out = windows.trailing_sum(per, ["sku_id"], "_ms", HOUR_MS - 60_000, F.col("w"), "demand_1h",
+                               hot_rows=hot_rows, probe=_sku_probe(spark, data_dir))
+    return out.select("sku_id", F.timestamp_millis("_ms").alias("minute_start"), "demand_1h",
+                      fx.cap_velocity(F.col("demand_1h")).alias("demand_velocity_1h"))
+
+
 def demand_idle_total(spark: SparkSession, data_dir: str,
                       hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Per demand event, the SKU's running demand since the last idle hour:
@@ -110,22 +122,18 @@ def sku_feature_rows(spark: SparkSession, data_dir: str,
           .select("event_id", F.col("product_id").alias("sku_id"), "event_ms", "event_time",
                   F.coalesce(fx.demand_weight(F.col("action")), F.lit(0)).cast("long").alias("w")))
     probe = accepted.select(F.col("product_id").alias("sku_id"))
-    ev = windows.trailing_sum(ev, ["sku_id"], "event_ms", HOUR_MS, F.col("w"), "_demand",
-                              hot_rows=hot_rows, probe=probe)
     ev = ev.withColumn("_t_us", F.col("event_ms") * 1000)
     comp = (feeds.competitor_rows(spark, data_dir) if competitor is None
             else feeds.kept_competitor_rows(competitor.dropDuplicates(["msg_offset"])))
     inv = (feeds.inventory_rows(spark, data_dir) if inventory is None
            else feeds.kept_inventory_rows(inventory.dropDuplicates(["msg_offset"])))
-    comp = comp.withColumn("_f_us", F.unix_micros("feed_ts"))
-    inv = inv.withColumn("_f_us", F.unix_micros("feed_ts"))
-    ev = asof.asof_latest(ev, comp, "sku_id", "_t_us", "_f_us", "msg_offset", ["delta"],
-                          feeds.COMPETITOR_TTL_S * 1_000_000, "comp_", hot_rows=hot_rows,
-                          probe_counts=probe)
-    ev = asof.asof_latest(ev, inv, "sku_id", "_t_us", "_f_us", "msg_offset",
-                          ["inventory_ratio", "days_to_restock"],
-                          feeds.INVENTORY_TTL_S * 1_000_000, "inv_", hot_rows=hot_rows,
-                          probe_counts=probe)
+    ev = asof.attach(ev, "sku_id", "_t_us", [
+        asof.Trailing(ev.filter(F.col("w") > 0), "_t_us", "w", "_demand", HOUR_MS * 1000),
+        asof.Latest(comp.withColumn("_f_us", F.unix_micros("feed_ts")), "_f_us", "msg_offset",
+                    ["delta"], "comp_", feeds.COMPETITOR_TTL_S * 1_000_000),
+        asof.Latest(inv.withColumn("_f_us", F.unix_micros("feed_ts")), "_f_us", "msg_offset",
+                    ["inventory_ratio", "days_to_restock"], "inv_", feeds.INVENTORY_TTL_S * 1_000_000),
+    ], hot_rows=hot_rows, probe_counts=accepted.select(F.col("product_id").alias("sku_id")))
     skus = read_table(spark, data_dir, "skus").select("sku_id", "elasticity")
     ev = ev.join(skus, "sku_id", "left")
     return ev.select(
@@ -212,6 +220,18 @@ def feature_bound_violations(spark: SparkSession, data_dir: str,
         _violations(skus, "sku", SKU_BOUNDS))
 
 
+DEMAND_VELOCITY_ROLLING_SQL = ingest.ACCEPTED_EVENTS_SQL + """,
+per AS (
+  SELECT product_id AS sku_id, date_trunc('minute', event_time) AS minute_start,
+         sum(CASE action WHEN 'page_view' THEN 1 WHEN 'product_click' THEN 3 ELSE 5 END) AS w
+  FROM accepted WHERE product_id IS NOT NULL AND action IN ('page_view', 'product_click', 'cart_add')
+  GROUP BY ALL)
+SELECT sku_id, minute_start, (sum(w) OVER k)::BIGINT AS demand_1h,
+       least(500.0, sum(w) OVER k)::DOUBLE AS demand_velocity_1h
+FROM per WINDOW k AS (PARTITION BY sku_id ORDER BY minute_start
+                      RANGE BETWEEN INTERVAL 59 MINUTES PRECEDING AND CURRENT ROW)
+"""
+
 BOOTSTRAP_MULTIPLIERS = {"mean_24h": 0.92, "std_24h": 0.04, "min_24h": 0.70, "max_24h": 1.05}
 
 

@@ -121,3 +121,19 @@ def test_price_decision_laws(spark, sf):
     assert d.filter("fallback_reason = 'FEATURE_FETCH_FAILED'").count() > 0
     assert d.filter("NOT is_fallback").count() > 0
     d.unpersist()
+
+
+def test_null_bounds_of_a_rules_row_never_apply(spark, sf):
+    rules = spark.read.parquet(f"{sf}/sku_rules.parquet").where("min_margin_pct is null or max_discount_pct is null")
+    d = dc.decide(spark, sf, dc.valid_requests(spark, sf)).drop("base_price").join(rules, "sku_id")
+    rows = d.where("raw_price is not null and failed_check is null").collect()
+    assert rows
+    for r in rows:
+        cap = 1.15 * r.base_price * (1 - r.competitor_price_delta)
+        if r.price_parity_ceiling is not None:
+            cap = min(cap, r.price_parity_ceiling)
+        low = [x for x in (r.price_parity_floor, None if r.max_discount_pct is None else r.base_price * (1 - r.max_discount_pct)) if x is not None]
+        want = min(max([r.raw_price, *low]), cap)
+        if r.min_margin_pct is not None:
+            want = max(want, r.cost_price * (1 + r.min_margin_pct))
+        assert abs(r.final_price - want) < 0.011

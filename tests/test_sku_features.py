@@ -16,6 +16,7 @@ CASES = [
     ("demand_by_sku", sk.demand_by_sku, sk.DEMAND_BY_SKU_SQL),
     ("popular_skus", sk.popular_skus, sk.POPULAR_SKUS_SQL),
     ("demand_idle_total", sk.demand_idle_total, sk.DEMAND_IDLE_TOTAL_SQL),
+    ("demand_velocity_rolling", sk.demand_velocity_rolling, sk.DEMAND_VELOCITY_ROLLING_SQL),
     ("demand_trend", sk.demand_trend, sk.DEMAND_TREND_SQL),
     ("sku_features", sk.sku_features, sk.SKU_FEATURES_SQL),
     ("sku_feature_store", sk.sku_feature_store, sk.SKU_FEATURE_STORE_SQL),
