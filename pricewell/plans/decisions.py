@@ -9,6 +9,9 @@ that a service would raise become columns feeding the fallback reason.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -140,20 +143,53 @@ def clamps_by_rule(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------------ features as of time
 
+@dataclass(frozen=True)
+class FeatureTables:
+    """Feature rows over time: of users, of SKUs, and the SKUs' 24-hour price statistics.
+
+    Written once (or kept by the streaming feature jobs), they serve any number
+    of decision runs.
+    """
+    users: DataFrame
+    skus: DataFrame
+    prices: DataFrame
+
+    def within(self, first: dt.datetime, last: dt.datetime) -> FeatureTables:
+        """Only the rows that can be alive for requests from ``first`` to ``last``."""
+        def near(rows: DataFrame, time: str, ttl_us: int) -> DataFrame:
+            return rows.filter(F.col(time).between(F.lit(first) - dt.timedelta(microseconds=ttl_us), F.lit(last)))
+        return FeatureTables(near(self.users, "event_time", USER_TTL_US), near(self.skus, "event_time", SKU_TTL_US),
+                             near(self.prices, "emitted_ts", STATS_TTL_US))
+
+
+def feature_tables(spark: SparkSession, data_dir: str,
+                   hot_rows: int = scan.DEFAULT_HOT_ROWS) -> FeatureTables:
+    """The feature tables of everything logged so far, stored in the work folder."""
+    acc = materialize(ingest.accepted_events(spark, data_dir, hot_rows=hot_rows))
+    return FeatureTables(materialize(user_features.user_features(spark, data_dir, hot_rows, acc)),
+                         materialize(sku_features.sku_features(spark, data_dir, hot_rows, acc)),
+                         materialize(price_reports.price_stats_24h(spark, data_dir, hot_rows)))
+
+
 def features_asof(spark: SparkSession, data_dir: str, probes: DataFrame, time_us: str,
                   hot_rows: int = scan.DEFAULT_HOT_ROWS, user_ttl_us: int | None = USER_TTL_US,
-                  sku_ttl_us: int | None = SKU_TTL_US, accepted: DataFrame | None = None) -> DataFrame:
+                  sku_ttl_us: int | None = SKU_TTL_US, accepted: DataFrame | None = None,
+                  tables: FeatureTables | None = None) -> DataFrame:
     """Attach the 13-feature vector as of ``time_us`` to probes keyed by
     user_id and sku_id; ``user_hit`` / ``sku_hit`` tell whether a feature
     row was alive (30 min for users, 5 min for SKUs; None: of any age) at that
-    instant.  ``accepted`` may pass in accepted events stored by the caller."""
-    # Both feature jobs start from the accepted events: compute them once.
-    acc = (materialize(ingest.accepted_events(spark, data_dir, hot_rows=hot_rows))
-           if accepted is None else accepted)
-    users = (user_features.user_features(spark, data_dir, hot_rows, acc)
-             .withColumn("_f", F.unix_micros("event_time")))
-    skus = (sku_features.sku_features(spark, data_dir, hot_rows, acc)
-            .withColumn("_f", F.unix_micros("event_time")))
+    instant.  ``accepted`` may pass in accepted events stored by the caller,
+    ``tables`` the feature rows themselves."""
+    if tables is None:
+        # Both feature jobs start from the accepted events: compute them once.
+        acc = (materialize(ingest.accepted_events(spark, data_dir, hot_rows=hot_rows))
+               if accepted is None else accepted)
+        users = user_features.user_features(spark, data_dir, hot_rows, acc)
+        skus = sku_features.sku_features(spark, data_dir, hot_rows, acc)
+    else:
+        users, skus = tables.users, tables.skus
+    users = users.withColumn("_f", F.unix_micros("event_time"))
+    skus = skus.withColumn("_f", F.unix_micros("event_time"))
     out = asof.asof_latest(probes, users, "user_id", time_us, "_f", "event_id",
                            ["engagement_score", "intent_prob", "category_affinity", "segment_wtp",
                             "event_id"], user_ttl_us, "u_", hot_rows=hot_rows)
@@ -194,21 +230,22 @@ def feature_hit_rate(spark: SparkSession, data_dir: str,
 # ------------------------------------------------------------ decisions
 
 def _price_stats_asof(spark: SparkSession, data_dir: str, probes: DataFrame, time_us: str,
-                      hot_rows: int) -> DataFrame:
-    stats = (price_reports.price_stats_24h(spark, data_dir, hot_rows)
-             .withColumn("_f", F.unix_micros("emitted_ts")))
+                      hot_rows: int, tables: FeatureTables | None) -> DataFrame:
+    stats = price_reports.price_stats_24h(spark, data_dir, hot_rows) if tables is None else tables.prices
+    stats = stats.withColumn("_f", F.unix_micros("emitted_ts"))
     return asof.asof_latest(probes, stats, "sku_id", time_us, "_f", "request_id",
                             ["mean_24h", "std_24h"], STATS_TTL_US, "ps_", hot_rows=hot_rows)
 
 
 def decide(spark: SparkSession, data_dir: str, requests: DataFrame,
-           hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
+           hot_rows: int = scan.DEFAULT_HOT_ROWS, tables: FeatureTables | None = None) -> DataFrame:
     """Decisions for valid requests (one per request_id) with all audit
-    columns: raw price, clamp flags, failed check."""
+    columns: raw price, clamp flags, failed check.  Features come from
+    ``tables`` if given, else from the raw tables."""
     exps = read_table(spark, data_dir, "experiments")
     r = with_variant(requests, exps).withColumn("_t", F.unix_micros("request_ts"))
-    r = features_asof(spark, data_dir, r, "_t", hot_rows)
-    r = _price_stats_asof(spark, data_dir, r, "_t", hot_rows)
+    r = features_asof(spark, data_dir, r, "_t", hot_rows, tables=tables)
+    r = _price_stats_asof(spark, data_dir, r, "_t", hot_rows, tables)
     rules = read_table(spark, data_dir, "sku_rules").select(
         "sku_id", "cost_price", "base_price", "min_margin_pct", "max_discount_pct",
         "price_parity_floor", "price_parity_ceiling").withColumn("_has_rules", F.lit(True))

@@ -18,6 +18,8 @@ user is split into time buckets instead of landing in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,14 +43,14 @@ def _probe(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
     return read_table(spark, data_dir, "click_events").select(*cols)
 
 
-def enrich(events: DataFrame) -> DataFrame:
-    """Time parts, cyclic encodings and user segment of accepted events."""
+def enrich(events: DataFrame, keep: Sequence[str] = ("event_id", "user_id", "event_time")) -> DataFrame:
+    """The columns ``keep`` with time parts, cyclic encodings and user segment."""
     t = F.col("event_time")
     hour, dow = fx.hour_of_day(t), fx.day_of_week(t)
     tsin, tcos = fx.cyclic(hour, 24)
     dsin, dcos = fx.cyclic(dow, 7)
     return events.select(
-        "event_id", "user_id", "event_time", hour.alias("hour_of_day"),
+        *keep, hour.alias("hour_of_day"),
         dow.alias("day_of_week"), tsin.alias("time_of_day_sin"), tcos.alias("time_of_day_cos"),
         dsin.alias("day_of_week_sin"), dcos.alias("day_of_week_cos"),
         fx.user_segment(F.col("referral_source"), F.col("device_type")).alias("user_segment"))
@@ -169,14 +171,15 @@ def user_category_affinity(spark: SparkSession, data_dir: str,
                       F.round(fx.affinity(F.col("hits")), 4).alias("affinity"), "last_seen"))
 
 
+STORE_COLUMNS = ["engagement_score", "intent_prob", "category_affinity", "segment_wtp"]
+
+
 def feature_store_rows(features: DataFrame) -> DataFrame:
     """Latest vector per user with its 30-minute expiry."""
     latest = sinks.latest_per_key(
-        features.select("user_id", "event_time", "event_id",
-                        "engagement_score", "intent_prob", "category_affinity", "segment_wtp"),
+        features.select("user_id", "event_time", "event_id", *STORE_COLUMNS),
         ["user_id"], [F.col("event_time"), F.col("event_id")])
-    return latest.select("user_id", "engagement_score", "intent_prob", "category_affinity",
-                         "segment_wtp", F.col("event_time").alias("updated_at"),
+    return latest.select("user_id", *STORE_COLUMNS, F.col("event_time").alias("updated_at"),
                          (F.col("event_time") + F.expr(f"INTERVAL {USER_STORE_TTL_S} SECONDS"))
                          .alias("expires_at"))
 

@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pricewell.functions import scalars as fx
-from pricewell.plans import decisions, feeds, ingest, payloads, sku_features
-from pricewell.session import materialize
+from pricewell.plans import decisions, feeds, ingest, payloads, sku_features, user_features
+from pricewell.session import materialize, release
 from pricewell.sources import sinks
 from pricewell.sources.tables import SCHEMAS
 
@@ -86,6 +86,34 @@ def run_payload_parser(spark: SparkSession, stream: DataFrame, out_dir: str,
     return spark.read.parquet(f"{out_dir}/events")
 
 
+def enriched(events: DataFrame) -> DataFrame:
+    """Parsed events with the time columns of ``ts`` and the user segment."""
+    parts = user_features.enrich(events.withColumn("event_time", F.timestamp_millis("ts")), keep=events.columns)
+    return parts.select(*events.columns, "hour_of_day", "day_of_week",
+                        *[F.round(c, 6).alias(c) for c in ["time_of_day_sin", "time_of_day_cos",
+                                                           "day_of_week_sin", "day_of_week_cos"]],
+                        "user_segment")
+
+
+def run_enrichment(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint_dir: str,
+                   trigger: dict | None = None) -> DataFrame:
+    """Parse and enrich topic messages continuously.
+
+    Each micro-batch writes its events and its quarantine to folders of its
+    own, so a replay overwrites itself.  Redelivered messages are dropped with
+    streaming de-duplication on msg_offset (state in the checkpoint).
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        parsed = materialize(payloads.classify_payloads(df))
+        sinks.overwrite(enriched(payloads.kept(parsed)), f"{out_dir}/events/micro_batch={batch_id}")
+        sinks.overwrite(payloads.rejected(parsed), f"{out_dir}/quarantine/micro_batch={batch_id}")
+        release(parsed)
+
+    _run(stream.dropDuplicates(["msg_offset"]).writeStream.foreachBatch(batch)
+         .option("checkpointLocation", checkpoint_dir), trigger)
+    return spark.read.parquet(f"{out_dir}/events").drop("micro_batch")
+
+
 # -------------------------------------------------------- request metrics
 
 def run_request_metrics(spark: SparkSession, stream: DataFrame, store_dir: str,
@@ -120,7 +148,7 @@ USER_OUT = T.StructType([
     T.StructField("category_affinity", T.DoubleType()),
     T.StructField("top_affinity", T.DoubleType()), T.StructField("segment_wtp", T.DoubleType())])
 
-# Idle users give up their session state this long after their last landing;
+# An open session is reported as idle this long after its user's last landing;
 # landed files may be out of landing order by at most LANDING_DELAY.
 IDLE_EXPIRY_MS = 2 * 3_600_000
 LANDING_DELAY = "10 minutes"
@@ -179,11 +207,14 @@ def _user_walk(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFr
 
 def run_user_features(spark: SparkSession, stream: DataFrame, out_dir: str,
                       checkpoint_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Per-user feature walk over a stream of accepted events (landing
-    order), one output row per event; file-sink append, exactly once."""
+    """Per-user feature walk over a stream of accepted events (landing order).
+
+    Each micro-batch reads its own events and the users' state only.  It writes
+    one feature row per event to a folder of its own, so a replay overwrites
+    itself, and upserts the feature store (latest row per user, 30-minute expiry).
+    """
     # The watermark is on landing time, not event time: input arrives in
-    # landing order, so no accepted event is dropped as late, while idle users
-    # still expire (by landing time) and free their session state.
+    # landing order, so no accepted event is dropped as late.
     ev = (stream.withColumn("event_time", F.timestamp_millis("ts"))
                 .withWatermark("ingest_ts", LANDING_DELAY))
     feats = ev.groupBy("user_id").applyInPandasWithState(
@@ -192,9 +223,18 @@ def run_user_features(spark: SparkSession, stream: DataFrame, out_dir: str,
                            *[F.round(c, 4).alias(c) for c in
                              ["engagement_score", "intent_prob", "category_affinity",
                               "top_affinity", "segment_wtp"]])
-    _run(rounded.writeStream.format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint_dir), trigger)
-    return spark.read.parquet(out_dir)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        path = f"{out_dir}/features/micro_batch={batch_id}"
+        sinks.overwrite(df, path)
+        rows = df.sparkSession.read.schema(df.schema).parquet(path)
+        store = rows.select("user_id", *user_features.STORE_COLUMNS, F.col("event_time").alias("updated_at"),
+                            (F.col("event_time") + F.expr(f"INTERVAL {user_features.USER_STORE_TTL_S} SECONDS"))
+                            .alias("expires_at"), "event_id")
+        sinks.merge_latest(df.sparkSession, store, f"{out_dir}/store", ["user_id"], ["updated_at", "event_id"])
+
+    _run(rounded.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint_dir), trigger)
+    return spark.read.parquet(f"{out_dir}/features").drop("micro_batch")
 
 
 # ------------------------------------------------------- session summaries
@@ -279,17 +319,24 @@ def run_session_summaries(spark: SparkSession, stream: DataFrame, out_dir: str,
 
 # -------------------------------------------------------- price decisions
 
-def run_price_decisions(spark: SparkSession, data_dir: str, stream: DataFrame, out_dir: str,
-                        checkpoint_dir: str, trigger: dict | None = None) -> DataFrame:
+def run_price_decisions(spark: SparkSession, data_dir: str, stream: DataFrame,
+                        tables: decisions.FeatureTables, out_dir: str, checkpoint_dir: str,
+                        trigger: dict | None = None) -> DataFrame:
     """Decide each micro-batch of requests against the feature rows as of
     each request, and upsert decisions keyed by request_id (retries and
-    replays produce one decision).  Dead letters and pricing events are
-    keyed the same way."""
+    replays produce one decision).  Dead letters and pricing events, one per
+    decision, are keyed the same way; served prices go to the price cache.
+
+    Of the feature tables a micro-batch reads only the rows that can be alive
+    for its requests; rules and experiments are read from ``data_dir``."""
     def batch(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
         reqs = df.dropDuplicates(["request_id"]).filter(
             (F.length("user_id") > 0) & (F.length("sku_id") > 0))
-        d = decisions.decide(s, data_dir, reqs).persist()
+        first, last = reqs.agg(F.min("request_ts"), F.max("request_ts")).first()
+        if first is None:
+            return
+        d = decisions.decide(s, data_dir, reqs, tables=tables.within(first, last)).persist()
         try:
             sinks.merge_latest(s, d.select(*decisions.DECISION_COLUMNS),
                                f"{out_dir}/decisions", ["request_id"], ["request_id"])
@@ -297,6 +344,9 @@ def run_price_decisions(spark: SparkSession, data_dir: str, stream: DataFrame, o
                                .select("request_id", "user_id", "sku_id", "failed_check",
                                        "request_ts"),
                                f"{out_dir}/dlq", ["request_id"], ["request_id"])
+            sinks.merge_latest(s, d.select(*decisions.PRICING_EVENT_COLUMNS),
+                               f"{out_dir}/pricing_events", ["request_id"], ["request_id"])
+            decisions.cache_served(d, f"{out_dir}/cache")
         finally:
             d.unpersist()
 
@@ -347,10 +397,9 @@ def run_ingestion(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoi
 # ----------------------------------------------------------- SKU features
 
 def envelope(stream: DataFrame, kind: str, sku_col: str) -> DataFrame:
-    """Wrap a stream's rows as (kind, sku_id, JSON payload) so streams of
-    different schemas can be unioned into one query."""
-    return stream.select(F.lit(kind).alias("kind"), F.col(sku_col).alias("sku_id"),
-                         F.to_json(F.struct(*stream.columns)).alias("payload"))
+    """Wrap a stream's rows as (sku_id, a struct named ``kind``) so that streams
+    of different schemas can be unioned into one query."""
+    return stream.select(F.col(sku_col).alias("sku_id"), F.struct(*stream.columns).alias(kind))
 
 
 def run_sku_features(spark: SparkSession, data_dir: str, events: DataFrame,
@@ -369,17 +418,16 @@ def run_sku_features(spark: SparkSession, data_dir: str, events: DataFrame,
     schemas = {"event": events.schema, "competitor": competitor.schema,
                "inventory": inventory.schema}
     merged = (envelope(events, "event", "product_id")
-              .unionByName(envelope(competitor, "competitor", "sku_id"))
-              .unionByName(envelope(inventory, "inventory", "sku_id")))
+              .unionByName(envelope(competitor, "competitor", "sku_id"), allowMissingColumns=True)
+              .unionByName(envelope(inventory, "inventory", "sku_id"), allowMissingColumns=True))
 
     def log(s, kind):
         return s.read.schema(schemas[kind]).parquet(f"{out_dir}/log/{kind}")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
-        for kind, schema in schemas.items():
-            rows = (df.filter(F.col("kind") == kind)
-                      .select(F.from_json("payload", schema).alias("r")).select("r.*"))
+        for kind in schemas:
+            rows = df.filter(F.col(kind).isNotNull()).select(f"{kind}.*")
             rows.write.mode("overwrite").parquet(f"{out_dir}/log/{kind}/micro_batch={batch_id}")
         touched = df.filter(F.col("sku_id").isNotNull()).select("sku_id").distinct()
         acc = (log(s, "event").join(touched.withColumnRenamed("sku_id", "product_id"),

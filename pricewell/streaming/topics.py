@@ -27,9 +27,10 @@ def read_topic(spark: SparkSession, servers: str, topic: str,
 
 
 def to_topic_rows(events: DataFrame, key_col: str = "user_id") -> DataFrame:
-    """Events as Kafka rows: key = ``key_col``, value = the row as JSON."""
+    """Events as Kafka rows: key = ``key_col``, value = the row as JSON, times in full microseconds."""
+    times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     return events.select(F.col(key_col).cast("string").alias("key"),
-                         F.to_json(F.struct(*events.columns)).alias("value"))
+                         F.to_json(F.struct(*events.columns), times).alias("value"))
 
 
 def write_topic(events: DataFrame, servers: str, topic: str, checkpoint_dir: str,

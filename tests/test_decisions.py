@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from sqlcheck import assert_matches_sql
 from pricewell.functions import pricing as px
 from pricewell.plans import decisions as dc
+from pricewell.sources.tables import PRICE_REQUESTS, SKU_RULES
 
 CASES = [
     ("assign_variants", dc.assign_variants, dc.ASSIGN_VARIANTS_SQL),
@@ -123,17 +127,18 @@ def test_price_decision_laws(spark, sf):
     d.unpersist()
 
 
-def test_null_bounds_of_a_rules_row_never_apply(spark, sf):
-    rules = spark.read.parquet(f"{sf}/sku_rules.parquet").where("min_margin_pct is null or max_discount_pct is null")
-    d = dc.decide(spark, sf, dc.valid_requests(spark, sf)).drop("base_price").join(rules, "sku_id")
-    rows = d.where("raw_price is not null and failed_check is null").collect()
-    assert rows
-    for r in rows:
-        cap = 1.15 * r.base_price * (1 - r.competitor_price_delta)
-        if r.price_parity_ceiling is not None:
-            cap = min(cap, r.price_parity_ceiling)
-        low = [x for x in (r.price_parity_floor, None if r.max_discount_pct is None else r.base_price * (1 - r.max_discount_pct)) if x is not None]
-        want = min(max([r.raw_price, *low]), cap)
-        if r.min_margin_pct is not None:
-            want = max(want, r.cost_price * (1 + r.min_margin_pct))
-        assert abs(r.final_price - want) < 0.011
+def test_null_bounds_of_a_rules_row_never_apply(spark, sf_small, tmp_path):
+    # rules, features and requests made up for the test: the competitor asks 380, so the price is capped at 437
+    os.symlink(f"{sf_small}/experiments.parquet", tmp_path / "experiments.parquet")
+    rules = [("open", 400.0, 500.0, None, None), ("margin", 400.0, 500.0, 0.15, None), ("discount", 400.0, 500.0, None, 0.05)]
+    spark.createDataFrame([(*r, None, None, None) for r in rules], SKU_RULES).write.parquet(f"{tmp_path}/sku_rules.parquet")
+    t = dt.datetime(2026, 3, 2, 12)
+    users = spark.createDataFrame([(1, "u", t, 0.5, 0.5, 0.5, 0.6)], "event_id long, user_id string, event_time timestamp, "
+                                  "engagement_score double, intent_prob double, category_affinity double, segment_wtp double")
+    skus = spark.createDataFrame([(1, r[0], t, 50.0, 0.24, 0.5, 7.0, -1.2) for r in rules], "event_id long, sku_id string, event_time timestamp, "
+                                 "demand_velocity_1h double, competitor_price_delta double, inventory_ratio double, days_to_restock double, category_elasticity double")
+    prices = spark.createDataFrame([], "request_id long, sku_id string, emitted_ts timestamp, mean_24h double, std_24h double")
+    requests = spark.createDataFrame([(i, "u", r[0], None, t) for i, r in enumerate(rules)], PRICE_REQUESTS)
+    tables = dc.FeatureTables(users, skus, prices).within(t, t)
+    got = {r.sku_id: (r.final_price, r.is_fallback) for r in dc.decide(spark, str(tmp_path), requests, tables=tables).collect()}
+    assert got == {"open": (437.0, False), "margin": (460.0, False), "discount": (437.0, False)}
