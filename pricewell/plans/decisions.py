@@ -230,7 +230,7 @@ def feature_hit_rate(spark: SparkSession, data_dir: str,
 # ------------------------------------------------------------ decisions
 
 def _price_stats_asof(spark: SparkSession, data_dir: str, probes: DataFrame, time_us: str,
-                      hot_rows: int, tables: FeatureTables | None) -> DataFrame:
+                      hot_rows: int, tables: FeatureTables | None = None) -> DataFrame:
     stats = price_reports.price_stats_24h(spark, data_dir, hot_rows) if tables is None else tables.prices
     stats = stats.withColumn("_f", F.unix_micros("emitted_ts"))
     return asof.asof_latest(probes, stats, "sku_id", time_us, "_f", "request_id",
