@@ -177,6 +177,15 @@ def rate_limit_sliding(spark: SparkSession, data_dir: str,
                       "recent", (F.col("recent") > SLIDING_LIMIT).alias("over_limit"))
 
 
+def rate_limit_windows(spark: SparkSession, data_dir: str,
+                       hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
+    """Every window the ingestion limiter opened, with the valid events
+    offered, accepted and rejected in it."""
+    probe = read_table(spark, data_dir, "click_events").select("user_id")
+    return limiter.anchored_windows(valid_unlimited_events(spark, data_dir), hot_rows=hot_rows,
+                                    probe=probe)
+
+
 def late_event_audit(spark: SparkSession, data_dir: str,
                      hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Per user: accepted events, those landing more than 5 s behind the
@@ -278,6 +287,12 @@ FROM (SELECT *, count(*) OVER (PARTITION BY user_id ORDER BY event_ms
       FROM valid)
 """
 
+RATE_LIMIT_WINDOWS_SQL = CLASSIFIED_EVENTS_SQL + """
+SELECT user_id, make_timestamp(wstart) AS window_start, count(*) AS offered,
+       count(*) FILTER (WHERE k <= 600) AS accepted, count(*) FILTER (WHERE k > 600) AS rejected
+FROM chain GROUP BY ALL
+"""
+
 ACCEPTED_EVENTS_SQL = CLASSIFIED_EVENTS_SQL + """,
 accepted AS (
   SELECT event_id, user_id, session_id, action, product_id, category,

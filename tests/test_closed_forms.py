@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from pricewell.functions import scalars as fx
-from pricewell.operators import scan, windows
+from pricewell.operators import limiter, scan, windows
 from pricewell.plans import user_features
 from pricewell.sources.tables import CLICK_EVENTS
 
@@ -77,13 +77,42 @@ def test_anchored_limiter_matches_loop(spark):
     rows = [(eid, u, "s", "page_view", None, None, None, None, 1, base + dt.timedelta(microseconds=tu),
              None) for eid, u, tu in raw]
     ev = spark.createDataFrame(rows, CLICK_EVENTS)
-    from pricewell.operators import limiter
     for hot in (10_000_000, 100):
         got = {r.event_id: r.rate_ok for r in
                limiter.anchored_limit(ev, limit=7, hot_rows=hot).collect()}
         assert got == _limit(raw, 7)
 
 
+def _windows(rows, limit, window_us=60_000_000):
+    """Sequential count of the events offered in each window the limiter opens."""
+    start, offered = {}, {}
+    for _, user, t in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        if user not in start or t > start[user] + window_us:
+            start[user] = t
+        key = (user, start[user])
+        offered[key] = offered.get(key, 0) + 1
+    return {k: (n, min(n, limit), max(n - limit, 0)) for k, n in offered.items()}
+
+
+def test_a_user_who_never_pauses_is_limited_in_parallel_pieces(spark):
+    rng = random.Random(8)
+    raw, t = [], -3_600_000_000  # from before 1970 on
+    for i in range(4000):  # hours without a pause: gaps up to exactly one window
+        t += rng.choice([0, 1, 1_000_000, 7_000_000, 30_000_000, 59_999_999, 60_000_000])
+        raw.append((i, "busy", t))
+    raw += [(4000 + i, "steady", i * 1_000_000) for i in range(3000)]  # chains that never meet
+    raw += [(8000, "once", 5), (8001, "twice", 5), (8002, "twice", 60_000_006)]
+    ev = (spark.createDataFrame(raw, "event_id long, user_id string, t long")
+               .withColumn("ingest_ts", F.timestamp_micros("t")))
+    for hot in (10_000_000, 100):
+        got = {r.event_id: r.rate_ok for r in limiter.anchored_limit(ev, limit=4, hot_rows=hot).collect()}
+        assert got == _limit(raw, 4)
+        windows_ = (limiter.anchored_windows(ev, limit=4, hot_rows=hot)
+                    .withColumn("start", F.unix_micros("window_start")).collect())
+        assert len(windows_) == len(_windows(raw, 4))
+        assert {(r.user_id, r.start): (r.offered, r.accepted, r.rejected) for r in windows_} == _windows(raw, 4)
+
+
 def test_times_around_1970_do_not_depend_on_the_hot_row_limit(spark):
     rows = [(i, "u", (i - 60) * 60_000) for i in range(130)]
     ev = spark.createDataFrame(rows, "event_id long, user_id string, t long")
