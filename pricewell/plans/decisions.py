@@ -168,7 +168,7 @@ def feature_tables(spark: SparkSession, data_dir: str,
     acc = materialize(ingest.accepted_events(spark, data_dir, hot_rows=hot_rows))
     return FeatureTables(materialize(user_features.user_features(spark, data_dir, hot_rows, acc)),
                          materialize(sku_features.sku_features(spark, data_dir, hot_rows, acc)),
-                         materialize(price_reports.price_stats_24h(spark, data_dir, hot_rows)))
+                         materialize(price_reports.price_stats_24h(spark, data_dir)))
 
 
 def features_asof(spark: SparkSession, data_dir: str, probes: DataFrame, time_us: str,
@@ -231,7 +231,7 @@ def feature_hit_rate(spark: SparkSession, data_dir: str,
 
 def _price_stats_asof(spark: SparkSession, data_dir: str, probes: DataFrame, time_us: str,
                       hot_rows: int, tables: FeatureTables | None = None) -> DataFrame:
-    stats = price_reports.price_stats_24h(spark, data_dir, hot_rows) if tables is None else tables.prices
+    stats = price_reports.price_stats_24h(spark, data_dir) if tables is None else tables.prices
     stats = stats.withColumn("_f", F.unix_micros("emitted_ts"))
     return asof.asof_latest(probes, stats, "sku_id", time_us, "_f", "request_id",
                             ["mean_24h", "std_24h"], STATS_TTL_US, "ps_", hot_rows=hot_rows)

@@ -9,12 +9,15 @@ user costs one partial row per task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions import scalars as fx
 from pricewell.operators import asof, scan, windows
 from pricewell.plans import ingest
+from pricewell.session import materialize
 from pricewell.sources import sinks
 from pricewell.sources.tables import read_once
 
@@ -59,63 +62,41 @@ def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
                .select("variant_id", "c.le", "c.observations", "count", "sum_s"))
 
 
-def values_at_ranks(df: DataFrame, col: str, ranks: list[int], n: int,
-                    accuracy: int = 100_000) -> list[float]:
-    """Exact order statistics (1-based ``ranks`` of ``n`` non-null values)
-    without gathering the column in one task.
+def values_at_ranks(df: DataFrame, col: str, ranks: list[int], bins: int = 1_000) -> list[float]:
+    """Exact order statistics: the values at 1-based ``ranks`` among the finite values of ``col``.
 
-    A mergeable quantile sketch brackets every rank within about
-    ``2 * n / accuracy`` rows; one pass counts the rows below each bracket
-    and one pass collects the distinct values inside the brackets with their
-    counts (a bounded set), from which each rank is read off exactly.  A
-    bracket that fails its check falls back to the whole value range.
+    Each pass counts the values in equal parts of the range that holds a rank
+    and goes on with the part it falls in, until that part holds one value.
+    So at most ``bins`` rows per rank reach the driver in a pass, with any
+    number of rows and ties.
     """
     x = F.col(col)
-    slack = 2.0 * n / accuracy + 1
-    fr = []
-    for r in ranks:
-        fr += [min(1.0, max(0.0, (r - slack) / n)), min(1.0, max(0.0, (r + slack) / n))]
-    q = df.agg(F.percentile_approx(col, fr, accuracy).alias("q")).collect()[0]["q"]
-    brackets = []
-    for i, r in enumerate(ranks):
-        lo, hi = q[2 * i], q[2 * i + 1]
-        lo = None if (r - slack) <= 0 else lo
-        hi = None if (r + slack) >= n else hi
-        brackets.append([lo, hi])
-    checks = []
-    for i, (lo, hi) in enumerate(brackets):
-        checks.append(F.count_if(x < lo).alias(f"b{i}") if lo is not None
-                      else F.lit(0).cast("long").alias(f"b{i}"))
-        checks.append(F.count_if(x <= hi).alias(f"u{i}") if hi is not None
-                      else F.lit(n).cast("long").alias(f"u{i}"))
-    c = df.agg(*checks).collect()[0]
-    below = []
-    for i, r in enumerate(ranks):
-        if not (c[f"b{i}"] < r <= c[f"u{i}"]):
-            brackets[i] = [None, None]
-            below.append(0)
-        else:
-            below.append(c[f"b{i}"])
-    inside = None
-    for lo, hi in brackets:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (x >= lo)
-        if hi is not None:
-            cond = cond & (x <= hi)
-        inside = cond if inside is None else (inside | cond)
-    counts = (df.filter(inside).groupBy(x.alias("v")).count().orderBy("v").collect())
-    out = []
-    for (lo, hi), base, r in zip(brackets, below, ranks):
-        cum = base
-        for row in counts:
-            if (lo is not None and row["v"] < lo) or (hi is not None and row["v"] > hi):
-                continue
-            cum += row["count"]
-            if cum >= r:
-                out.append(float(row["v"]))
-                break
-    return out
+    low, high = df.agg(F.min(x), F.max(x)).first()
+    if not (math.isfinite(low) and math.isfinite(high)):
+        raise ValueError(f"{col} holds values that are not finite")
+    ranges = {i: (low, high, r) for i, r in enumerate(ranks)}  # with the rank inside the range
+    found: dict[int, float] = {}
+    while ranges:
+        for i, (lo, hi, _) in list(ranges.items()):
+            if lo == hi:
+                found[i] = float(lo)
+                del ranges[i]
+        if not ranges:
+            break
+        # Halves, as the difference of two large values may be infinite.
+        parts = [F.when(x.between(lo, hi), F.struct(
+            F.lit(i).alias("i"),
+            F.least(F.floor((x / 2 - lo / 2) / (hi / 2 - lo / 2) * bins), F.lit(bins - 1)).alias("bin")))
+            for i, (lo, hi, _) in ranges.items()]
+        counted = (df.select(x, F.explode(F.array_compact(F.array(*parts))).alias("p")).groupBy("p.i", "p.bin")
+                   .agg(F.count("*").alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).collect())
+        for i, (_, _, rank) in list(ranges.items()):
+            for part in sorted((c for c in counted if c["i"] == i), key=lambda c: c["bin"]):
+                if rank <= part["n"]:
+                    ranges[i] = (part["lo"], part["hi"], rank)
+                    break
+                rank -= part["n"]
+    return [found[i] for i in range(len(ranks))]
 
 
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +104,11 @@ def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     p50 is the median (mean of the two middle values for even n); p90, p95
     and p99 are the values at 0-based index floor(n * p) of the sorted
-    latencies.  They are exact order statistics computed with bounded
+    latencies.  They are exact order statistics found with bounded
     memory (``values_at_ranks``), so the log can be arbitrarily large.
     """
-    log = price_log(spark, data_dir)
-    lat = log.filter(F.col("latency_ms").isNotNull()).select("latency_ms")
+    log = materialize(price_log(spark, data_dir).select("latency_ms"))
+    lat = log.filter(F.col("latency_ms").isNotNull())
     head = log.agg(F.count("*").alias("total"),
                    F.count_if(F.col("latency_ms").isNull()).alias("errors"),
                    F.max("latency_ms").alias("max_ms"), F.avg("latency_ms").alias("mean_ms"))
@@ -138,7 +119,7 @@ def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         mid = [(n + 1) // 2, n // 2 + 1] if n % 2 == 0 else [(n + 1) // 2]
         tails = [min(n, int(n * p) + 1) for p in (0.90, 0.95, 0.99)]
-        got = values_at_ranks(lat, "latency_ms", mid + tails, n)
+        got = values_at_ranks(lat, "latency_ms", mid + tails)
         median = (got[0] + got[1]) / 2 if n % 2 == 0 else got[0]
         vals = dict(zip(names, [median, *got[len(mid):]]))
     body = head.select("*", *[F.lit(vals[c]).cast("double").alias(c) for c in names])
@@ -213,21 +194,14 @@ def upsert_price_cache(spark: SparkSession, data_dir: str, store_dir: str) -> st
                               ["user_id", "sku_id"], ["cached_at"])
 
 
-def price_stats_24h(spark: SparkSession, data_dir: str,
-                    hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
+def price_stats_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every served price, the SKU's trailing-24-hour price statistics."""
     served = (price_log(spark, data_dir, ~F.col("is_fallback"))
-              .select("request_id", "sku_id", "emitted_ts", "final_price",
-                      F.unix_micros("emitted_ts").alias("_t")))
-    out = windows.range_lookback(
-        served, ["sku_id"], "_t", DAY_US,
-        {"n": F.count(F.lit(1)), "mean_24h": F.avg("final_price"),
-         "std_24h": F.stddev_samp("final_price"), "min_24h": F.min("final_price"),
-         "max_24h": F.max("final_price")},
-        hot_rows=hot_rows, bucket_ms=DAY_US)
-    return out.select("request_id", "sku_id", "emitted_ts", "n", "mean_24h",
-                      F.when(F.col("n") > 1, F.col("std_24h")).alias("std_24h"),
-                      "min_24h", "max_24h")
+              .select("request_id", "sku_id", F.unix_micros("emitted_ts").alias("_t"), "final_price"))
+    stats = windows.trailing_stats(served, ["sku_id"], "request_id", "_t", F.col("final_price"), DAY_US)
+    return stats.select("request_id", "sku_id", F.timestamp_micros("_t").alias("emitted_ts"), "n",
+                        F.col("mean").alias("mean_24h"), F.col("std").alias("std_24h"),
+                        F.col("low").alias("min_24h"), F.col("high").alias("max_24h"))
 
 
 def write_latest_price_stats(spark: SparkSession, data_dir: str, store_dir: str) -> str:

@@ -6,6 +6,7 @@ from pricewell.plans import ingest
 
 CASES = [
     ("ingest_click_events", ingest.ingest_click_events, ingest.INGEST_CLICK_EVENTS_SQL),
+    ("rate_limit_windows", ingest.rate_limit_windows, ingest.RATE_LIMIT_WINDOWS_SQL),
     ("click_event_rejects", ingest.click_event_rejects, ingest.CLICK_EVENT_REJECTS_SQL),
     ("batch_accept_reject", ingest.batch_accept_reject, ingest.BATCH_ACCEPT_REJECT_SQL),
     ("late_event_audit", ingest.late_event_audit, ingest.LATE_EVENT_AUDIT_SQL),

@@ -1,8 +1,13 @@
 from __future__ import annotations
 
+import random
+import statistics
+
 import pytest
+from pyspark.sql import functions as F
 
 from sqlcheck import assert_matches_sql
+from pricewell.operators import windows
 from pricewell.plans import price_reports as pr
 
 CASES = [
@@ -27,9 +32,28 @@ def test_reports_match_sql(spark, sf, name, fn, sql):
     assert_matches_sql(fn(spark, sf), sql, sf)
 
 
-def test_price_stats_hot_sku_path(spark, sf):
-    # Low threshold: the busiest SKUs are split into day buckets with look-back copies.
-    assert_matches_sql(pr.price_stats_24h(spark, sf, hot_rows=50), pr.PRICE_STATS_24H_SQL, sf)
+@pytest.mark.parametrize("itself", [True, False])
+def test_trailing_stats_equal_a_loop(spark, itself):
+    rng = random.Random(2)
+    rows = [(i, rng.choice("ab"), rng.randrange(-300, 700), rng.choice([None, 1.25, 7.0, 7.0, 19.99]))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, k string, t long, v double")
+    got = {r.id: r for r in windows.trailing_stats(df, ["k"], "id", "t", F.col("v"), 50, itself).collect()}
+    assert len(got) == len(rows)
+    for i, k, t, _ in rows:
+        seen = [v for _, k2, t2, v in rows if k2 == k and v is not None
+                and t - 50 <= t2 <= (t if itself else t - 1)]
+        r = got[i]
+        assert (r.n, r.low, r.high) == (len(seen), min(seen, default=None), max(seen, default=None))
+        assert r["mean"] == (pytest.approx(statistics.mean(seen)) if seen else None)
+        assert r["std"] == (pytest.approx(statistics.stdev(seen), abs=1e-9) if len(seen) > 1 else None)
+
+
+def test_values_at_ranks_with_ties_and_outliers(spark):
+    values = [5.0] * 500 + [5.0 + i * 1e-12 for i in range(50)] + [-1e300, 1e300, 0.0] + [float(i) for i in range(99)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    ranks = [1, 2, 300, 520, 600, len(values)]
+    assert pr.values_at_ranks(df, "v", ranks, bins=10) == [sorted(values)[r - 1] for r in ranks]
 
 
 def test_latency_percentiles_approx_rank_law(spark, sf):
@@ -68,7 +92,7 @@ def test_latency_summary_fixture(spark):
         (5.5, 10.0, 10.0, 10.0, 10.0, 5.5, "PASS")
 
 
-def test_values_at_ranks_exact_with_ties_and_tight_brackets(spark):
+def test_values_at_ranks_exact_with_ties_and_few_bins(spark):
     import random
     rng = random.Random(3)
     vals = [float(rng.choice([1, 2, 2, 3, 5, 8, 13])) + rng.random() * (i % 3 == 0)
@@ -76,6 +100,6 @@ def test_values_at_ranks_exact_with_ties_and_tight_brackets(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     srt = sorted(vals)
     ranks = [1, 2, 2500, 2501, 4500, 4951, 5000]
-    for acc in (100_000, 50):
-        assert pr.values_at_ranks(df, "x", ranks, len(vals), accuracy=acc) == \
+    for bins in (1_000, 3):
+        assert pr.values_at_ranks(df, "x", ranks, bins=bins) == \
             [srt[r - 1] for r in ranks]
