@@ -170,13 +170,21 @@ def anchored_windows(df: DataFrame, user: str = "user_id", time_col: str = "inge
     ``offered``, ``accepted`` and ``rejected`` in it.  ``df`` is as in ``anchored_limit``."""
     ev = with_bursts(df.select(user, time_col, tiebreak), user, time_col, tiebreak, window_us, hot_rows,
                      probe)
-    one_window = F.col("_last") - F.col("_first") <= window_us
-    walked = ev.filter(~one_window)
-    starts = _window_starts(walked, user, tiebreak, window_us, hot_rows)
-    placed = (ev.filter(one_window).select(user, F.col("_first").alias("window_start_us"))
-                .unionByName(walked.join(starts, tiebreak).select(user, "window_start_us")))
+    # Most bursts are short: their times fit a row, so the chain is folded over them without Python.
+    times = F.col("times")
+    chain = F.aggregate(times, F.slice(times, 1, 1), lambda starts, t: F.when(
+        t > F.element_at(starts, -1) + window_us, F.concat(starts, F.array(t))).otherwise(starts))
+    light = (ev.filter(F.col("_n") <= limit).groupBy(user, "_burst")
+               .agg(F.array_sort(F.collect_list("_t_us")).alias("times"))
+               .select(user, "times", F.explode(chain).alias("window_start_us"))
+               .select(user, "window_start_us", F.size(F.filter(times, lambda t: t.between(
+                   F.col("window_start_us"), F.col("window_start_us") + window_us))).alias("events")))
+    heavy = ev.filter(F.col("_n") > limit)
+    starts = _window_starts(heavy, user, tiebreak, window_us, hot_rows)
+    placed = light.unionByName(heavy.join(starts, tiebreak).select(user, "window_start_us",
+                                                                   F.lit(1).alias("events")))
     return (placed.groupBy(user, F.timestamp_micros("window_start_us").alias("window_start"))
-                  .agg(F.count("*").alias("offered"))
+                  .agg(F.sum("events").alias("offered"))
                   .select(user, "window_start", "offered",
                           F.least("offered", F.lit(limit)).cast("long").alias("accepted"),
                           F.greatest(F.col("offered") - limit, F.lit(0)).cast("long").alias("rejected")))
