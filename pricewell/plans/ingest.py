@@ -47,7 +47,13 @@ def pre_limit_checks(events: DataFrame, sizes: DataFrame | None = None) -> DataF
     """
     if sizes is None:
         sizes = batch_sizes(events)
-    ev = events.join(sizes, "batch_id", "left")
+    # Single calls, perhaps most rows, have no batch; their own ids deal them to all tasks.
+    def call(spread):
+        return F.struct("batch_id", spread.cast("long").alias("spread"))
+
+    spread = F.when(F.col("batch_id").isNull(), F.col("event_id")).otherwise(F.lit(0))
+    ev = (events.withColumn("_call", call(spread))
+                .join(sizes.select(call(F.lit(0)).alias("_call"), "_batch_n"), "_call", "left").drop("_call"))
     refused = F.col("_batch_n").isNotNull() & ~F.col("_batch_n").between(1, MAX_BATCH)
     reason = (F.when(refused, F.lit("refused_batch"))
                .when(~_len_ok(F.col("user_id")), F.lit("bad_user_id"))
