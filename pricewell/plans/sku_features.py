@@ -39,9 +39,13 @@ def _sku_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_events(spark: SparkSession, data_dir: str,
                   hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Accepted demand events with their user, ``sku_id`` and demand weight ``w``."""
-    ev = ingest.accepted_events(spark, data_dir, hot_rows=hot_rows)
-    return (ev.filter(F.col("product_id").isNotNull()
-                      & F.col("action").isin(list(fx.DEMAND_WEIGHTS)))
+    return demand_of(ingest.accepted_events(spark, data_dir, hot_rows=hot_rows))
+
+
+def demand_of(events: DataFrame) -> DataFrame:
+    """The demand events among accepted ``events`` (see ``demand_events``)."""
+    return (events.filter(F.col("product_id").isNotNull()
+                          & F.col("action").isin(list(fx.DEMAND_WEIGHTS)))
               .select("event_id", "user_id", F.col("product_id").alias("sku_id"), "event_ms", "event_time",
                       fx.demand_weight(F.col("action")).cast("long").alias("w")))
 
@@ -56,8 +60,12 @@ def demand_by_sku(spark: SparkSession, data_dir: str,
 def popular_skus(spark: SparkSession, data_dir: str, k: int = POPULAR_K,
                  hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Top-k SKUs by demand (ties by sku_id): the cold-start list."""
-    top = (demand_by_sku(spark, data_dir, hot_rows)
-           .orderBy(F.col("demand").desc(), F.col("sku_id").asc()).limit(k))
+    return most_demanded(demand_by_sku(spark, data_dir, hot_rows), k)
+
+
+def most_demanded(demand: DataFrame, k: int = POPULAR_K) -> DataFrame:
+    """The first k rows of sku_id and ``demand`` by demand, ranked."""
+    top = demand.orderBy(F.col("demand").desc(), F.col("sku_id").asc()).limit(k)
     w = Window.orderBy(F.col("demand").desc(), F.col("sku_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "sku_id", "demand")
 

@@ -17,20 +17,27 @@ from pricewell.sources.tables import read_once
 HOUR_US = 3_600_000_000
 
 
-def price_training_set(spark: SparkSession, data_dir: str,
-                       hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
-    """One row per served and requested price: the 13 features as of the request,
-    the price, whether the user bought within 24 hours, and the SKU's demand in
-    the hour after the request.
+def served_features(spark: SparkSession, data_dir: str, accepted: DataFrame,
+                    hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
+    """Served and requested prices with the 13 features as of the request (``_t``, in microseconds).
 
     Feature rows count at any age; without one, its features are null.
     """
-    accepted = materialize(ingest.accepted_events(spark, data_dir, hot_rows=hot_rows))
     asked = read_once(spark, data_dir, "price_requests").select("request_id", "request_ts")
     served = (price_reports.price_log(spark, data_dir, ~F.col("is_fallback"))
               .select("request_id", "user_id", "sku_id", "final_price", "emitted_ts").join(asked, "request_id"))
-    rows = price_reports.with_conversion(served, accepted, hot_rows).withColumn("_t", F.unix_micros("request_ts"))
-    rows = decisions.features_asof(spark, data_dir, rows, "_t", hot_rows, None, None, accepted)
+    rows = decisions.features_asof(spark, data_dir, served.withColumn("_t", F.unix_micros("request_ts")), "_t",
+                                   hot_rows, None, None, accepted)
+    return rows.withColumns({c: F.round(c, 4) for c in px.FEATURES[9:]})
+
+
+def price_training_set(spark: SparkSession, data_dir: str,
+                       hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
+    """One row per served and requested price: its ``served_features``, the price,
+    whether the user bought within 24 hours, and the SKU's demand in the hour
+    after the request."""
+    accepted = materialize(ingest.accepted_events(spark, data_dir, hot_rows=hot_rows))
+    rows = price_reports.with_conversion(served_features(spark, data_dir, accepted, hot_rows), accepted, hot_rows)
 
     # On reversed time the hour after a request is the trailing one, its own instant left out.
     demand = (accepted.filter(F.col("product_id").isNotNull() & F.col("action").isin(list(fx.DEMAND_WEIGHTS)))
@@ -38,8 +45,7 @@ def price_training_set(spark: SparkSession, data_dir: str,
                       fx.demand_weight(F.col("action")).cast("long").alias("w")))
     rows = asof.attach(rows.withColumn("_rt", -F.col("_t") - 1), "sku_id", "_rt",
                        [asof.Trailing(demand, "_r", "w", "demand_next_1h", HOUR_US - 1)], hot_rows=hot_rows)
-    return rows.select("request_id", "user_id", "sku_id", "request_ts", *px.FEATURES[:9],
-                       *[F.round(c, 4).alias(c) for c in px.FEATURES[9:]],
+    return rows.select("request_id", "user_id", "sku_id", "request_ts", *px.FEATURES,
                        "final_price", "converted", "demand_next_1h")
 
 

@@ -67,11 +67,11 @@ def sessionize(events: DataFrame, hot_rows: int = scan.DEFAULT_HOT_ROWS,
     """Add session_no, session_start (ms), action_count and the engagement
     walk (``_units``: engagement in 0.05 steps) to accepted events."""
     return scan.by_heat(events, ["user_id"], "event_ms",
-                        lambda ev, split: _sessionize(ev, split).drop(scan.BUCKET),
+                        lambda ev, split: number_sessions(ev, split).drop(scan.BUCKET),
                         hot_rows=hot_rows, probe=probe)
 
 
-def _sessionize(ev: DataFrame, split: scan.Split) -> DataFrame:
+def number_sessions(ev: DataFrame, split: scan.Split) -> DataFrame:
     ev = scan.previous_value(ev, split, ORDER, "event_ms", "_prev_ms")
     opens = F.col("_prev_ms").isNull() | (F.col("event_ms") - F.col("_prev_ms") > fx.SESSION_GAP_MS)
     ev = (ev.withColumn("_open", opens.cast("long"))
@@ -116,7 +116,7 @@ def with_features(events: DataFrame, hot_rows: int = scan.DEFAULT_HOT_ROWS,
 
 
 def _features(ev: DataFrame, split: scan.Split) -> DataFrame:
-    ev = _sessionize(ev, split)
+    ev = number_sessions(ev, split)
     csplit = scan.Split(("user_id", "category"), split.any_hot)
     ev = scan.running(ev, csplit, ORDER, {"_hits": ("sum", F.lit(1).cast("long"))})
     ev = ev.withColumn("_hits", F.when(F.col("category").isNotNull(), F.col("_hits")))
@@ -216,7 +216,7 @@ def append_session_summaries(spark: SparkSession, data_dir: str, table_dir: str)
     sinks.append(session_summaries(spark, data_dir), table_dir)
 
 
-_FEATURE_WALK_SQL = ingest.ACCEPTED_EVENTS_SQL + """,
+FEATURE_WALK_SQL = ingest.ACCEPTED_EVENTS_SQL + """,
 u1 AS (
   SELECT *, lag(event_ms) OVER (PARTITION BY user_id ORDER BY event_ms, event_id) AS prev_ms,
     CASE action WHEN 'page_view' THEN 1 WHEN 'search' THEN 2 WHEN 'filter_apply' THEN 2
@@ -260,23 +260,23 @@ features AS (
   FROM walk)
 """
 
-SESSIONIZE_EVENTS_SQL = _FEATURE_WALK_SQL + """
+SESSIONIZE_EVENTS_SQL = FEATURE_WALK_SQL + """
 SELECT event_id, user_id, event_time, session_no, session_start, action_count FROM features
 """
 
-USER_FEATURES_SQL = _FEATURE_WALK_SQL + """
+USER_FEATURES_SQL = FEATURE_WALK_SQL + """
 SELECT event_id, user_id, event_time, engagement_score, intent_prob, category_affinity,
        top_affinity, segment_wtp FROM features
 """
 
-USER_FEATURE_STORE_SQL = _FEATURE_WALK_SQL + """
+USER_FEATURE_STORE_SQL = FEATURE_WALK_SQL + """
 SELECT user_id, engagement_score, intent_prob, category_affinity, segment_wtp,
        event_time AS updated_at, event_time + INTERVAL 1800 SECOND AS expires_at
 FROM features QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC,
                                          event_id DESC) = 1
 """
 
-SESSION_SUMMARIES_SQL = _FEATURE_WALK_SQL + """
+SESSION_SUMMARIES_SQL = FEATURE_WALK_SQL + """
 SELECT user_id, session_no, min(event_time) AS session_start, max(event_time) AS session_end,
        count(*) AS events, count(DISTINCT product_id) AS products,
        count(*) FILTER (WHERE action = 'cart_add') AS cart_adds,
