@@ -240,12 +240,12 @@ def candidates(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = []
         for batch in _closing(batches):
-            table = pa.Table.from_batches([*rest, *([batch] if batch else [])]) if rest or batch else None
+            table = pa.Table.from_batches([*rest, *([] if batch is None else [batch])]) if rest or batch is not None else None
             if table is None or not table.num_rows:
                 continue
             # the last group may go on in the next batch
             groups = table.column("grp").to_numpy()
-            n = int(np.searchsorted(groups, groups[-1])) if batch else len(groups)
+            n = int(np.searchsorted(groups, groups[-1])) if batch is not None else len(groups)
             rest = table.slice(n).to_batches()
             groups, ids, parts, sizes = (table.column(c).to_numpy()[:n] for c in ("grp", "doc_id", "component", "n_shingles"))
             if n < 2:
@@ -271,7 +271,9 @@ def candidates(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
                         a, b = ids[rows[i]], ids[rows[j]]
                         yield pa.RecordBatch.from_pydict({"grp": groups[rows[i]], "a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    dealt = members.select("grp", "doc_id", "component", "n_shingles", "bitmap", *(f"earlier{k}" for k in range(EARLIER))).repartition("grp")
+    # Dealt by a hash of grp: if members come from a join on grp, Spark leaves out a repartition by grp
+    # itself, and may then turn the join into a broadcast that no longer keeps a group in one task.
+    dealt = members.select("grp", "doc_id", "component", "n_shingles", "bitmap", *(f"earlier{k}" for k in range(EARLIER))).repartition(F.xxhash64("grp"))
     return dealt.sortWithinPartitions("grp", "n_shingles").mapInArrow(run, "grp long, a long, b long")
 
 

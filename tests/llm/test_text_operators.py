@@ -76,6 +76,27 @@ def test_near_duplicates_of_nothing(spark):
     assert jaccard.near_duplicates(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_groups_stay_whole_after_a_join_that_becomes_a_broadcast(spark, tmp_path):
+    shingles = np.arange(50, dtype=np.uint64)
+    rows = [(g, i, i, 50, jaccard.bitmap(shingles), 0, 0, 0) for g in range(6) for i in range(40)]
+    spark.createDataFrame(rows, "grp long, doc_id long, component long, n_shingles long, bitmap binary, earlier0 long, earlier1 long, earlier2 long") \
+         .repartition(8, "doc_id").write.parquet(str(tmp_path / "members"))
+    spark.range(6).toDF("grp").write.parquet(str(tmp_path / "some"))
+    # the plan begins with a shuffled join, which turns out to be small
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        members = spark.read.parquet(str(tmp_path / "members")).join(spark.read.parquet(str(tmp_path / "some")), "grp", "left_semi")
+        found = jaccard.candidates(members, 90, spanning=False).groupBy("grp").count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert {r["grp"]: r["count"] for r in found} == {g: 40 * 39 // 2 for g in range(6)}
+
+
 def test_blocks_of_large_groups_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "TILE", 8)
     r = random.Random(3)
