@@ -202,5 +202,6 @@ def digest(spans: str) -> F.Column:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts of the known forms, and all spans."""
     spans = secret_spans(spark.read.parquet(table_path(data_dir, "documents")))
-    counts = [F.size(F.filter("known", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    kinds = F.transform("known", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, lambda k: k == ORDER.index(kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return spans.select("doc_id", *counts, F.sha2(digest("known").cast("binary"), 256).alias("base_sha256"), digest("found").alias("spans"))

@@ -252,3 +252,11 @@ def test_secret_digest(spark, tmp_path):
     a, b = secrets.document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert a.base_sha256 == hashlib.sha256(b"assign:0:15").hexdigest() and a.spans == "assign:0:15" and a.n_assign == 1
     assert b.base_sha256 == hashlib.sha256(b"").hexdigest() and b.spans == ""
+
+
+def test_known_forms_are_counted_by_kind(spark, tmp_path):
+    # keys made up for this test
+    texts = ["deadbeef" * 3, "AKIA" + "A7" * 8, "token=abcdef1 secret: abcdef2", "token=abcdef1 " + "deadbeef" * 3 + " x " + "AKIA" + "A7" * 8, None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = secrets.document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_assign, r.n_access, r.n_hex) for r in rows] == [(0, 0, 1), (0, 1, 0), (2, 0, 0), (1, 1, 1), (0, 0, 0)]
