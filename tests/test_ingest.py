@@ -67,3 +67,14 @@ def test_limiter_window_chain_and_validation(spark):
     assert out[1000] == "rate_limited" and out[1001] is None
     assert out[2000] == "bad_user_id" and out[2001] == "bad_session_id"
     assert out[2002] == "bad_action" and out[2003] is None
+
+
+def test_copies_of_a_busy_user_count_once(spark):
+    """601 events of one minute, each landed twice, made up for the test: only the last is over the limit."""
+    rows = spark.range(601).selectExpr(
+        "id AS event_id", "'u' AS user_id", "'s' AS session_id", "'search' AS action", "'p' AS product_id",
+        "'c' AS category", "'mobile' AS device_type", "'direct' AS referral_source", "0L AS ts",
+        "timestamp_millis(1772323200000 + id) AS ingest_ts", "CAST(NULL AS STRING) AS batch_id")
+    got = ingest.classify(rows.union(rows)).select("event_id", "reject_reason").collect()
+    assert len(got) == 601
+    assert [r.event_id for r in got if r.reject_reason] == [600]
