@@ -20,7 +20,7 @@ def feature_drift(spark: SparkSession, data_dir: str, baseline_end: dt.datetime
                   hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Per feature and day from ``baseline_end`` on: how the served prices' features
     differ from those of all earlier requests (see ``drift``)."""
-    accepted = materialize(ingest.accepted_events(spark, data_dir, hot_rows=hot_rows))
+    accepted = ingest.stored_events(spark, data_dir, hot_rows=hot_rows)
     rows = training.served_features(spark, data_dir, accepted, hot_rows)
     day = F.when(F.col("request_ts") >= F.lit(baseline_end), fx.utc_date(F.col("request_ts")))
     return drift(rows.select(day.alias("day"), *px.FEATURES), px.FEATURES)

@@ -30,7 +30,7 @@ def user_profiles(spark: SparkSession, data_dir: str,
     frequent ones, that used last.  It is 'unknown' for users without any.
     """
     events = scan.by_heat(
-        materialize(ingest.accepted_events(spark, data_dir, hot_rows=hot_rows)), ["user_id"], "event_ms",
+        ingest.stored_events(spark, data_dir, hot_rows=hot_rows), ["user_id"], "event_ms",
         lambda ev, split: scan.previous_value(ev, split, user_features.ORDER, "event_ms", "_prev_ms"),
         hot_rows=hot_rows, probe=read_table(spark, data_dir, "click_events").select("user_id"))
     at = F.struct(*user_features.ORDER)
@@ -66,7 +66,7 @@ def session_funnel(spark: SparkSession, data_dir: str,
     A session reaches a step if the step's action comes after one that reached
     the step before; other events may lie between.
     """
-    events = scan.by_heat(materialize(ingest.accepted_events(spark, data_dir, hot_rows=hot_rows)), ["user_id"], "event_ms",
+    events = scan.by_heat(ingest.stored_events(spark, data_dir, hot_rows=hot_rows), ["user_id"], "event_ms",
                           _with_steps, hot_rows=hot_rows,
                           probe=read_table(spark, data_dir, "click_events").select("user_id"))
     segment = fx.user_segment(F.col("referral_source"), F.col("device_type"))

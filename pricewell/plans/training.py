@@ -10,7 +10,6 @@ from pricewell.functions import pricing as px
 from pricewell.functions import scalars as fx
 from pricewell.operators import asof, scan
 from pricewell.plans import decisions, ingest, price_reports
-from pricewell.session import materialize
 from pricewell.sources import sinks
 from pricewell.sources.tables import read_once
 
@@ -36,7 +35,7 @@ def price_training_set(spark: SparkSession, data_dir: str,
     """One row per served and requested price: its ``served_features``, the price,
     whether the user bought within 24 hours, and the SKU's demand in the hour
     after the request."""
-    accepted = materialize(ingest.accepted_events(spark, data_dir, hot_rows=hot_rows))
+    accepted = ingest.stored_events(spark, data_dir, hot_rows=hot_rows)
     rows = price_reports.with_conversion(served_features(spark, data_dir, accepted, hot_rows), accepted, hot_rows)
 
     # On reversed time the hour after a request is the trailing one, its own instant left out.

@@ -78,3 +78,10 @@ def test_copies_of_a_busy_user_count_once(spark):
     got = ingest.classify(rows.union(rows)).select("event_id", "reject_reason").collect()
     assert len(got) == 601
     assert [r.event_id for r in got if r.reject_reason] == [600]
+
+
+def test_stored_events_are_the_accepted_ones_without_unread_columns(spark, sf_small):
+    stored = ingest.stored_events(spark, sf_small)
+    assert stored.columns == [*ingest.FEATURE_COLUMNS, "event_time"]
+    accepted = ingest.accepted_events(spark, sf_small).select(*stored.columns)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, accepted.collect()))
