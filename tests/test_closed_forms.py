@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from pricewell.functions import scalars as fx
-from pricewell.operators import limiter, scan, windows
+from pricewell.operators import asof, limiter, scan, windows
 from pricewell.plans import user_features
 from pricewell.sources.tables import CLICK_EVENTS
 
@@ -126,3 +126,12 @@ def test_times_around_1970_do_not_depend_on_the_hot_row_limit(spark):
     want = ({i: None if i == 0 else (i - 61) * 60_000 for i, *_ in rows},
             {i: sum(range(max(0, i - 10), i + 1)) for i, *_ in rows})
     assert run(10) == run(1000) == want
+
+
+def test_filter_on_the_key_of_a_lookup_reaches_its_sources(spark):
+    rows = spark.createDataFrame([("a", 1, 10), ("b", 2, 20)], "sku string, t long, v long")
+    found = asof.asof_latest(rows.select("sku", "t"), rows, "sku", "t", "t", "v", ["v"], None, "f_")
+    asked = found.filter(F.col("sku") == "b")
+    assert [tuple(r) for r in asked.collect()] == [("b", 2, 20)]
+    plan = asked._jdf.queryExecution().optimizedPlan().toString()
+    assert "= b)" in plan[plan.index("Window"):]
