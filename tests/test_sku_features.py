@@ -64,3 +64,12 @@ def test_asof_staleness_boundaries(spark):
     out = asof.asof_latest(probes, feed, "sku_id", "t_us", "f_us", "off", ["v"], 300_000_000, "f_")
     got = {r.id: r.f_v for r in out.collect()}
     assert got == {1: 0.25, 2: 0.25, 3: None, 4: None, 5: None}
+
+
+def test_a_trailing_sum_takes_the_probes_own_values(spark):
+    rows = [(1, "a", 0, 3), (2, "a", 10, 5), (3, "a", 10, 0), (4, "a", 20, 1), (5, "a", 21, 0), (6, "b", 10, 7)]
+    df = spark.createDataFrame(rows, "id long, k string, t long, w long")
+    for hot in (1, 1000):
+        got = asof.attach(df, "k", "t", [asof.Trailing(None, "t", "w", "n", 10)], hot_rows=hot)
+        assert got.columns == ["id", "k", "t", "w", "n"]
+        assert {r.id: r.n for r in got.collect()} == {1: 3, 2: 8, 3: 8, 4: 6, 5: 1, 6: 7}
